@@ -12,6 +12,7 @@ Two grids cover a scene of ``W x H`` pixels:
   ``L``; a tile's side is ``min(tile_size, L - start)``.
 
 Tiles are numbered row-major: ``tile_index = row * columns + column``.
+Tile size and overlap may be numbers or column names (per-job parameters).
 Everything here is arithmetic on integer columns, so grids are computed
 inside whole-stage code generation and never materialised per scene.
 """
@@ -26,8 +27,9 @@ def _e(s: str) -> Column:
     return F.expr(s)
 
 
-def clamped_side(W: str, H: str, tile: int) -> Column:
-    return F.least(F.lit(tile), F.col(W), F.col(H))
+def clamped_side(W: str, H: str, tile) -> Column:
+    """``t = min(tile_size, W, H)``; ``tile`` is a number or a column name."""
+    return F.expr(f"least({tile}, {W}, {H})")
 
 
 def clamped_valid(L: str, t: str, overlap: int) -> str:
@@ -60,30 +62,33 @@ def clamped_covering(a: str, b: str, L: str, t: str, overlap: int) -> Column:
     return _e(f"CASE WHEN {t} >= {L} THEN array(0) ELSE concat({regular}, {extra}) END")
 
 
-def ragged_count(L: str, tile: int, overlap: int) -> Column:
-    step = tile - overlap
-    return _e(f"({L} + {step - 1}) div {step}")
+def ragged_count(L: str, tile, overlap) -> Column:
+    step = f"({tile} - {overlap})"
+    return _e(f"({L} + {step} - 1) div {step}")
 
 
-def ragged_start(i: str, tile: int, overlap: int) -> Column:
-    return _e(f"{i} * {tile - overlap}")
+def ragged_start(i: str, tile, overlap) -> Column:
+    return _e(f"{i} * ({tile} - {overlap})")
 
 
-def ragged_side(i: str, L: str, tile: int, overlap: int) -> Column:
-    return _e(f"least({tile}, {L} - {i} * {tile - overlap})")
+def ragged_side(i: str, L: str, tile, overlap) -> Column:
+    return _e(f"least({tile}, {L} - {i} * ({tile} - {overlap}))")
 
 
-def ragged_covering(a: str, b: str, L: str, tile: int, overlap: int) -> Column:
+def ragged_covering(a: str, b: str, L: str, tile, overlap) -> Column:
     """Indices of ragged tiles on one axis that meet pixels ``a..b``."""
-    step = tile - overlap
-    n = f"(({L} + {step - 1}) div {step})"
+    step = f"({tile} - {overlap})"
+    n = f"(({L} + {step} - 1) div {step})"
     lo = f"greatest(0, cast(ceil(({a} - {tile} + 1) / {step}) as int))"
     hi = f"least({n} - 1, {b} div {step})"
     return _e(f"filter(sequence({lo}, greatest({lo}, {hi})), i -> i <= {hi})")
 
 
-def check_grid(grid: str, tile_size: int, overlap: int) -> None:
+def check_grid(grid: str, tile_size, overlap) -> None:
+    """Validate literal grid parameters (column-valued ones are checked per row)."""
     if grid not in ("clamped", "ragged"):
         raise ValueError(f"unknown grid {grid!r}; use 'clamped' or 'ragged'")
+    if not isinstance(tile_size, int) or not isinstance(overlap, int):
+        return
     if tile_size <= 0 or overlap < 0 or (grid == "ragged" and overlap >= tile_size):
         raise ValueError("overlap must satisfy 0 <= overlap < tile_size")

@@ -224,19 +224,24 @@ def _paste(dst: np.ndarray, ox: int, oy: int, a: np.ndarray, ax: int, ay: int) -
     dst[y0 - oy:y1 - oy, x0 - ox:x1 - ox] = a[y0 - ay:y1 - ay, x0 - ax:x1 - ax]
 
 
-def assemble_tiles(blocks: DataFrame, grid: str = "clamped", tile_size: int = 512,
-                   overlap: int = 32, kernel=None) -> DataFrame:
+def assemble_tiles(blocks: DataFrame, grid: str = "clamped", tile_size=512,
+                   overlap=32, kernel=None, kernel_col: str | None = None,
+                   keep_input: bool = False) -> DataFrame:
     """Cut scenes into tiles (three bands, uncovered pixels 0).
 
     ``blocks``: chosen blocks with ``W, H``. One shuffle on
     ``(scene_id, tile_index)`` brings each tile's blocks together; a group
     holds at most one tile's worth of pixels. ``kernel`` (array -> array of
     the same shape) is applied to each tile alone, e.g.
-    :func:`scenery.functions.kernels.enhance_classic`.
+    :func:`scenery.functions.kernels.enhance_classic`. With ``kernel_col``
+    (a boolean column of ``blocks``) the kernel runs only where it is true.
+    ``tile_size`` and ``overlap`` may be column names for per-scene grids.
+    ``keep_input`` adds the tile before the kernel as ``input``.
     """
+    flag = [F.col(kernel_col).alias("_apply")] if kernel_col else [F.lit(True).alias("_apply")]
     pairs = block_tile_pairs(blocks, grid, tile_size, overlap).select(
         "scene_id", "tile_index", "tx", "ty", "tw", "th", "W", "H",
-        "x", "y", "width", "height", "bands", "data")
+        "x", "y", "width", "height", "bands", "data", *flag)
 
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
         r0 = pdf.iloc[0]
@@ -245,14 +250,20 @@ def assemble_tiles(blocks: DataFrame, grid: str = "clamped", tile_size: int = 51
         for r in pdf.itertuples(index=False):
             a = K.to_three_bands(K.block_array(r.data, int(r.height), int(r.width), int(r.bands)))
             _paste(tile, tx, ty, a, int(r.x), int(r.y))
-        if kernel is not None:
+        raw = tile.tobytes()
+        if kernel is not None and bool(r0._apply):
             tile = kernel(tile)
-        return pd.DataFrame({
-            "scene_id": [r0.scene_id], "tile_index": [int(r0.tile_index)], "x": [tx], "y": [ty],
-            "width": [tw], "height": [th], "W": [int(r0.W)], "H": [int(r0.H)],
-            "data": [tile.tobytes()]})
+        out = {"scene_id": [r0.scene_id], "tile_index": [int(r0.tile_index)], "x": [tx], "y": [ty],
+               "width": [tw], "height": [th], "W": [int(r0.W)], "H": [int(r0.H)],
+               "data": [tile.tobytes()]}
+        if keep_input:
+            out["input"] = [raw]
+        return pd.DataFrame(out)
 
-    return pairs.groupBy("scene_id", "tile_index").applyInPandas(build, TILE_SCHEMA)
+    schema = TILE_SCHEMA
+    if keep_input:
+        schema = T.StructType(TILE_SCHEMA.fields + [T.StructField("input", T.BinaryType())])
+    return pairs.groupBy("scene_id", "tile_index").applyInPandas(build, schema)
 
 
 FRAGMENT_SCHEMA = T.StructType([
@@ -327,6 +338,8 @@ BLENDED_SCHEMA = T.StructType([
     T.StructField("mode", T.StringType()),
     T.StructField("brow", T.IntegerType()),
     T.StructField("bcol", T.IntegerType()),
+    T.StructField("W", T.IntegerType()),
+    T.StructField("H", T.IntegerType()),
     T.StructField("x", T.IntegerType()),
     T.StructField("y", T.IntegerType()),
     T.StructField("width", T.IntegerType()),
@@ -355,7 +368,8 @@ def normalize_mode(mode: str) -> str:
 
 
 def blend(fragments: DataFrame, modes=("gaussian",), ratio: float = 0.5,
-          threshold: int | None = None, keep_data: bool = True) -> DataFrame:
+          threshold: int | None = None, keep_data: bool = True,
+          mode_col: str | None = None) -> DataFrame:
     """Blend overlapping tile pieces back into scene blocks, and score them.
 
     ``fragments``: ``tile`` pieces from :func:`tile_fragments`, optionally
@@ -372,7 +386,8 @@ def blend(fragments: DataFrame, modes=("gaussian",), ratio: float = 0.5,
     pieces (uncovered pixels 0, three bands) each output cell also carries
     the moment sums ``n, Σx, Σy, Σx², Σy², Σxy`` (after 2x2 halving when the
     scene has more than ``threshold`` pixels) plus mismatch counts, which
-    :func:`scene_metrics` adds up per scene.
+    :func:`scene_metrics` adds up per scene. With ``mode_col`` each scene's
+    mode is read from that column of the pieces instead.
     """
     modes = [normalize_mode(m) for m in modes]
 
@@ -388,7 +403,7 @@ def blend(fragments: DataFrame, modes=("gaussian",), ratio: float = 0.5,
             _paste(orig, x0, y0, a, int(r.x), int(r.y))
         factor = 2 if threshold is not None and W * H > threshold else 1
         rows = []
-        for mode in modes:
+        for mode in (modes if mode_col is None else [normalize_mode(str(r0[mode_col]))]):
             num = np.zeros((h, w, 3), np.int64)
             den = np.zeros((h, w, 1), np.int64)
             over = np.zeros((h, w, 3), np.uint8)
@@ -413,7 +428,7 @@ def blend(fragments: DataFrame, modes=("gaussian",), ratio: float = 0.5,
             diff = np.abs(orig.astype(np.int32) - out.astype(np.int32))
             rows.append({
                 "scene_id": r0.scene_id, "mode": mode, "brow": brow, "bcol": bcol,
-                "x": x0, "y": y0, "width": w, "height": h,
+                "W": W, "H": H, "x": x0, "y": y0, "width": w, "height": h,
                 "data": out.tobytes() if keep_data else None,
                 "n": m[0], "sx": m[1], "sy": m[2], "sxx": m[3], "syy": m[4], "sxy": m[5],
                 "mismatch": int((diff > 0).sum()), "max_abs_error": int(diff.max(initial=0))})
