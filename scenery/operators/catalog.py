@@ -256,3 +256,18 @@ def render_png(grids: DataFrame, band: str) -> DataFrame:
             yield pd.DataFrame(rows, columns=["product_name", "name", "width", "height", "content"])
 
     return pix.mapInPandas(run, RENDER_SCHEMA)
+
+
+def skip_processed(candidates: DataFrame, rendered: DataFrame, staged: DataFrame,
+                   band: str = "Amplitude_HH") -> DataFrame:
+    """Drop candidates already rendered for ``band``; flag the staged ones.
+
+    ``candidates``: ``product_name, key``; ``rendered``: ``product_name,
+    band_name``; ``staged``: ``product_name``. Anti and semi joins on the
+    product name, so the history tables are never collected.
+    """
+    done = rendered.where(F.col("band_name") == band).select("product_name").distinct()
+    have = staged.select("product_name").distinct().withColumn("_staged", F.lit(True))
+    left = candidates.join(done, "product_name", "left_anti")
+    return left.join(have, "product_name", "left").select(
+        "product_name", "key", F.col("_staged").isNull().alias("needs_fetch"))

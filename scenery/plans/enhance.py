@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from scenery.functions import grid as G
 from scenery.functions import kernels as K
+from scenery.operators import inference as Inf
 from scenery.operators import iolog as IO
 from scenery.operators import rasters as R
 from scenery.plans.rasters import scene_raster
@@ -41,10 +42,15 @@ def grid_info(ext: DataFrame, tile_size: int, overlap: int) -> DataFrame:
 
 def enhance_cells(raster: DataFrame, tile_size: int = 512, overlap: int = 32,
                   ratio: float = 0.5, threshold: int | None = THRESHOLD,
-                  kernel=K.enhance_classic, mode: str = "gaussian") -> DataFrame:
+                  kernel=K.enhance_classic, mode: str = "gaussian", spec=None) -> DataFrame:
     """Enhanced output cells of every scene with a valid grid, with moments
-    against the original. ``raster``: chosen blocks with ``W, H``."""
-    tiles = R.assemble_tiles(raster, "clamped", tile_size, overlap, kernel=kernel)
+    against the original. ``raster``: chosen blocks with ``W, H``. With a
+    model ``spec`` the tiles go through batched inference (with per-tile
+    fallback) instead of the per-tile ``kernel``."""
+    if spec is None:
+        tiles = R.assemble_tiles(raster, "clamped", tile_size, overlap, kernel=kernel)
+    else:
+        tiles = Inf.infer(R.assemble_tiles(raster, "clamped", tile_size, overlap), spec)
     valid = raster.withColumn("t", G.clamped_side("W", "H", tile_size)).where(
         F.expr(G.clamped_valid("W", "t", overlap)) & F.expr(G.clamped_valid("H", "t", overlap))
     ).drop("t")
@@ -110,7 +116,7 @@ def _records(scenes: DataFrame, store: str, date, tile_size, overlap, model, inf
 def run_enhancement(spark: SparkSession, raster: DataFrame, ext: DataFrame, scenes: DataFrame,
                     store: str, tile_size: int = 512, overlap: int = 32, ratio: float = 0.5,
                     threshold: int | None = THRESHOLD, kernel=K.enhance_classic,
-                    model: str = "classic", date: dt.date | None = None) -> DataFrame:
+                    model: str = "classic", date: dt.date | None = None, spec=None) -> DataFrame:
     """Enhance, score and store ``raster``; return one row per input scene.
 
     ``scenes``: ``scene_id, status, reason, W, H`` for every input (rejected
@@ -118,7 +124,8 @@ def run_enhancement(spark: SparkSession, raster: DataFrame, ext: DataFrame, scen
     """
     date = date or dt.datetime.now(dt.timezone.utc).date()
     t0 = time.time()
-    cells = enhance_cells(raster, tile_size, overlap, ratio, threshold, kernel).checkpoint()
+    cells = enhance_cells(raster, tile_size, overlap, ratio, threshold, kernel,
+                          spec=spec).checkpoint()
     infer_s = time.time() - t0
     metrics = R.scene_metrics(cells)
     info = grid_info(ext, tile_size, overlap)
