@@ -167,6 +167,48 @@ def explode_samples(df: DataFrame, keys=("scene_id",), bands_col: str | None = "
     return src.mapInArrow(run, out_schema)
 
 
+PAIR_SCHEMA = T.StructType([
+    T.StructField("scene_id", T.StringType()),
+    T.StructField("band", T.IntegerType()),
+    T.StructField("y", T.IntegerType()),
+    T.StructField("x", T.IntegerType()),
+    T.StructField("v_a", T.IntegerType()),
+    T.StructField("v_b", T.IntegerType()),
+])
+
+
+def explode_pairs(pairs: DataFrame) -> DataFrame:
+    """Samples of two aligned rasters side by side.
+
+    ``pairs``: one row per grid cell with ``x, y, W, H`` and ``width_a,
+    height_a, bands_a, data_a`` and the same with ``_b``. Both sides are made
+    three-band and cut to the common extent ``W x H``.
+    """
+    def run(it):
+        for pdf in it:
+            parts = []
+            for r in pdf.itertuples(index=False):
+                W, H, x0, y0 = int(r.W), int(r.H), int(r.x), int(r.y)
+                arrs = []
+                for w, h, b, d in ((r.width_a, r.height_a, r.bands_a, r.data_a),
+                                   (r.width_b, r.height_b, r.bands_b, r.data_b)):
+                    arrs.append(K.to_three_bands(K.block_array(d, int(h), int(w), int(b))))
+                h = min(arrs[0].shape[0], arrs[1].shape[0], H - y0)
+                w = min(arrs[0].shape[1], arrs[1].shape[1], W - x0)
+                if h <= 0 or w <= 0:
+                    continue
+                va, vb = (a[:h, :w].transpose(2, 0, 1).ravel().astype(np.int32) for a in arrs)
+                band, yy, xx = np.meshgrid(np.arange(3, dtype=np.int32),
+                                           np.arange(y0, y0 + h, dtype=np.int32),
+                                           np.arange(x0, x0 + w, dtype=np.int32), indexing="ij")
+                parts.append(pd.DataFrame({"scene_id": r.scene_id, "band": band.ravel(),
+                                           "y": yy.ravel(), "x": xx.ravel(), "v_a": va, "v_b": vb}))
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+    return pairs.mapInPandas(run, PAIR_SCHEMA)
+
+
 # ---------------------------------------------------------------------------
 # Tiles
 # ---------------------------------------------------------------------------

@@ -196,7 +196,10 @@ def align_pair(spark: SparkSession, folder: str, strict: bool = False) -> DataFr
     """Pair raster A (latest deliveries) with raster B (earliest deliveries)
     sample by sample over their common top-left extent (three bands, gaps 0).
 
-    ``strict`` keeps only scenes whose two extents agree."""
+    The rasters are joined block by block (packed), and each joined block
+    pair is expanded to samples in one vectorised step, so no sample-level
+    shuffle happens. ``strict`` keeps only scenes whose two extents agree.
+    """
     a, ext_a = scene_raster(spark, folder, latest=True)
     b, ext_b = scene_raster(spark, folder, latest=False)
     common = ext_a.alias("a").join(ext_b.alias("b"), "scene_id").select(
@@ -206,16 +209,14 @@ def align_pair(spark: SparkSession, folder: str, strict: bool = False) -> DataFr
         common = common.where("same")
     ext = common.select("scene_id", "W", "H", F.lit(3).alias("B"))
 
-    def cells(blocks):
+    def cells(blocks, tag):
         full = B.fill_missing(blocks.drop("W", "H").join(ext, "scene_id"), ext)
-        return full.where((F.col("x") < F.col("W")) & (F.col("y") < F.col("H")))
+        full = full.where((F.col("x") < F.col("W")) & (F.col("y") < F.col("H")))
+        return full.select("scene_id", "x", "y", "W", "H",
+                           *[F.col(c).alias(f"{c}_{tag}") for c in ("width", "height", "bands", "data")])
 
-    sa = R.explode_samples(cells(a), three_bands=True, value="v_a")
-    sb = R.explode_samples(cells(b), three_bands=True, value="v_b")
-    pairs = sa.join(sb, ["scene_id", "band", "y", "x"])
-    return pairs.join(ext, "scene_id").where(
-        (F.col("x") < F.col("W")) & (F.col("y") < F.col("H"))).select(
-        "scene_id", "band", "y", "x", "v_a", "v_b")
+    pairs = cells(a, "a").join(cells(b, "b"), ["scene_id", "x", "y", "W", "H"])
+    return R.explode_pairs(pairs)
 
 
 def quality_report(spark: SparkSession, folder: str, threshold: int = 50_000_000) -> DataFrame:
@@ -227,8 +228,8 @@ def quality_report(spark: SparkSession, folder: str, threshold: int = 50_000_000
     scenes = raw_blocks(spark, folder).select("scene_id").distinct()
     return (scenes.join(ext, "scene_id", "left").join(m, "scene_id", "left").select(
         "scene_id", F.col("W").cast("int").alias("width"), F.col("H").cast("int").alias("height"),
-        F.when(F.col("W").isNull(), None).when(F.col("W") * F.col("H") > threshold, 2)
-        .otherwise(1).cast("int").alias("factor"), "psnr_db", "ssim"))
+        F.when(F.col("W") * F.col("H") > threshold, 2).otherwise(1).cast("int").alias("factor"),
+        "psnr_db", "ssim"))
 
 
 # -- mosaics -----------------------------------------------------------------

@@ -51,13 +51,10 @@ def rasters(folder: str, three=True, latest=True):
 
 def median3(a):
     p = np.pad(a, ((1, 1), (1, 1), (0, 0)), mode="edge").astype(np.int32)
-    H, W = a.shape[:2]
-    out = np.zeros(a.shape, np.int32)
-    for y in range(H):
-        for x in range(W):
-            win = p[y:y + 3, x:x + 3].reshape(9, -1)
-            out[y, x] = np.sort(win, axis=0)[4]
-    return out.astype(np.uint8)
+    win = np.lib.stride_tricks.sliding_window_view(p, (3, 3), axis=(0, 1))
+    H, W, C = a.shape
+    flat = win.reshape(H, W, C, 9)
+    return np.sort(flat, axis=-1)[..., 4].astype(np.uint8)
 
 
 def blur_pass(a, axis):

@@ -132,3 +132,35 @@ def test_kernel_reference_cases():
     t = np.random.default_rng(1).integers(50, 200, (256, 256, 3), dtype=np.uint8)
     e = K.enhance_classic(t)
     assert e.shape == t.shape and e.dtype == np.uint8 and not np.array_equal(e, t)
+
+
+def test_align_pair(spark, folder):
+    got = {(r.scene_id, r.band, r.y, r.x): (r.v_a, r.v_b)
+           for r in P.align_pair(spark, folder).collect()}
+    a = brute.rasters(folder, latest=True)
+    b = brute.rasters(folder, latest=False)
+    want = {}
+    for sid in a:
+        ha, wa = a[sid].shape[:2]
+        hb, wb = b[sid].shape[:2]
+        h, w = min(ha, hb), min(wa, wb)
+        for band in range(3):
+            for y in range(h):
+                for x in range(w):
+                    want[(sid, band, y, x)] = (int(a[sid][y, x, band]), int(b[sid][y, x, band]))
+    assert got == want
+
+
+def test_enhance_classic_tiles(spark, small_folder):
+    got = {(r.scene_id, r.tile_index, r.band, r.y, r.x): r.v
+           for r in P.enhance_classic(spark, small_folder, tile_size=40, overlap=8).collect()}
+    want = {}
+    for sid, a in brute.rasters(small_folder).items():
+        H, W = a.shape[:2]
+        for idx, x, y, w, h in brute.clamped_tiles(W, H, 40, 8):
+            e = classic(a[y:y + h, x:x + w])
+            for band in range(3):
+                for yy in range(h):
+                    for xx in range(w):
+                        want[(sid, idx, band, y + yy, x + xx)] = int(e[yy, xx, band])
+    assert got == want
