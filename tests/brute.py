@@ -4,6 +4,7 @@ definitions, used only to check the block-wise Spark jobs on small tables."""
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -77,7 +78,7 @@ def unsharp(a):
     for _ in range(3):
         b = blur_pass(b, 0)
     d = v - b
-    adj = np.array([int(x * 150 / 100) for x in d.ravel()], np.int64).reshape(d.shape)
+    adj = (d * 150 / 100).astype(np.int64)
     out = np.where(np.abs(d) > 3, np.clip(v + adj, 0, 255), v)
     return out.astype(np.uint8)
 
@@ -109,6 +110,7 @@ def ragged_tiles(W, H, tile=512, overlap=32):
             for iy, y in enumerate(ys) for ix, x in enumerate(xs)]
 
 
+@lru_cache(maxsize=None)
 def weights(h, w, mode="gaussian", ratio=0.5):
     q = np.zeros((h, w), np.int64)
     sigma = ratio * min(h, w)
