@@ -7,7 +7,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenery.functions import geometry as Geo
@@ -157,8 +157,11 @@ def candidates(manifests: DataFrame, start, end, product="GRD", mode="EW", pol="
 
 
 def uniform(seed, name: str):
-    """A uniform number in (0, 1) from ``md5(seed:name)`` (repeatable anywhere)."""
-    h = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col(name))), 1, 13), 16, 10)
+    """A uniform number in (0, 1) from ``md5(seed:name)`` (repeatable anywhere).
+
+    ``seed`` is a value or a column."""
+    s = seed.cast("string") if isinstance(seed, Column) else F.lit(str(seed))
+    h = F.conv(F.substring(F.md5(F.concat(s, F.lit(":"), F.col(name))), 1, 13), 16, 10)
     return (h.cast("double") + 0.5) / float(1 << 52)
 
 

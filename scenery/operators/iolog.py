@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scenery.sources.upsert import is_missing_table
+
 IO_LOG_SCHEMA = T.StructType([
     T.StructField("timestamp", T.TimestampType()),
     T.StructField("operation", T.StringType()),
@@ -73,7 +75,7 @@ def append_entries(entries: DataFrame, log_dir: str) -> None:
         new = new.join(old.withColumn("_k", F.lit(1)),
                        [new[c].eqNullSafe(old[c]) for c in COLUMNS], "left_anti")
     except Exception as e:  # an empty or missing log has nothing to compare with
-        if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
+        if not is_missing_table(e):
             raise
     (new.write.mode("append").option("ignoreNullFields", "false")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(log_dir))

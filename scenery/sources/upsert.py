@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 BUCKETS = 16
 
 
-def _missing(e: Exception) -> bool:
+def is_missing_table(e: Exception) -> bool:
+    """True for the errors Spark raises when a table folder is absent or empty."""
     s = str(e)
     return "PATH_NOT_FOUND" in s or "UNABLE_TO_INFER_SCHEMA" in s
 
@@ -49,7 +50,7 @@ def upsert(updates: DataFrame, store: str, keys, order: Column, pick: str = "max
         touched = u.select(*parts).distinct()
         merged = old.join(touched, parts, "left_semi").unionByName(u)
     except Exception as e:  # nothing stored yet
-        if not _missing(e):
+        if not is_missing_table(e):
             raise
         merged = u
     agg = F.max_by if pick == "max" else F.min_by

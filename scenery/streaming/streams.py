@@ -109,7 +109,7 @@ def io_log_handler(out: str):
             seen = spark.read.schema(ENTRY_SCHEMA).parquet(entries_dir).join(days, "day", "left_semi")
             fresh = new.join(seen, [new[c].eqNullSafe(seen[c]) for c in IO.COLUMNS], "left_anti")
         except Exception as e:  # first batch
-            if not U._missing(e):
+            if not U.is_missing_table(e):
                 raise
             fresh = new
         fresh.write.mode("append").partitionBy("day").parquet(entries_dir)
