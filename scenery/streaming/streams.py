@@ -22,15 +22,16 @@ from scenery.plans import ingest as Ing
 from scenery.plans import uploads as Up
 from scenery.session import run_dir
 from scenery.sources import upsert as U
-from scenery.sources.tables import read_table, table_schema
+from scenery.sources.tables import read_table
 
 
 def source(spark: SparkSession, folder: str, name: str, schema=None,
            max_files: int | None = None) -> DataFrame:
     """Files ``<name>.parquet`` (a file or a folder of parts) under ``folder``
     as a stream."""
-    schema = schema or table_schema(spark, folder, name)
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    glob = f"{name}*.parquet"
+    schema = schema or spark.read.option("pathGlobFilter", glob).parquet(folder).schema
+    r = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
     return r.parquet(folder)
