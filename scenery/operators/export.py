@@ -1,7 +1,7 @@
 """PNG export of scene rasters, compressed in parallel strips.
 
 A PNG's pixels are one zlib stream, but that stream may be split across many
-IDAT chunks and built from independently compressed pieces: each 64-row strip
+IDAT chunks and built from independently compressed pieces: each strip of rows
 is compressed on its own (raw deflate ending in a full flush), framed as an
 IDAT chunk with its own CRC, and carries the Adler-32 of its raw bytes. The
 final assembly only concatenates chunks and combines the checksums, so the
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from scenery.functions import kernels as K
 from scenery.functions import png
-from scenery.operators.rasters import BLOCK, _paste
+from scenery.operators.rasters import CELL, _paste
 
 ADLER_BASE = 65521
 
@@ -49,19 +49,19 @@ def adler32_combine(a1: int, a2: int, len2: int) -> int:
 
 
 def strips(raster: DataFrame, bands: int = 3) -> DataFrame:
-    """Compressed IDAT pieces, one per 64-row strip of each scene.
+    """Compressed IDAT pieces, one per strip of ``CELL`` rows of each scene.
 
     ``raster``: blocks with ``W, H`` (uncovered cells may be absent; they
     encode as 0). One shuffle on ``(scene_id, brow)``.
     """
-    src = raster.select("scene_id", (raster["y"] / BLOCK).cast("int").alias("brow"), "W", "H",
+    src = raster.select("scene_id", (raster["y"] / CELL).cast("int").alias("brow"), "W", "H",
                         "x", "y", "width", "height", "bands", "data")
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         r0 = pdf.iloc[0]
         W, H, brow = int(r0.W), int(r0.H), int(r0.brow)
-        y0 = brow * BLOCK
-        h = min(BLOCK, H - y0)
+        y0 = brow * CELL
+        h = min(CELL, H - y0)
         strip = np.zeros((h, W, bands), np.uint8)
         for r in pdf.itertuples(index=False):
             if r.data is None:
@@ -96,7 +96,7 @@ def assemble(pieces: DataFrame, bands: int = 3) -> DataFrame:
         pdf = pdf.sort_values("brow")
         r0 = pdf.iloc[0]
         W, H = int(r0.W), int(r0.H)
-        nrow = (H - 1) // BLOCK + 1
+        nrow = (H - 1) // CELL + 1
         if len(pdf) != nrow:
             raise ValueError(f"scene {r0.scene_id}: {len(pdf)} of {nrow} strips")
         adler = 1
@@ -115,9 +115,9 @@ def assemble(pieces: DataFrame, bands: int = 3) -> DataFrame:
 def export_png(raster: DataFrame, ext: DataFrame, bands: int = 3) -> DataFrame:
     """One PNG per scene. Every strip of the grid is produced, even where no
     block covers it, by adding empty anchors for each block row."""
-    anchors = ext.select("scene_id", F.explode(F.sequence(F.lit(0), F.expr(f"(H - 1) div {BLOCK}")))
+    anchors = ext.select("scene_id", F.explode(F.sequence(F.lit(0), F.expr(f"(H - 1) div {CELL}")))
                          .alias("brow"), "W", "H").select(
-        "scene_id", "W", "H", F.lit(0).alias("x"), (F.col("brow") * BLOCK).cast("int").alias("y"),
+        "scene_id", "W", "H", F.lit(0).alias("x"), (F.col("brow") * CELL).cast("int").alias("y"),
         F.lit(0).alias("width"), F.lit(0).alias("height"), F.lit(bands).alias("bands"),
         F.lit(None).cast("binary").alias("data"))
     src = raster.select("scene_id", "W", "H", "x", "y", "width", "height", "bands", "data")

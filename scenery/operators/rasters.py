@@ -25,6 +25,10 @@ from scenery.functions import grid as G
 from scenery.functions import kernels as K
 
 BLOCK = 64
+# Side of the work cells that blending and whole-scene filters group by: a
+# multiple of the stored block size, so each stored block lies in one cell.
+# Larger cells mean fewer Python groups and relatively smaller halos.
+CELL = 256
 
 BLOCK_COLS = ["scene_id", "block_index", "x", "y", "width", "height", "bands", "data",
               "ingested_at"]
@@ -76,15 +80,15 @@ def with_extent(blocks: DataFrame, ext: DataFrame | None = None) -> DataFrame:
     return blocks.join(ext, "scene_id")
 
 
-def grid_cells(ext: DataFrame) -> DataFrame:
-    """Every cell of each scene's 64-pixel block grid, with its pixel bounds."""
+def grid_cells(ext: DataFrame, size: int = BLOCK) -> DataFrame:
+    """Every cell of each scene's grid of ``size``-pixel squares, with its bounds."""
     return (ext
-            .withColumn("brow", F.explode(F.sequence(F.lit(0), F.expr(f"(H - 1) div {BLOCK}"))))
-            .withColumn("bcol", F.explode(F.sequence(F.lit(0), F.expr(f"(W - 1) div {BLOCK}"))))
-            .withColumn("x", F.col("bcol") * BLOCK)
-            .withColumn("y", F.col("brow") * BLOCK)
-            .withColumn("width", F.least(F.lit(BLOCK), F.col("W") - F.col("x")))
-            .withColumn("height", F.least(F.lit(BLOCK), F.col("H") - F.col("y"))))
+            .withColumn("brow", F.explode(F.sequence(F.lit(0), F.expr(f"(H - 1) div {size}"))))
+            .withColumn("bcol", F.explode(F.sequence(F.lit(0), F.expr(f"(W - 1) div {size}"))))
+            .withColumn("x", F.col("bcol") * size)
+            .withColumn("y", F.col("brow") * size)
+            .withColumn("width", F.least(F.lit(size), F.col("W") - F.col("x")))
+            .withColumn("height", F.least(F.lit(size), F.col("H") - F.col("y"))))
 
 
 # ---------------------------------------------------------------------------
@@ -118,8 +122,8 @@ def explode_samples(df: DataFrame, keys=("scene_id",), bands_col: str | None = "
 
     def run(batches):
         for batch in batches:
-            d = batch.to_pydict()
-            parts = {f.name: [] for f in out_schema.fields}
+            d = {c: batch.column(c).to_pylist() for c in cols if c not in keys}
+            rows, bands, ys, xs, vs = [], [], [], [], []
             for i in range(batch.num_rows):
                 data = d["data"][i]
                 if data is None:
@@ -130,38 +134,29 @@ def explode_samples(df: DataFrame, keys=("scene_id",), bands_col: str | None = "
                 if three_bands:
                     a = K.to_three_bands(a)
                 x0, y0 = d["x"][i], d["y"][i]
-                xs = np.arange(x0, x0 + w, dtype=np.int32)
-                ys = np.arange(y0, y0 + h, dtype=np.int32)
+                xr = np.arange(x0, x0 + w, dtype=np.int32)
+                yr = np.arange(y0, y0 + h, dtype=np.int32)
                 if window is not None:
                     wx, wy, ww, wh = window
-                    cx = (xs >= wx) & (xs < wx + ww)
-                    cy = (ys >= wy) & (ys < wy + wh)
+                    cx = (xr >= wx) & (xr < wx + ww)
+                    cy = (yr >= wy) & (yr < wy + wh)
                     a = a[cy][:, cx]
-                    xs, ys = xs[cx] - wx, ys[cy] - wy
+                    xr, yr = xr[cx] - wx, yr[cy] - wy
                     if a.size == 0:
                         continue
                 nb = a.shape[2]
                 # band-major order: band, then row, then column
                 vals = np.ascontiguousarray(a.transpose(2, 0, 1)).ravel().astype(np.int32)
-                n = vals.size
-                band = np.repeat(np.arange(nb, dtype=np.int32), len(ys) * len(xs))
-                yy = np.tile(np.repeat(ys, len(xs)), nb)
-                xx = np.tile(xs, nb * len(ys))
-                for k, ok in zip(keys, out_keys):
-                    parts[ok].append(pa.array([d[k][i]] * n, type=batch.schema.field(k).type))
-                parts["band"].append(band)
-                parts["y"].append(yy)
-                parts["x"].append(xx)
-                parts[value].append(vals)
-            if not parts["band"]:
+                rows.append(np.full(vals.size, i, dtype=np.int64))
+                bands.append(np.repeat(np.arange(nb, dtype=np.int32), len(yr) * len(xr)))
+                ys.append(np.tile(np.repeat(yr, len(xr)), nb))
+                xs.append(np.tile(xr, nb * len(yr)))
+                vs.append(vals)
+            if not rows:
                 continue
-            arrays = []
-            for f in out_schema.fields:
-                chunks = parts[f.name]
-                if f.name in out_keys:
-                    arrays.append(pa.concat_arrays(chunks))
-                else:
-                    arrays.append(pa.array(np.concatenate(chunks), type=pa.int32()))
+            take = pa.array(np.concatenate(rows))
+            arrays = [batch.column(k).take(take) for k in keys]
+            arrays += [pa.array(np.concatenate(c), type=pa.int32()) for c in (bands, ys, xs, vs)]
             yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in out_schema.fields])
 
     return src.mapInArrow(run, out_schema)
@@ -343,11 +338,11 @@ def tile_fragments(tiles: DataFrame) -> DataFrame:
             for r in pdf.itertuples(index=False):
                 tx, ty, tw, th = int(r.x), int(r.y), int(r.width), int(r.height)
                 a = K.block_array(r.data, th, tw, 3)
-                for brow in range(ty // BLOCK, (ty + th - 1) // BLOCK + 1):
-                    for bcol in range(tx // BLOCK, (tx + tw - 1) // BLOCK + 1):
-                        x0, y0 = max(tx, bcol * BLOCK), max(ty, brow * BLOCK)
-                        x1 = min(tx + tw, (bcol + 1) * BLOCK)
-                        y1 = min(ty + th, (brow + 1) * BLOCK)
+                for brow in range(ty // CELL, (ty + th - 1) // CELL + 1):
+                    for bcol in range(tx // CELL, (tx + tw - 1) // CELL + 1):
+                        x0, y0 = max(tx, bcol * CELL), max(ty, brow * CELL)
+                        x1 = min(tx + tw, (bcol + 1) * CELL)
+                        y1 = min(ty + th, (brow + 1) * CELL)
                         piece = a[y0 - ty:y1 - ty, x0 - tx:x1 - tx]
                         for k, v in (("scene_id", r.scene_id), ("brow", brow), ("bcol", bcol),
                                      ("W", int(r.W)), ("H", int(r.H)), ("kind", "tile"),
@@ -365,8 +360,8 @@ def original_fragments(blocks: DataFrame) -> DataFrame:
     """Chosen blocks (with ``W, H``) as ``orig`` pieces keyed by their grid cell."""
     return blocks.select(
         "scene_id",
-        (F.col("y") / BLOCK).cast("int").alias("brow"),
-        (F.col("x") / BLOCK).cast("int").alias("bcol"),
+        (F.col("y") / CELL).cast("int").alias("brow"),
+        (F.col("x") / CELL).cast("int").alias("bcol"),
         F.col("W").cast("int"), F.col("H").cast("int"), F.lit("orig").alias("kind"),
         F.lit(None).cast("int").alias("tile_index"), F.lit(None).cast("int").alias("tx"),
         F.lit(None).cast("int").alias("ty"), F.lit(None).cast("int").alias("tw"),
@@ -436,8 +431,8 @@ def blend(fragments: DataFrame, modes=("gaussian",), ratio: float = 0.5,
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         r0 = pdf.iloc[0]
         brow, bcol, W, H = int(r0.brow), int(r0.bcol), int(r0.W), int(r0.H)
-        x0, y0 = bcol * BLOCK, brow * BLOCK
-        w, h = min(BLOCK, W - x0), min(BLOCK, H - y0)
+        x0, y0 = bcol * CELL, brow * CELL
+        w, h = min(CELL, W - x0), min(CELL, H - y0)
         orig = np.zeros((h, w, 3), np.uint8)
         tiles = pdf[pdf.kind == "tile"].sort_values("tile_index")
         for r in pdf[pdf.kind == "orig"].itertuples(index=False):
@@ -499,11 +494,11 @@ HALO_SCHEMA = T.StructType([
 
 
 def halo_pieces(blocks: DataFrame, halo: int) -> DataFrame:
-    """Send each block to its own cell and a ``halo``-pixel strip to each
-    neighbouring cell.
+    """Send each block to its own cell and, where it lies within ``halo``
+    pixels of a neighbouring cell, that strip to the neighbour.
 
     Only the strips a neighbour needs travel, so the shuffle carries about
-    ``1 + 4 * halo / 64`` times the raster instead of nine copies.
+    ``1 + 4 * halo / CELL`` times the raster instead of nine copies.
     """
     src = blocks.select("scene_id", "W", "H", "x", "y", "width", "height", "bands", "data")
 
@@ -514,21 +509,23 @@ def halo_pieces(blocks: DataFrame, halo: int) -> DataFrame:
                 W, H = int(r.W), int(r.H)
                 x, y, w, h, b = int(r.x), int(r.y), int(r.width), int(r.height), int(r.bands)
                 a = K.block_array(r.data, h, w, b)
-                brow, bcol = y // BLOCK, x // BLOCK
-                nrow, ncol = (H - 1) // BLOCK + 1, (W - 1) // BLOCK + 1
-                for dr in (-1, 0, 1):
-                    for dc in (-1, 0, 1):
-                        tr, tc = brow + dr, bcol + dc
+                crow, ccol = y // CELL, x // CELL
+                nrow, ncol = (H - 1) // CELL + 1, (W - 1) // CELL + 1
+                for tr in (crow - 1, crow, crow + 1):
+                    for tc in (ccol - 1, ccol, ccol + 1):
                         if not (0 <= tr < nrow and 0 <= tc < ncol):
                             continue
-                        ys = slice(0, h) if dr == 0 else (slice(0, min(halo, h)) if dr < 0
-                                                          else slice(max(0, h - halo), h))
-                        xs = slice(0, w) if dc == 0 else (slice(0, min(halo, w)) if dc < 0
-                                                          else slice(max(0, w - halo), w))
-                        piece = a[ys, xs]
+                        # The target cell's window: the cell plus its halo.
+                        wx0, wy0 = tc * CELL - halo, tr * CELL - halo
+                        wx1, wy1 = (tc + 1) * CELL + halo, (tr + 1) * CELL + halo
+                        px0, py0 = max(x, wx0), max(y, wy0)
+                        px1, py1 = min(x + w, wx1), min(y + h, wy1)
+                        if px0 >= px1 or py0 >= py1:
+                            continue
+                        piece = a[py0 - y:py1 - y, px0 - x:px1 - x]
                         for k, v in (("scene_id", r.scene_id), ("brow", tr), ("bcol", tc),
-                                     ("W", W), ("H", H), ("x", x + xs.start), ("y", y + ys.start),
-                                     ("width", piece.shape[1]), ("height", piece.shape[0]),
+                                     ("W", W), ("H", H), ("x", px0), ("y", py0),
+                                     ("width", px1 - px0), ("height", py1 - py0),
                                      ("bands", b), ("data", np.ascontiguousarray(piece).tobytes())):
                             out[k].append(v)
             yield pd.DataFrame(out, columns=[f.name for f in HALO_SCHEMA.fields])
@@ -537,8 +534,8 @@ def halo_pieces(blocks: DataFrame, halo: int) -> DataFrame:
 
 
 def cell_anchors(ext: DataFrame) -> DataFrame:
-    """An empty piece for every grid cell, so cells without data still get output."""
-    return grid_cells(ext).select(
+    """An empty piece for every work cell, so cells without data still get output."""
+    return grid_cells(ext, CELL).select(
         "scene_id", F.col("brow").cast("int"), F.col("bcol").cast("int"),
         F.col("W").cast("int"), F.col("H").cast("int"), F.col("x").cast("int"),
         F.col("y").cast("int"), F.lit(0).alias("width"), F.lit(0).alias("height"),
@@ -584,8 +581,8 @@ def neighbourhood_filter(blocks: DataFrame, ext: DataFrame, op: str,
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         r0 = pdf.iloc[0]
         brow, bcol, W, H = int(r0.brow), int(r0.bcol), int(r0.W), int(r0.H)
-        x0, y0 = bcol * BLOCK, brow * BLOCK
-        w, h = min(BLOCK, W - x0), min(BLOCK, H - y0)
+        x0, y0 = bcol * CELL, brow * CELL
+        w, h = min(CELL, W - x0), min(CELL, H - y0)
         ml, mt = min(halo, x0), min(halo, y0)
         mr, mb = min(halo, W - x0 - w), min(halo, H - y0 - h)
         edges = (y0 - mt == 0, y0 + h + mb == H, x0 - ml == 0, x0 + w + mr == W)

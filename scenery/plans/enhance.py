@@ -129,7 +129,7 @@ def run_enhancement(spark: SparkSession, raster: DataFrame, ext: DataFrame, scen
     infer_s = time.time() - t0
     metrics = R.scene_metrics(cells)
     info = grid_info(ext, tile_size, overlap)
-    per_row = F.expr(f"(W - 1) div {R.BLOCK} + 1")
+    per_row = F.expr(f"(W - 1) div {R.CELL} + 1")
     enhanced = cells.select("scene_id", (F.col("brow") * per_row + F.col("bcol")).cast("int")
                             .alias("block_index"), "x", "y", "width", "height",
                             F.lit(3).alias("bands"), "data")

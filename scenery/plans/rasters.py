@@ -23,9 +23,15 @@ def raw_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scene_raster(spark: SparkSession, folder: str, latest: bool = True):
-    """Chosen blocks with their scene extent attached, and the extents."""
-    kept = R.chosen_blocks(raw_blocks(spark, folder), latest=latest)
-    ext = R.extents(kept)
+    """Chosen blocks with their scene extent attached, and the extents.
+
+    Every delivery of a block has the block's position and size, so the
+    extent is taken over all good rows with a hash aggregate on the block
+    geometry; the payloads are shuffled once, by the choice of deliveries.
+    """
+    raw = raw_blocks(spark, folder)
+    kept = R.chosen_blocks(raw, latest=latest)
+    ext = R.extents(raw.where(R.is_good()))
     return R.with_extent(kept, ext), ext
 
 
@@ -63,10 +69,12 @@ def crop(spark: SparkSession, folder: str, x0: int = 0, y0: int = 0, w: int = 25
     before any payload is touched."""
     if x0 < 0 or y0 < 0 or w <= 0 or h <= 0:
         raise ValueError("crop needs x0, y0 >= 0 and w, h > 0")
-    kept = R.chosen_blocks(raw_blocks(spark, folder))
-    inside = kept.where((F.col("x") < x0 + w) & (F.col("x") + F.col("width") > x0)
-                        & (F.col("y") < y0 + h) & (F.col("y") + F.col("height") > y0))
-    return R.explode_samples(inside, window=(x0, y0, w, h))
+    # The window test runs on the stored rows (all deliveries of a block share
+    # its position), so it reaches the Parquet scan before any payload moves.
+    raw = raw_blocks(spark, folder).where(
+        (F.col("x") < x0 + w) & (F.col("x") + F.col("width") > x0)
+        & (F.col("y") < y0 + h) & (F.col("y") + F.col("height") > y0))
+    return R.explode_samples(R.chosen_blocks(raw), window=(x0, y0, w, h))
 
 
 def tensor_convert(spark: SparkSession, folder: str) -> DataFrame:
