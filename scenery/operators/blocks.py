@@ -31,7 +31,9 @@ def inventory(blocks: DataFrame) -> DataFrame:
     aggregation, so a hot scene is reduced map-side.
     """
     good = is_good()
-    whole_row = F.struct(*[F.col(c) for c in blocks.columns])
+    # Rows are compared through an MD5 of the payload plus the other columns,
+    # so counting distinct rows never shuffles payloads.
+    whole_row = F.struct(*[F.md5(F.col(c)) if c == "data" else F.col(c) for c in blocks.columns])
     per_block = blocks.groupBy("scene_id", "block_index").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(whole_row).alias("distinct_rows"),

@@ -5,8 +5,8 @@ shape) are quarantined with a reason and never stored. Good rows are merged
 by ``(scene_id, block_index)``: the latest ``ingested_at`` wins, ties going
 to the smallest payload, so a late re-delivery replaces an older block
 whatever order loads arrive in. The store is partitioned by scene and by a
-hash bucket of the block key, so a merge into a large scene rewrites only
-the buckets it touches.
+range of block indices, so a merge into a large scene rewrites only the
+ranges it touches (a few tens of megabytes each), however long the scene.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from scenery.sources import upsert as U
 from scenery.sources.tables import read_table
 
 KEYS = ["scene_id", "block_index"]
+# Blocks per stored range of a scene (about 50 MB of 64x64 RGB blocks).
+RANGE = 4096
 
 STORE_SCHEMA = T.StructType([
     T.StructField("block_index", T.IntegerType()),
@@ -32,7 +34,7 @@ STORE_SCHEMA = T.StructType([
     T.StructField("data", T.BinaryType()),
     T.StructField("ingested_at", T.TimestampType()),
     T.StructField("scene_id", T.StringType()),
-    T.StructField("_bucket", T.IntegerType()),
+    T.StructField("block_range", T.IntegerType()),
 ])
 
 
@@ -56,9 +58,10 @@ def load_blocks(raw: DataFrame, store: str, batch_id: int | None = None) -> None
     if batch_id is not None:
         bad = bad.withColumn("batch_id", F.lit(batch_id).cast("long"))
     bad.write.mode("append").parquet(f"{store}/quarantine")
-    good = raw.where(is_good()).dropDuplicates()
+    # Exact repeats need no separate pass: the keyed merge keeps one row per key.
+    good = raw.where(is_good()).withColumn("block_range", (F.col("block_index") / RANGE).cast("int"))
     U.upsert(good, f"{store}/blocks", KEYS, block_order(), pick="min",
-             partition_cols=("scene_id",), schema=STORE_SCHEMA)
+             partition_cols=("scene_id", "block_range"), buckets=None, schema=STORE_SCHEMA)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:

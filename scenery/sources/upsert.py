@@ -33,17 +33,21 @@ def read_merged(spark, store: str, schema=None) -> DataFrame:
 
 
 def upsert(updates: DataFrame, store: str, keys, order: Column, pick: str = "max",
-           partition_cols=(), buckets: int = BUCKETS, schema=None) -> None:
+           partition_cols=(), buckets: int | None = BUCKETS, schema=None) -> None:
     """Merge ``updates`` into the table at ``store``.
 
     Per key the row whose ``order`` is greatest (``pick='max'``) or smallest
-    (``pick='min'``) wins, whether it is new or stored. ``partition_cols``
-    come before the hash bucket in the folder layout. ``schema`` (the data
-    columns plus partition columns and ``_bucket``) is used to read the store.
+    (``pick='min'``) wins, whether it is new or stored. The folder layout is
+    ``partition_cols`` then, unless ``buckets`` is None, a ``_bucket`` hash of
+    the key. ``schema`` (data columns, then the partition columns) is used to
+    read the store.
     """
     spark = updates.sparkSession
-    parts = list(partition_cols) + ["_bucket"]
-    u = updates.withColumn("_bucket", bucket_of(keys, buckets))
+    parts = list(partition_cols)
+    u = updates
+    if buckets:
+        parts.append("_bucket")
+        u = u.withColumn("_bucket", bucket_of(keys, buckets))
     cols = u.columns
     try:
         old = read_merged(spark, store, schema).select(*cols)
