@@ -270,3 +270,30 @@ def unresolved_records(spark: SparkSession, store: str) -> DataFrame:
     blocks = S.read_scene_blocks(spark, store).where(F.col("kind") == "enhanced").select(
         F.col("scene_id").alias("image_id"), "date").distinct()
     return keys.join(blocks, ["image_id", "date"], "left_anti")
+
+
+def throughput(records: DataFrame) -> DataFrame:
+    """Tiles and megapixels per second of a batch run, from its run records.
+
+    One row: images seen, images enhanced, tiles, megapixels, the run's
+    wall-clock seconds and the two rates. A plain aggregate over the records.
+    """
+    ok = F.col("error").isNull() & F.col("num_tiles").isNotNull()
+    pixels = F.col("original_shape")[0].cast("long") * F.col("original_shape")[1]
+    agg = records.agg(
+        F.count(F.lit(1)).alias("images"),
+        F.count(F.when(ok, 1)).alias("enhanced"),
+        F.coalesce(F.sum(F.when(ok, F.col("num_tiles"))), F.lit(0)).cast("long").alias("tiles"),
+        (F.coalesce(F.sum(F.when(ok, pixels)), F.lit(0)) / 1e6).alias("megapixels"),
+        F.max("total_time_sec").alias("seconds"))
+    secs = F.greatest(F.coalesce("seconds", F.lit(0.0)), F.lit(1e-6))
+    return agg.select("images", "enhanced", "tiles", "megapixels", "seconds",
+                      (F.col("tiles") / secs).alias("tiles_per_sec"),
+                      (F.col("megapixels") / secs).alias("megapixels_per_sec"))
+
+
+def enhancement_throughput(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Run the batch enhancement job and report its tiles and megapixels per second."""
+    store = store or run_dir(spark, "enhanced-files")
+    _enhance_files(spark, folder, None, store, 512, 32, 0.5, THRESHOLD)
+    return throughput(S.read_run_records(spark, store))

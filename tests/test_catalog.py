@@ -128,8 +128,8 @@ def test_sample_scenes_follows_day_weights(spark):
     man = spark.createDataFrame(rows, "key string, content string")
     cands = C.candidates(man, "2024-01-01", "2024-01-02")
     # The first draw of 2000 seeds at once: the smallest key per seed.
-    seeds = spark.range(2000).withColumnRenamed("id", "seed")
-    keyed = cands.crossJoin(seeds).withColumn("k", C.sample_key(F.col("seed")))
+    keyed = (cands.withColumn("seed", F.explode(F.sequence(F.lit(0), F.lit(1999))))
+             .withColumn("k", C.sample_key(F.col("seed"))))
     first = keyed.groupBy("seed").agg(F.min_by("acq_date", "k").alias("d"))
     share = first.where(F.dayofmonth("d") == 1).count() / 2000
     assert abs(share - 0.5) < 0.05

@@ -159,3 +159,13 @@ def test_run_records_keep_infinity_and_nulls(spark, scratch):
     text = "".join(open(os.path.join(scratch, "records", f)).read()
                    for f in os.listdir(os.path.join(scratch, "records")) if f.endswith(".json"))
     assert text.count('"enhanced_path":null') == 1
+
+
+def test_enhancement_throughput(spark, folder, scratch):
+    row = enhance.enhancement_throughput(spark, folder, store=scratch).collect()[0]
+    recs = S.read_run_records(spark, scratch).collect()
+    ok = [r for r in recs if r.error is None]
+    assert row.images == len(recs) and row.enhanced == len(ok)
+    assert row.tiles == sum(r.num_tiles for r in ok)
+    assert abs(row.megapixels - sum(r.original_shape[0] * r.original_shape[1] for r in ok) / 1e6) < 1e-9
+    assert row.tiles_per_sec > 0 and row.seconds > 0
