@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,8 +125,10 @@ def run_enhancement(spark: SparkSession, raster: DataFrame, ext: DataFrame, scen
     """
     date = date or dt.datetime.now(dt.timezone.utc).date()
     t0 = time.time()
+    # Cells feed the scores, the store and the records: keep them (on disk if
+    # need be) rather than recompute; a lost executor's share is recomputed.
     cells = enhance_cells(raster, tile_size, overlap, ratio, threshold, kernel,
-                          spec=spec).checkpoint()
+                          spec=spec).persist(StorageLevel.MEMORY_AND_DISK)
     infer_s = time.time() - t0
     metrics = R.scene_metrics(cells)
     info = grid_info(ext, tile_size, overlap)
@@ -144,6 +147,7 @@ def run_enhancement(spark: SparkSession, raster: DataFrame, ext: DataFrame, scen
     total_s = time.time() - t0
     S.write_run_records(_records(out, store, date, tile_size, overlap, model, infer_s, total_s),
                         store)
+    cells.unpersist()
     return out
 
 
@@ -186,9 +190,11 @@ def screen_files(files: DataFrame, min_side=I.MIN_SIDE, max_side=I.MAX_SIDE,
 
 def decode_scenes(files: DataFrame, screened: DataFrame):
     """Decode the files that passed screening into three-band blocks keyed
-    by ``scene_id`` (the path); returns ``(raster, ext, scenes)``."""
+    by ``scene_id`` (the path); returns ``(raster, ext, scenes, decoded)``,
+    ``decoded`` being the cached decode to release when done."""
     todo = files.join(screened.where("status = 'pending'").select("path"), "path", "left_semi")
-    dec = I.decode_blocks(todo, three_bands=True).checkpoint()
+    # Decoded once and kept: blocks, failures and extents all come from it.
+    dec = I.decode_blocks(todo, three_bands=True).persist(StorageLevel.MEMORY_AND_DISK)
     failed = dec.where("status = 'failed'").select("path", F.col("error").alias("dec_error"))
     raster = dec.where("status = 'ok'").select(
         F.col("path").alias("scene_id"), "block_index", "x", "y", "width", "height", "bands",
@@ -201,7 +207,7 @@ def decode_scenes(files: DataFrame, screened: DataFrame):
         F.when(F.col("dec_error").isNotNull(), F.concat(F.lit("undecodable: "), "dec_error"))
         .otherwise(F.col("reason")).alias("reason"),
         F.col("width").alias("W"), F.col("height").alias("H"))
-    return raster, ext, scenes
+    return raster, ext, scenes, dec
 
 
 def _enhance_files(spark, folder, prefix, store, tile_size, overlap, ratio, threshold):
@@ -209,8 +215,10 @@ def _enhance_files(spark, folder, prefix, store, tile_size, overlap, ratio, thre
     if prefix:
         files = files.where(F.col("path").startswith(prefix))
     screened = screen_files(files)
-    raster, ext, scenes = decode_scenes(files, screened)
-    return run_enhancement(spark, raster, ext, scenes, store, tile_size, overlap, ratio, threshold)
+    raster, ext, scenes, decoded = decode_scenes(files, screened)
+    out = run_enhancement(spark, raster, ext, scenes, store, tile_size, overlap, ratio, threshold)
+    decoded.unpersist()
+    return out
 
 
 def enhance_scenes(spark: SparkSession, folder: str, prefix: str | None = None,

@@ -37,7 +37,7 @@ def model_enhance_scenes(spark: SparkSession, folder: str, spec: Inf.ModelSpec =
     blocks_scenes = ext.select("scene_id", F.lit("ok").alias("status"),
                                F.lit(None).cast("string").alias("reason"), "W", "H")
     files = read_table(spark, folder, "image_files")
-    f_raster, f_ext, f_scenes = E.decode_scenes(files, E.screen_files(files))
+    f_raster, f_ext, f_scenes, decoded = E.decode_scenes(files, E.screen_files(files))
     cols = ["scene_id", "block_index", "x", "y", "width", "height", "bands", "data", "W", "H"]
     all_raster = raster.select(*cols).unionByName(f_raster.select(*cols))
     all_ext = ext.select("scene_id", "W", "H").unionByName(f_ext.select("scene_id", "W", "H"))
@@ -45,6 +45,7 @@ def model_enhance_scenes(spark: SparkSession, folder: str, spec: Inf.ModelSpec =
         f_scenes.withColumn("source", F.lit("image_files")))
     out = E.run_enhancement(spark, all_raster, all_ext, scenes.drop("source"), store, tile_size,
                             overlap, ratio, threshold, model=spec.name, spec=spec)
+    decoded.unpersist()
     return out.join(scenes.select("scene_id", "source"), "scene_id").select(
         "scene_id", "source", "status", "reason", F.col("W").cast("int").alias("width"),
         F.col("H").cast("int").alias("height"), "num_tiles", "psnr_db", "ssim")

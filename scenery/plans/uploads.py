@@ -13,6 +13,7 @@ import json
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,7 +70,7 @@ def job_rasters(screened: DataFrame, files: DataFrame):
     todo = screened.where(F.col("error").isNull()).select("job_id", "path")
     content = todo.join(files.select("path", "content"), "path").select(
         F.col("job_id").alias("path"), "content")
-    dec = I.decode_blocks(content, three_bands=True).checkpoint()
+    dec = I.decode_blocks(content, three_bands=True).persist(StorageLevel.MEMORY_AND_DISK)
     failed = dec.where("status = 'failed'").select(F.col("path").alias("job_id"),
                                                    F.col("error").alias("decode_error"))
     params = screened.select("job_id", "tile_size", "overlap", "blending", "use_mock")
@@ -153,7 +154,7 @@ def process(jobs: DataFrame, files: DataFrame, store: str, config=None, write: b
     """
     screened = screen_jobs(jobs, files, config).checkpoint()
     raster, failed = job_rasters(screened, files)
-    tiles = tile_images(raster).checkpoint()
+    tiles = tile_images(raster).persist(StorageLevel.MEMORY_AND_DISK)
     n_tiles = raster.select("scene_id", "W", "H", "tile_size", "overlap").distinct().select(
         F.col("scene_id").alias("job_id"),
         (G.ragged_count("W", "tile_size", "overlap") * G.ragged_count("H", "tile_size", "overlap"))
