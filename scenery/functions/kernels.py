@@ -63,17 +63,23 @@ def _shrink(margins, edges, axis: int, r: int):
 
 
 def _pass_1d(a: np.ndarray, margins, edges, axis: int):
-    """One blur pass along ``axis`` with edge replication at scene borders."""
+    """One blur pass along ``axis`` with edge replication at scene borders.
+
+    Sums stay below 2^15 (30 * 255 + 15), so the pass runs in int16.
+    """
     r = len(BLUR_TAPS) // 2
     et, eb, el, er = edges
     lo, hi = (et, eb) if axis == 0 else (el, er)
     p = _pad(a, axis, r if lo else 0, r if hi else 0)
     n = p.shape[axis] - 2 * r
-    acc = np.full(p.shape[:axis] + (n,) + p.shape[axis + 1:], 15, dtype=np.int32)
-    for k, tap in enumerate(BLUR_TAPS):
+
+    def tap(k):
         sl = [slice(None)] * p.ndim
         sl[axis] = slice(k, k + n)
-        acc += tap * p[tuple(sl)]
+        return p[tuple(sl)]
+
+    t0, t1 = BLUR_TAPS[0], BLUR_TAPS[1]
+    acc = t0 * (tap(0) + tap(4)) + t1 * (tap(1) + tap(2) + tap(3)) + 15
     return acc // 30, _shrink(margins, edges, axis, r)
 
 
@@ -82,6 +88,13 @@ def _crop(a: np.ndarray, margins, height: int, width: int) -> np.ndarray:
     return a[t:t + height, l:l + width]
 
 
+# Compare-exchange pairs of a median-of-nine sorting network (Paeth); after
+# them the fifth value holds the median.
+MEDIAN9_NETWORK = ((1, 2), (4, 5), (7, 8), (0, 1), (3, 4), (6, 7), (1, 2), (4, 5), (7, 8),
+                   (0, 3), (5, 8), (4, 7), (3, 6), (1, 4), (2, 5), (4, 7), (4, 2), (6, 4),
+                   (4, 2))
+
+
 def median3(win: np.ndarray, margins=NO_MARGINS, edges=ALL_EDGES) -> np.ndarray:
     """3x3 median (fifth smallest of nine) per band; returns the target block."""
     t, b, l, r = margins
@@ -90,10 +103,11 @@ def median3(win: np.ndarray, margins=NO_MARGINS, edges=ALL_EDGES) -> np.ndarray:
     p = _pad(win, 0, int(et), int(eb))
     p = _pad(p, 1, int(el), int(er))
     hh, ww = p.shape[0] - 2, p.shape[1] - 2
-    stack = np.stack([p[dy:dy + hh, dx:dx + ww] for dy in range(3) for dx in range(3)])
-    out = np.partition(stack, 4, axis=0)[4]
+    v = [p[dy:dy + hh, dx:dx + ww] for dy in range(3) for dx in range(3)]
+    for i, j in MEDIAN9_NETWORK:
+        v[i], v[j] = np.minimum(v[i], v[j]), np.maximum(v[i], v[j])
     m = _shrink(_shrink(margins, edges, 0, 1), edges, 1, 1)
-    return _crop(out, m, height, width).astype(np.uint8)
+    return _crop(v[4], m, height, width).astype(np.uint8)
 
 
 def unsharp(win: np.ndarray, margins=NO_MARGINS, edges=ALL_EDGES) -> np.ndarray:
@@ -102,7 +116,7 @@ def unsharp(win: np.ndarray, margins=NO_MARGINS, edges=ALL_EDGES) -> np.ndarray:
     clamped to 0..255. Returns the target block."""
     t, b, l, r = margins
     height, width = win.shape[0] - t - b, win.shape[1] - l - r
-    v = win.astype(np.int32)
+    v = win.astype(np.int16)
     blur, m = v, margins
     for _ in range(3):
         blur, m = _pass_1d(blur, m, edges, 1)
@@ -110,7 +124,7 @@ def unsharp(win: np.ndarray, margins=NO_MARGINS, edges=ALL_EDGES) -> np.ndarray:
         blur, m = _pass_1d(blur, m, edges, 0)
     blur = _crop(blur, m, height, width)
     v = _crop(v, margins, height, width)
-    d = v - blur
+    d = v.astype(np.int32) - blur
     adj = np.sign(d) * ((np.abs(d) * UNSHARP_PERCENT) // 100)
     out = np.where(np.abs(d) > UNSHARP_THRESHOLD, np.clip(v + adj, 0, 255), v)
     return out.astype(np.uint8)
