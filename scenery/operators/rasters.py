@@ -638,3 +638,15 @@ def scene_metrics(cells: DataFrame, keys=("scene_id",)) -> DataFrame:
         ((2 * mx * my + C1) * (2 * cov + C2)) / ((mx * mx + my * my + C1) * (vx + vy + C2)))
     return agg.select(*keys, F.col("n").cast("long").alias("n_samples"),
                       psnr.alias("psnr_db"), ssim.alias("ssim"))
+
+
+def side_by_side(left: DataFrame, right: DataFrame, key: str = "scene_id") -> DataFrame:
+    """Place two long-form rasters of each scene next to each other.
+
+    ``right`` is shifted right by the width of ``left`` (its largest ``x``
+    plus one, per scene), as when an original and its enhanced version are
+    shown together. A per-scene aggregate and a join on the scene key.
+    """
+    width = left.groupBy(key).agg((F.max("x") + 1).alias("_shift"))
+    shifted = right.join(width, key).withColumn("x", (F.col("x") + F.col("_shift")).cast("int"))
+    return left.unionByName(shifted.drop("_shift"))
