@@ -169,3 +169,60 @@ def test_enhancement_throughput(spark, folder, scratch):
     assert row.tiles == sum(r.num_tiles for r in ok)
     assert abs(row.megapixels - sum(r.original_shape[0] * r.original_shape[1] for r in ok) / 1e6) < 1e-9
     assert row.tiles_per_sec > 0 and row.seconds > 0
+
+
+def _tiff(a, big_endian=False, photometric=None):
+    """A made-up uncompressed single-strip TIFF of array ``a``."""
+    e = ">" if big_endian else "<"
+    h, w, spp = a.shape
+    depth = 16 if a.dtype == np.uint16 else 8
+    body = a.astype(np.dtype(e + ("u2" if depth == 16 else "u1"))).tobytes()
+    photometric = photometric if photometric is not None else (2 if spp >= 3 else 1)
+    entries = [(256, 4, 1, w), (257, 4, 1, h), (259, 3, 1, 1), (262, 3, 1, photometric),
+               (273, 4, 1, 0), (277, 3, 1, spp), (278, 4, 1, h), (279, 4, 1, len(body))]
+    bits_off = 8 + 2 + 12 * (len(entries) + 1) + 4
+    if spp == 1:
+        entries.append((258, 3, 1, depth))
+        extra = b""
+    else:
+        entries.append((258, 3, spp, bits_off))
+        extra = struct.pack(e + "H" * spp, *([depth] * spp))
+    entries.sort()
+    data_off = bits_off + len(extra)
+    ifd = struct.pack(e + "H", len(entries))
+    for tag, typ, count, val in entries:
+        if tag == 273:
+            val = data_off
+        if typ == 3 and count == 1:
+            ifd += struct.pack(e + "HHIHH", tag, typ, count, val, 0)
+        else:
+            ifd += struct.pack(e + "HHII", tag, typ, count, val)
+    ifd += b"\x00\x00\x00\x00"
+    head = (b"MM\x00*" if big_endian else b"II*\x00") + struct.pack(e + "I", 8)
+    return head + ifd + extra + body
+
+
+def test_tiff_decoding():
+    from scenery.functions import tiff
+    from scenery.sources.images import decode_image
+    rng = np.random.default_rng(9)
+    rgb = rng.integers(0, 256, (5, 7, 3), dtype=np.uint8)
+    for big in (False, True):
+        a, depth = decode_image(_tiff(rgb, big))
+        assert depth == 8 and np.array_equal(a, rgb)
+    grey16 = rng.integers(0, 65536, (4, 3, 1), dtype=np.uint16)
+    a, depth = tiff.decode(_tiff(grey16))
+    assert depth == 16 and np.array_equal(a, grey16)
+    inv, _ = tiff.decode(_tiff(rgb[:, :, :1].copy(), photometric=0))
+    assert np.array_equal(inv, 255 - rgb[:, :, :1])
+    assert headers.image_size(_tiff(rgb)) == (7, 5, "tiff")
+    with pytest.raises(ValueError):
+        tiff.decode(_tiff(rgb)[:-10])
+
+
+def test_header_bit_depth():
+    rng = np.random.default_rng(2)
+    assert headers.bit_depth(_tiff(rng.integers(0, 65536, (2, 2, 1), dtype=np.uint16))) == 16
+    assert headers.bit_depth(_tiff(rng.integers(0, 256, (2, 2, 3), dtype=np.uint8))) == 8
+    assert headers.bit_depth(png.encode(np.zeros((2, 2, 3), np.uint8))) == 8
+    assert headers.bit_depth(b"junk") is None
