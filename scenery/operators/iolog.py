@@ -65,23 +65,30 @@ def with_day(entries: DataFrame) -> DataFrame:
     return entries.withColumn("day", F.to_date("timestamp"))
 
 
+AUDIT_SCHEMA = T.StructType(IO_LOG_SCHEMA.fields + [T.StructField("day", T.DateType())])
+TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def append_entries(entries: DataFrame, log_dir: str) -> None:
-    """Append entries not yet in the audit log as JSON Lines; old files are
-    never rewritten. Nulls are written out so every record has all keys."""
+    """Append entries not yet in the audit log as JSON Lines, by UTC day.
+
+    Only the days the new entries fall on are read to drop entries already
+    logged (a flushed-twice entry counts once); old files are never
+    rewritten. Nulls are written out so every record has all keys.
+    """
     spark = entries.sparkSession
-    new = distinct_entries(entries)
+    new = with_day(distinct_entries(entries))
     try:
-        old = read_entries(spark, log_dir).select(*COLUMNS)
-        new = new.join(old.withColumn("_k", F.lit(1)),
-                       [new[c].eqNullSafe(old[c]) for c in COLUMNS], "left_anti")
+        days = new.select("day").distinct()
+        old = read_entries(spark, log_dir).join(days, "day", "left_semi")
+        new = new.join(old, [new[c].eqNullSafe(old[c]) for c in COLUMNS], "left_anti")
     except Exception as e:  # an empty or missing log has nothing to compare with
         if not is_missing_table(e):
             raise
-    (new.write.mode("append").option("ignoreNullFields", "false")
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(log_dir))
+    (new.write.mode("append").partitionBy("day").option("ignoreNullFields", "false")
+     .option("timestampFormat", TS_FORMAT).json(log_dir))
 
 
 def read_entries(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The audit log as a table, read with its explicit schema."""
-    return (spark.read.schema(IO_LOG_SCHEMA)
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(log_dir))
+    """The audit log as a table with its day, read with its explicit schema."""
+    return spark.read.schema(AUDIT_SCHEMA).option("timestampFormat", TS_FORMAT).json(log_dir)

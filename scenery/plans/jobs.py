@@ -80,4 +80,4 @@ def io_audit_log(spark: SparkSession, folder: str, log_dir: str | None = None) -
     """Append the access entries to an audit log and list it with its day."""
     log_dir = log_dir or run_dir(spark, "audit-log")
     IO.append_entries(_t(spark, folder, "io_log"), log_dir)
-    return IO.with_day(IO.read_entries(spark, log_dir))
+    return IO.read_entries(spark, log_dir).select(*IO.COLUMNS, "day")

@@ -173,3 +173,20 @@ def test_stream_uploads_equals_batch(spark):
     assert set(got) == arrived
     for k, v in got.items():
         assert v == batch[k]
+
+
+def test_audit_log_appends_only_new_entries(spark, folder):
+    from scenery.operators import iolog
+    log_dir = tempfile.mkdtemp(prefix="scenery-audit-")
+    io = spark.read.parquet(f"{folder}/io_log.parquet")
+    half = io.limit(40)
+    iolog.append_entries(half, log_dir)
+    files_before = sorted(os.path.relpath(os.path.join(d, f), log_dir)
+                          for d, _, fs in os.walk(log_dir) for f in fs if f.endswith(".json"))
+    iolog.append_entries(io, log_dir)
+    got = iolog.read_entries(spark, log_dir)
+    assert got.count() == io.dropDuplicates().count()
+    files_after = {os.path.relpath(os.path.join(d, f), log_dir)
+                   for d, _, fs in os.walk(log_dir) for f in fs if f.endswith(".json")}
+    # Earlier files are kept as they were.
+    assert set(files_before) <= files_after
