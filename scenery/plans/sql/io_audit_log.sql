@@ -1 +1 @@
-SELECT DISTINCT *, CAST(timestamp AS DATE) AS day FROM io_log
+SELECT DISTINCT *, CAST(timezone('UTC', timestamp) AS DATE) AS day FROM io_log

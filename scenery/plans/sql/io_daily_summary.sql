@@ -1,5 +1,5 @@
 WITH e AS (SELECT DISTINCT * FROM io_log)
-SELECT CAST(timestamp AS DATE) AS day, operation,
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day, operation,
        CAST(count(*) AS BIGINT) AS entries,
        CAST(count(*) FILTER (WHERE NOT success) AS BIGINT) AS failures,
        CAST(coalesce(sum(size_bytes) FILTER (WHERE success), 0) AS BIGINT) AS bytes,
