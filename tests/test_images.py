@@ -3,6 +3,7 @@
 import math
 import os
 import struct
+import tempfile
 import zlib
 
 import numpy as np
@@ -226,3 +227,31 @@ def test_header_bit_depth():
     assert headers.bit_depth(_tiff(rng.integers(0, 256, (2, 2, 3), dtype=np.uint8))) == 8
     assert headers.bit_depth(png.encode(np.zeros((2, 2, 3), np.uint8))) == 8
     assert headers.bit_depth(b"junk") is None
+
+
+def test_decode_folder_with_spark_image_source(spark, folder):
+    from scenery.sources.images import decode_folder
+    out = tempfile.mkdtemp(prefix="scenery-imgs-")
+    want = {}
+    for f in pq.read_table(f"{folder}/image_files.parquet").to_pylist():
+        try:
+            a, depth, _ = png.decode(f["content"])
+        except ValueError:
+            continue
+        name = os.path.join(out, f"img{len(want)}.png")
+        with open(name, "wb") as fh:
+            fh.write(f["content"])
+        want[name] = a
+    # A made-up corrupt file: random bytes under an image name.
+    with open(os.path.join(out, "broken.png"), "wb") as fh:
+        fh.write(b"\x89PNG\r\n\x1a\nnot really an image")
+    rows = decode_folder(spark, out).collect()
+    failed = {r.path for r in rows if r.status == "failed"}
+    assert any(p.endswith("broken.png") for p in failed)
+    for name, a in want.items():
+        blocks = [r for r in rows if r.path.endswith(os.path.basename(name)) and r.status == "ok"]
+        got = np.zeros(a.shape, np.uint8)
+        for b in blocks:
+            got[b.y:b.y + b.height, b.x:b.x + b.width] = np.frombuffer(
+                b.data, np.uint8).reshape(b.height, b.width, b.bands)
+        assert np.array_equal(got, a)
