@@ -255,3 +255,24 @@ def test_decode_folder_with_spark_image_source(spark, folder):
             got[b.y:b.y + b.height, b.x:b.x + b.width] = np.frombuffer(
                 b.data, np.uint8).reshape(b.height, b.width, b.bands)
         assert np.array_equal(got, a)
+
+
+def test_tiff_directory_after_the_pixels(spark):
+    from scenery.sources.images import HEADER_BYTES, headers
+    # A made-up TIFF whose directory follows 2 MB of pixel data.
+    e = "<"
+    w, h = 1024, 2048
+    body = bytes(w * h)
+    off = 8 + len(body)
+    entries = [(256, 4, 1, w), (257, 4, 1, h), (258, 3, 1, 16), (259, 3, 1, 1),
+               (273, 4, 1, 8), (279, 4, 1, len(body))]
+    ifd = struct.pack(e + "H", len(entries)) + b"".join(
+        struct.pack(e + "HHII", *x) if x[1] == 4 else struct.pack(e + "HHIHH", *x, 0)
+        for x in entries) + b"\x00" * 4
+    content = b"II*\x00" + struct.pack(e + "I", off) + body + ifd
+    assert off > HEADER_BYTES
+    df = spark.createDataFrame([("/x/big.tif", content)], "path string, content binary").selectExpr(
+        "path", "content", "cast(length(content) as long) as length",
+        "current_timestamp() as modification_time")
+    r = headers(df).collect()[0]
+    assert (r.width, r.height, r.format, r.depth) == (w, h, "tiff", 16)
