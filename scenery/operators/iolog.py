@@ -21,7 +21,7 @@ IO_LOG_SCHEMA = T.StructType([
 COLUMNS = [f.name for f in IO_LOG_SCHEMA.fields]
 
 
-def entry_key(df: DataFrame | None = None) -> Column:
+def entry_key() -> Column:
     """A key for "equal in all columns" (nulls equal), used to drop entries
     flushed twice."""
     return F.xxhash64(*[F.col(c) for c in COLUMNS])

@@ -38,7 +38,7 @@ BLOCK_COLS = ["scene_id", "block_index", "x", "y", "width", "height", "bands", "
 # Clean blocks and scene extents
 # ---------------------------------------------------------------------------
 
-def is_good(df: DataFrame | None = None) -> Column:
+def is_good() -> Column:
     """A stored row is good when its payload is present and has the declared size."""
     return F.col("data").isNotNull() & (
         F.length("data") == F.col("width") * F.col("height") * F.col("bands"))

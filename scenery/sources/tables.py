@@ -21,7 +21,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     prepare(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
-
-def table_schema(spark: SparkSession, folder: str, name: str):
-    """The stored schema of a table, for stream readers that need it up front."""
-    return read_table(spark, folder, name).schema
