@@ -77,7 +77,7 @@ def job_rasters(screened: DataFrame, files: DataFrame):
     raster = dec.where("status = 'ok'").select(
         F.col("path").alias("scene_id"), "block_index", "x", "y", "width", "height", "bands",
         "data", "W", "H").join(params.withColumnRenamed("job_id", "scene_id"), "scene_id")
-    return raster, failed
+    return raster, failed, dec
 
 
 def tile_images(raster: DataFrame) -> DataFrame:
@@ -146,14 +146,15 @@ def metadata_json(done: DataFrame) -> DataFrame:
 
 
 def process(jobs: DataFrame, files: DataFrame, store: str, config=None, write: bool = True):
-    """Run upload jobs; returns ``(status, tile_pngs)``.
+    """Run upload jobs; returns ``(status, tile_pngs, cached)``, ``cached``
+    being the kept intermediates to release once ``tile_pngs`` is used.
 
     With ``write``, tiles go to ``<store>/processed/<job_id>/tiles/``, the
     blended result to ``result_enhanced.png`` and the job summary to
     ``metadata.json``; every write is appended to the access log.
     """
     screened = screen_jobs(jobs, files, config).checkpoint()
-    raster, failed = job_rasters(screened, files)
+    raster, failed, decoded = job_rasters(screened, files)
     tiles = tile_images(raster).persist(StorageLevel.MEMORY_AND_DISK)
     n_tiles = raster.select("scene_id", "W", "H", "tile_size", "overlap").distinct().select(
         F.col("scene_id").alias("job_id"),
@@ -185,26 +186,33 @@ def process(jobs: DataFrame, files: DataFrame, store: str, config=None, write: b
                 .unionByName(meta.select(F.concat(F.lit(base), "job_id", F.lit("/metadata.json"))
                                          .alias("path"), "content")))
         IO.append_entries(FS.write_files(outs), f"{store}/io_log")
-    return status.select(*STATUS_COLUMNS), pngs
+    return status.select(*STATUS_COLUMNS), pngs, [tiles, decoded]
+
+
+def release(cached) -> None:
+    for d in cached:
+        d.unpersist()
 
 
 def process_jobs(spark: SparkSession, folder: str, store: str | None = None,
                  config=None) -> DataFrame:
     """Process every upload job and report its status and resolved parameters."""
     store = store or run_dir(spark, "uploads")
-    status, _ = process(read_table(spark, folder, "jobs"), read_table(spark, folder, "image_files"),
-                        store, config)
+    status, _, cached = process(read_table(spark, folder, "jobs"),
+                                read_table(spark, folder, "image_files"), store, config)
+    release(cached)
     return status
 
 
 def write_tiles(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The numbered tile PNGs, before and after enhancement, of every completed job."""
     store = store or run_dir(spark, "uploads")
-    _, pngs = process(read_table(spark, folder, "jobs"), read_table(spark, folder, "image_files"),
-                      store, write=False)
+    _, pngs, cached = process(read_table(spark, folder, "jobs"),
+                              read_table(spark, folder, "image_files"), store, write=False)
     tiles_dir = f"{store}/tiles"
     pngs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "job_id", "kind").parquet(tiles_dir)
+    release(cached)
     stored = spark.read.schema(TILE_PNG_SCHEMA).parquet(tiles_dir)
     return stored.select("job_id", "name", "kind", "tile_index", "x", "y", "width", "height",
                          "content")

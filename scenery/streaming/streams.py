@@ -213,8 +213,9 @@ def upload_handler(jobs: DataFrame, out: str):
         files = files.checkpoint()
         arrived = files.select(F.regexp_extract("path", UPLOAD_PATH, 1).alias("job_id"), "path")
         mine = J.distinct_jobs(jobs).join(arrived, ["job_id", "path"], "left_semi")
-        status, _ = Up.process(mine, files, f"{out}/results")
+        status, _, cached = Up.process(mine, files, f"{out}/results")
         U.upsert(status, f"{out}/status", ["job_id"], F.lit(batch_id), schema=UPLOAD_SCHEMA)
+        Up.release(cached)
     return handle
 
 
