@@ -125,6 +125,8 @@ def run_enhancement(spark: SparkSession, raster: DataFrame, ext: DataFrame, scen
     """
     date = date or dt.datetime.now(dt.timezone.utc).date()
     t0 = time.time()
+    # The raster feeds the tiles and the stored originals: choose it once.
+    raster = raster.persist(StorageLevel.MEMORY_AND_DISK)
     # Cells feed the scores, the store and the records: keep them (on disk if
     # need be) rather than recompute; a lost executor's share is recomputed.
     cells = enhance_cells(raster, tile_size, overlap, ratio, threshold, kernel,
@@ -148,6 +150,7 @@ def run_enhancement(spark: SparkSession, raster: DataFrame, ext: DataFrame, scen
     S.write_run_records(_records(out, store, date, tile_size, overlap, model, infer_s, total_s),
                         store)
     cells.unpersist()
+    raster.unpersist()
     return out
 
 
