@@ -57,8 +57,15 @@ def unpack_blocks(spark: SparkSession, folder: str) -> DataFrame:
     ``block_index`` wins.
     """
     kept = R.chosen_blocks(raw_blocks(spark, folder))
-    top = kept.groupBy("scene_id", "x", "y").agg(F.max("block_index").alias("block_index"))
-    kept = kept.join(top, ["scene_id", "x", "y", "block_index"], "left_semi")
+    # Blocks sharing an origin are found from the keys alone; only the (rare)
+    # losers are joined back, so payloads are not shuffled a second time.
+    keys = kept.select("scene_id", "x", "y", "block_index")
+    shared = (keys.groupBy("scene_id", "x", "y")
+              .agg(F.max("block_index").alias("top"), F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") > 1))
+    losers = keys.join(shared, ["scene_id", "x", "y"]).where(
+        F.col("block_index") < F.col("top")).select("scene_id", "block_index")
+    kept = kept.join(losers, ["scene_id", "block_index"], "left_anti")
     return R.explode_samples(kept)
 
 

@@ -164,3 +164,15 @@ def test_enhance_classic_tiles(spark, small_folder):
                     for xx in range(w):
                         want[(sid, idx, band, y + yy, x + xx)] = int(e[yy, xx, band])
     assert got == want
+
+
+def test_unpack_blocks_matches_rows(spark, small_folder):
+    got = {(r.scene_id, r.band, r.y, r.x): r.v for r in P.unpack_blocks(spark, small_folder).collect()}
+    want = {}
+    for r in sorted(brute.chosen(brute.load_blocks(small_folder)), key=lambda r: r.block_index):
+        a = np.frombuffer(r.data, np.uint8).reshape(r.height, r.width, r.bands)
+        for b in range(r.bands):
+            for y in range(r.height):
+                for x in range(r.width):
+                    want[(r.scene_id, b, r.y + y, r.x + x)] = int(a[y, x, b])
+    assert got == want
