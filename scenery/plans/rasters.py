@@ -56,10 +56,12 @@ def unpack_blocks(spark: SparkSession, folder: str) -> DataFrame:
     Where two chosen blocks start at the same pixel, the greater
     ``block_index`` wins.
     """
-    kept = R.chosen_blocks(raw_blocks(spark, folder))
-    # Blocks sharing an origin are found from the keys alone; only the (rare)
-    # losers are joined back, so payloads are not shuffled a second time.
-    keys = kept.select("scene_id", "x", "y", "block_index")
+    raw = raw_blocks(spark, folder)
+    kept = R.chosen_blocks(raw)
+    # Blocks sharing an origin are found from the keys of the good rows alone
+    # (every delivery of a block has its position); only the rare losers are
+    # joined back, so payloads are shuffled once.
+    keys = raw.where(R.is_good()).select("scene_id", "x", "y", "block_index").distinct()
     shared = (keys.groupBy("scene_id", "x", "y")
               .agg(F.max("block_index").alias("top"), F.count(F.lit(1)).alias("n"))
               .where(F.col("n") > 1))
