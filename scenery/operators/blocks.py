@@ -60,14 +60,17 @@ def inventory(blocks: DataFrame) -> DataFrame:
         F.col("redelivered_blocks").cast("long"))
 
 
-def fill_missing(blocks: DataFrame, ext: DataFrame) -> DataFrame:
+def fill_missing(blocks: DataFrame, ext: DataFrame, origins: DataFrame | None = None) -> DataFrame:
     """Chosen blocks plus zero blocks for grid cells that no block covers.
 
-    Only the block keys are shuffled to find the gaps; the zero payload is
-    made by ``unhex(repeat('00', n))`` with the scene's stored band count.
+    Only block origins are shuffled to find the gaps; ``origins``
+    (``scene_id, x, y``), when given, supplies them without touching the
+    payloads. The zero payload is made by ``unhex(repeat('00', n))`` with the
+    scene's stored band count.
     """
-    have = blocks.select("scene_id", (F.col("y") / BLOCK).cast("int").alias("brow"),
-                         (F.col("x") / BLOCK).cast("int").alias("bcol"))
+    src = origins if origins is not None else blocks
+    have = src.select("scene_id", (F.col("y") / BLOCK).cast("int").alias("brow"),
+                      (F.col("x") / BLOCK).cast("int").alias("bcol")).distinct()
     cells = grid_cells(ext).join(have, ["scene_id", "brow", "bcol"], "left_anti")
     zeros = cells.select(
         "scene_id", (F.col("brow") * F.expr(f"(W - 1) div {BLOCK} + 1") + F.col("bcol"))

@@ -202,10 +202,15 @@ def ssim(spark: SparkSession, folder: str) -> DataFrame:
         "scene_id", "ssim")
 
 
+def good_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """Origins of the blocks that have a good row, from the block geometry alone."""
+    return raw_blocks(spark, folder).where(R.is_good()).select("scene_id", "x", "y")
+
+
 def downscale_2x(spark: SparkSession, folder: str) -> DataFrame:
     """Every scene raster (bands as stored, gaps 0) halved by 2x2 averaging."""
     raster, ext = scene_raster(spark, folder)
-    full = B.fill_missing(raster, ext)
+    full = B.fill_missing(raster, ext, good_origins(spark, folder))
     return R.explode_samples(B.downscale_blocks(full))
 
 
@@ -227,7 +232,8 @@ def align_pair(spark: SparkSession, folder: str, strict: bool = False) -> DataFr
     ext = common.select("scene_id", "W", "H", F.lit(3).alias("B"))
 
     def cells(blocks, tag):
-        full = B.fill_missing(blocks.drop("W", "H").join(ext, "scene_id"), ext)
+        full = B.fill_missing(blocks.drop("W", "H").join(ext, "scene_id"), ext,
+                              good_origins(spark, folder))
         full = full.where((F.col("x") < F.col("W")) & (F.col("y") < F.col("H")))
         return full.select("scene_id", "x", "y", "W", "H",
                            *[F.col(c).alias(f"{c}_{tag}") for c in ("width", "height", "bands", "data")])
