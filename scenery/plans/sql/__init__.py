@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""DuckDB SQL stating what some jobs return.
 
 Each ``<query>.sql`` file here computes the same rows as the job of that
 name over the stored tables, registered as views under their table names.

@@ -1,4 +1,4 @@
-"""Running reference SQL in DuckDB and comparing rows with Spark results."""
+"""Running SQL statements in DuckDB and comparing rows with Spark results."""
 
 import datetime as dt
 import math

@@ -122,7 +122,7 @@ def test_downscale(spark, folder):
     assert got == want
 
 
-def test_kernel_reference_cases():
+def test_kernel_known_cases():
     # Constant and extreme pairs from the tiling module's unit behaviours.
     x = np.full((64, 64, 3), 100, np.uint8)
     y = np.full((64, 64, 3), 120, np.uint8)
