@@ -123,7 +123,7 @@ def test_downscale(spark, folder):
 
 
 def test_kernel_known_cases():
-    # Constant and extreme pairs from the tiling module's unit behaviours.
+    # Constant and extreme image pairs with known scores.
     x = np.full((64, 64, 3), 100, np.uint8)
     y = np.full((64, 64, 3), 120, np.uint8)
     assert abs(brute.psnr(x, y) - 22.110204) < 1e-5
