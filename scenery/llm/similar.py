@@ -13,7 +13,9 @@ what they connect, so a group of n copies never makes n * n pairs:
    A document's overlap with a group without any of its own rarest shingles is
    therefore too small, whoever the members are.
 3. Only groups that pass this bound are opened: the document is compared with
-   the members that share such a shingle and have a fitting size.
+   the members that share such a shingle, have a fitting size and do not differ
+   too much in the parities of their shingles' bits, which never overstate how
+   many shingles two sets do not share.
 
 Null, empty and blank texts have an empty set and are linked with nothing.
 Texts of fewer than five words count as one shingle. Repeated rows of one
@@ -38,6 +40,8 @@ PERCENT = 80
 MINHASHES = 8
 #: Counters (a power of two) that estimate in how many documents a shingle is.
 COUNTER_BITS = 20
+#: Words of 64 bits that hold a set's parities, a lower bound of how two sets differ.
+PARITY_WORDS = 16
 #: Hot groups are spread over so many tasks when something is joined to them.
 SALTS = 32
 
@@ -59,16 +63,19 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def _describe(size: int):
-    """Per document: set size, a hash of the set, and min-hash bucket keys."""
+    """Per document: set size, a hash of the set, min-hash bucket keys, and for each
+    of some bits whether an odd number of shingles falls on it."""
     factors = mix(np.arange(1, MINHASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
     def run(batches):
         for batch in batches:
-            n, whole, keys = [], [], []
+            n, whole, keys, odd = [], [], [], []
             for _, texts in chunks(batch.column("text")):
                 for s in shingle_sets(texts, size):
                     n.append(len(s))
                     whole.append(int(mix(s).sum(dtype=np.uint64).astype(np.int64)) if len(s) else 0)
+                    falls = np.bincount((s & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS)
+                    odd.append(np.packbits(falls.astype(np.uint8) & 1).view(np.int64))
                     if len(s):
                         low = np.array([(s * f).min() for f in factors])
                         keys.append(mix(low[::2] * np.uint64(3) + low[1::2]).astype(np.int64))
@@ -76,7 +83,8 @@ def _describe(size: int):
                         keys.append(None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(whole, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n", "whole", "keys"])
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(odd, pa.list_(pa.int64()))],
+                ["doc_id", "n", "whole", "keys", "odd"])
     return run
 
 
@@ -167,7 +175,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    about = stored(docs.mapInArrow(_describe(shingle_words), "doc_id long, n long, whole long, keys array<long>"))
+    about = stored(docs.mapInArrow(_describe(shingle_words), "doc_id long, n long, whole long, keys array<long>, odd array<long>"))
 
     # 1. Groups: equal sets, then documents similar to the first of a bucket.
     full = about.where("n > 0")
@@ -191,12 +199,14 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
               .mapInArrow(_rarest(shingle_words, percent, ranks), "token long, doc_id long, n long, grp long"))
     of_token = Window.partitionBy("token")
     entries = stored(matrix.withColumns({"lo": F.min("grp").over(of_token), "hi": F.max("grp").over(of_token)})
-                     .where("lo < hi").drop("lo", "hi"))
+                     .where("lo < hi").drop("lo", "hi").join(single.select("doc_id", "odd"), "doc_id"))
 
     # 3. Open the groups that a document's rarest shingles lead to.
     one, other = entries.alias("one"), entries.alias("other")
+    differ = " + ".join(f"bit_count(one.odd[{i}] ^ other.odd[{i}])" for i in range(PARITY_WORDS))
     opened = (one.join(other, F.expr(f"one.token = other.token and one.grp < other.grp and 100 * one.n >= {percent} * other.n "
-                                     f"and 100 * other.n >= {percent} * one.n"))
+                                     f"and 100 * other.n >= {percent} * one.n "
+                                     f"and ({differ}) * {100 + percent} <= {100 - percent} * (one.n + other.n)"))
               .select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct())
     across = _verified(opened, docs, shingle_words, percent)
     joined = components(copies.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))).unionByName(across))
