@@ -10,6 +10,7 @@ letter, so that a model is a few sorted arrays, searched by bisection.
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
 
 from scenery.llm.graph import stored
 from scenery.llm.words import BASE, chunks
@@ -29,6 +31,7 @@ MAX_SEQUENCES = 200_000
 #: Texts scored to calibrate rejection.
 CALIBRATION_TEXTS = 5_000
 UNKNOWN = "und"
+RESULTS = {"lang_pred": StringType(), "score": DoubleType(), "nats": DoubleType(), "n_letters": LongType(), "rejected": BooleanType()}
 _TABLE_BITS = 19
 
 
@@ -185,9 +188,9 @@ def _identify(shared):
                     nats_out.append(float(cost[best]))
                     rejected.append(bool(_excess(cost[best], b - a, models.usual[best]) > models.excess[best]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, len(texts)), pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
+                    [batch.column("row").slice(row, len(texts)), pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
                      pa.array(nats_out, pa.float64()), pa.array(lengths, pa.int64()), pa.array(rejected, pa.bool_())],
-                    ["doc_id", "lang_pred", "score", "nats", "n_letters", "rejected"])
+                    ["row", "lang_pred", "score", "nats", "n_letters", "rejected"])
     return run
 
 
@@ -217,15 +220,19 @@ def train_languages(labelled: DataFrame, max_sequences: int = MAX_SEQUENCES) ->
     return models
 
 
-def identify_languages(docs: DataFrame, models: Models) -> DataFrame:
-    """Find the language of each text.
+def identify_languages(docs: DataFrame, models: Models, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Find the language of each ``text`` of ``docs``.
 
-    Returns one row per row of ``docs`` (``doc_id``, ``text``; others ignored):
-    ``doc_id``, ``lang_pred``, ``score`` (0 to 1, how clearly this language is
-    ahead), ``nats`` per character, ``n_letters`` (letters and gaps) and
-    ``rejected``: the text is less like the language than its texts ever are.
-    Texts that are null or without letters are ``und`` with score 0, rejected.
+    Returns one row per row: the ``carry`` columns, ``lang_pred``, ``score`` (0 to
+    1, how clearly this language is ahead), ``nats`` per character, ``n_letters``
+    (letters and gaps) and ``rejected``: the text is less like the language than
+    its texts ever are. These names replace carried columns. Texts that are null or
+    without letters are ``und`` with score 0, rejected.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        _identify(shared), "doc_id long, lang_pred string, score double, nats double, n_letters long, rejected boolean")
+    kept = F.struct(*[c for c in carry if c not in RESULTS]).alias("row")
+    rows = docs.select(kept, F.col("text").cast("string").alias("text"))
+    schema = StructType([rows.schema["row"]])
+    for name, kind in RESULTS.items():
+        schema.add(name, kind)
+    return rows.mapInArrow(_identify(shared), schema).select("row.*", *RESULTS)

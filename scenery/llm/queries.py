@@ -11,7 +11,9 @@ from scenery.llm.mixing import cycled_weights, mix_sources
 from scenery.llm.personal import BASE_KINDS, find_personal_data
 from scenery.llm.repeats import remove_repeated_lines, remove_repeated_passages
 from scenery.llm.similar import similar_documents
+from scenery.llm.tokens import count_tokens
 from scenery.llm.toxicity import score_toxicity, train_toxicity
+from scenery.llm.vectors import near_vectors
 from scenery.sources.tables import read_table
 
 
@@ -76,3 +78,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, one row for each document and item."""
     found = find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), ["doc_id"])
     return found.select("doc_id", F.inline("matches"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document and of each of its lines."""
+    return count_tokens(read_table(spark, folder, "documents"))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings of the same label."""
+    return near_vectors(read_table(spark, folder, "embeddings"))

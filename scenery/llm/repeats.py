@@ -15,10 +15,14 @@ no units and come back as empty texts; texts shorter than a window lose nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from scenery.llm.words import LINE_END, SPACE, Words, chunks, gram_hashes, split_words, word_hashes
 
@@ -81,7 +85,7 @@ def _candidates(between: np.ndarray, size: int, part: int):
     return run
 
 
-def _without(between: np.ndarray, size: int, joint: int, keep_whole: bool):
+def _without(between: np.ndarray, size: int, joint: int, keep_whole: bool, unit: str):
     """Texts without the units that the given windows cover."""
     def run(batches):
         for batch in batches:
@@ -110,52 +114,55 @@ def _without(between: np.ndarray, size: int, joint: int, keep_whole: bool):
                 text = pa.LargeStringArray.from_buffers(
                     len(texts), pa.py_buffer(sizes[total].astype(np.int64)), pa.py_buffer(data[inside]))
                 if keep_whole:
-                    text = pa.compute.if_else(pa.array(n == left), texts, text)
+                    text = pc.if_else(pa.array(n == left), texts, text)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, len(texts)), pa.array(n), pa.array(n - left), text.cast(pa.string())],
-                    ["doc_id", "n_units", "n_removed", "text"])
+                    [batch.column("row").slice(row, len(texts)), pa.array(n), pa.array(n - left), text.cast(pa.string())],
+                    ["row", unit, "n_removed", "text"])
     return run
 
 
-def _remove(docs: DataFrame, between: np.ndarray, size: int, part: int, joint: int, keep_first: bool) -> DataFrame:
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+def _remove(docs: DataFrame, carry: Sequence[str], unit: str, between: np.ndarray, size: int, part: int, joint: int, keep_first: bool) -> DataFrame:
+    kept = F.struct(*[c for c in carry if c not in (unit, "n_removed", "text")]).alias("row")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), kept)
     docs = docs.withColumn("version", F.xxhash64("doc_id", "text"))
-    repeated = (docs.mapInArrow(_fingerprints(between, size, part), f"print long, {KEY_TYPES}")
+    texts = docs.select(*KEYS, "text")
+    repeated = (texts.mapInArrow(_fingerprints(between, size, part), f"print long, {KEY_TYPES}")
                 .withColumn("n", F.count("*").over(Window.partitionBy("print"))).where("n > 1")
                 .groupBy(*KEYS).agg(F.collect_set("print").alias("prints")))
-    same = [docs[k].eqNullSafe(repeated[k]) for k in KEYS]
-    windows = (docs.join(repeated, same).select(docs["*"], "prints")
+    windows = (texts.join(repeated, [texts[k].eqNullSafe(repeated[k]) for k in KEYS]).select(texts["*"], "prints")
                .mapInArrow(_candidates(between, size, part), f"window long, {KEY_TYPES}, start int"))
     alike = Window.partitionBy("window")
     place = F.struct(*KEYS, "start")
     found = (windows.withColumn("first", F.min(place).over(alike)).where(place != F.col("first")) if keep_first
              else windows.withColumn("n", F.count("*").over(alike)).where("n > 1"))
     cut = found.groupBy(*KEYS).agg(F.collect_list("start").alias("starts"))
-    return (docs.join(cut, [docs[k].eqNullSafe(cut[k]) for k in KEYS], "left").select(docs["*"], "starts")
-            .mapInArrow(_without(between, size, joint, keep_first), "doc_id long, n_units long, n_removed long, text string"))
+    schema = StructType([docs.schema["row"]]).add(unit, LongType()).add("n_removed", LongType()).add("text", StringType())
+    return (docs.join(cut, [docs[k].eqNullSafe(cut[k]) for k in KEYS], "left").select("row", "text", "starts")
+            .mapInArrow(_without(between, size, joint, keep_first, unit), schema).select("row.*", unit, "n_removed", "text"))
 
 
-def remove_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Remove every word covered by a window of ``passage_words`` words that also
     starts anywhere else, in the same document or another.
 
-    Returns one row per row of ``docs`` (``doc_id``, ``text``; other columns are
-    ignored): ``doc_id``, ``n_words``, ``n_removed`` and ``text``, the kept words
-    joined by one space. No copy is spared, so a repeated row loses what it shares
+    ``docs`` needs ``doc_id`` and ``text``. Returns one row per row: the ``carry``
+    columns, ``n_words``, ``n_removed`` and ``text``, the kept words joined by one
+    space; these names replace carried columns. No copy is spared, so a repeated row loses what it shares
     with its twin.
     """
-    return _remove(docs, SPACE, passage_words, max(1, passage_words // 3), 0x20, False).withColumnRenamed("n_units", "n_words")
+    return _remove(docs, carry, "n_words", SPACE, passage_words, max(1, passage_words // 3), 0x20, False)
 
 
-def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Remove runs of at least ``run_lines`` lines that stood in the corpus before.
 
     The order is that of ``doc_id`` and position; the first occurrence stays.
     Empty lines are passed over when runs are compared. Returns one row per row of
-    ``docs``: ``doc_id``, ``n_lines``, ``n_removed`` and ``text``: unchanged if
-    nothing was removed, else the kept lines. Repeated rows with equal ``doc_id``
+    ``docs`` (``doc_id``, ``text``): the ``carry`` columns, ``n_lines``,
+    ``n_removed`` and ``text``, unchanged if nothing was removed, else the kept
+    lines; these names replace carried columns. Repeated rows with equal ``doc_id``
     and text are one document: they get the same result. In a run that overlaps
     its own copy, as one line repeated many times, the lines behind the first stay
     only if no later copy covers them.
     """
-    return _remove(docs, LINE_END, run_lines, max(1, run_lines - 1), 0x0A, True).withColumnRenamed("n_units", "n_lines")
+    return _remove(docs, carry, "n_lines", LINE_END, run_lines, max(1, run_lines - 1), 0x0A, True)

@@ -11,6 +11,7 @@ length rarely hold its like. A logistic curve turns the result into a probabilit
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +26,8 @@ from scenery.llm.words import chunks, split_words, word_hashes
 TRAINING_TEXTS = 20_000
 #: Labelled texts that a word must be in to get a score of its own.
 LEAST_COUNT = 3
-#: Words' worth of the prior, and the score of words without evidence.
-PRIOR_WORDS, NEUTRAL = 5_000.0, -0.25
+#: Texts' worth of the prior, and the score of words without evidence.
+PRIOR_TEXTS, NEUTRAL = 100.0, -0.25
 #: A passage counts if at most so many harmless texts would hold its like.
 SIGNIFICANT = 0.05
 PASSAGES = "array<struct<start:int,end:int,score:double>>"
@@ -71,14 +72,16 @@ def _lookup(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _count_labelled(batches):
-    """Per word: in how many toxic and other texts it is, and how often in each."""
+    """Per word: in how many toxic and in how many other texts it is. A word that
+    one text repeats counts once."""
     for batch in batches:
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
         for row, texts in chunks(batch.column("text")):
             words = split_words(texts, BETWEEN)
             hashes = word_hashes(words, lower=True)
-            bad = np.repeat(toxic[row:row + len(texts)], np.diff(words.first))
-            found, at = np.unique(hashes, return_inverse=True)
+            own = [np.unique(hashes[a:b]) for a, b in zip(words.first, words.first[1:])]
+            bad = np.repeat(toxic[row:row + len(texts)], [len(x) for x in own])
+            found, at = np.unique(np.concatenate(own), return_inverse=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found.astype(np.int64)), pa.array(np.bincount(at, bad, len(found)).astype(np.int64)),
                  pa.array(np.bincount(at, ~bad, len(found)).astype(np.int64))], ["word", "bad", "good"])
@@ -105,34 +108,39 @@ def _score(shared):
         for batch in batches:
             for row, texts in chunks(batch.column("text")):
                 words = split_words(texts, BETWEEN)
-                at, known = _lookup(lexicon.words, word_hashes(words, lower=True))
+                hashes = word_hashes(words, lower=True)
+                at, known = _lookup(lexicon.words, hashes)
+                known[1:] &= hashes[1:] != hashes[:-1]  # a word said again and again counts once
                 each = np.where(known, lexicon.scores[at] if len(lexicon.words) else 0.0, NEUTRAL)
-                found, best, sizes, probability = [], [], np.diff(words.first), []
+                found, best, sizes, evidence = [], [], np.diff(words.first), []
                 for a, b in zip(words.first[:-1], words.first[1:]):
                     segments = passages(each[a:b])
                     rate = lexicon.size * max(1, b - a)
                     best.append(max((s for _, _, s in segments), default=0.0))
                     found.append([{"start": x, "end": y, "score": s} for x, y, s in segments if rate * np.exp(-lexicon.scale * s) <= SIGNIFICANT])
-                    probability.append(float(_curve(lexicon.curve, _evidence(lexicon, best[-1], b - a))))
+                    evidence.append(_evidence(lexicon, [s for _, _, s in segments], int(b - a)))
                 kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, len(texts)), pa.array(probability, pa.float64()), pa.array(best, pa.float64()),
-                     pa.array(sizes.astype(np.int64)), pa.array(found, kind)], ["doc_id", "score", "best", "n_words", "passages"])
+                    [batch.column("doc_id").slice(row, len(texts)), pa.array(_curve(lexicon.curve, np.array(evidence))), pa.array(evidence, pa.float64()),
+                     pa.array(best, pa.float64()), pa.array(sizes.astype(np.int64)), pa.array(found, kind)],
+                    ["doc_id", "score", "evidence", "best", "n_words", "passages"])
     return run
 
 
-def _evidence(lexicon: Lexicon, best, n):
-    """Minus the log of how many such passages harmless texts of ``n`` words hold."""
-    return lexicon.scale * best - np.log(lexicon.size * np.maximum(1, n))
+def _evidence(lexicon: Lexicon, scores: list[float], n: int) -> float:
+    """How far passages stand out from what a harmless text of ``n`` words holds:
+    the sum over those that do, or else the (negative) distance of the best."""
+    above = [lexicon.scale * s - math.log1p(lexicon.size * n) for s in scores] or [-math.log1p(lexicon.size * n)]
+    return sum(x for x in above if x > 0) or max(above)
 
 
 def _curve(weights, x):
-    return 1 / (1 + np.exp(-np.clip(weights[0] + weights[1] * x, -30, 30)))
+    return 1 / (1 + np.exp(-np.clip(weights[0] + weights[1] * np.clip(x, -20, 20), -30, 30)))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Weights of a logistic curve by Newton's method, slightly drawn to zero."""
-    w, design = np.zeros(2), np.stack([np.ones(len(x)), x], axis=1)
+    w, design = np.zeros(2), np.stack([np.ones(len(x)), np.clip(x, -20, 20)], axis=1)
     for _ in range(50):
         p = _curve(w, x)
         step = np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(2), design.T @ (y - p) - 1e-2 * w)
@@ -164,47 +172,50 @@ def train_toxicity(labelled: DataFrame, corpus: DataFrame, training_texts: int =
     corpus = corpus.select("doc_id", F.col("text").cast("string").alias("text"))
     sample = (labelled.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic is not null")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(training_texts))
-    texts = corpus.join(F.broadcast(sample), "doc_id")  # bounded by training_texts
+    # Bounded by training_texts. Of equal texts one is enough: a text that was
+    # copied often would make its own words look telling.
+    texts = corpus.join(F.broadcast(sample), "doc_id").dropDuplicates(["text", "toxic"])
     counts = (texts.select("text", "toxic").mapInArrow(_count_labelled, "word long, bad long, good long")
               .groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
     rows = counts.where(F.col("bad") + F.col("good") >= LEAST_COUNT).toArrow()
     word = rows["word"].to_numpy().astype(np.uint64)
     order = np.argsort(word)
     word, bad, good = word[order], rows["bad"].to_numpy()[order].astype(float), rows["good"].to_numpy()[order].astype(float)
-    n = counts.agg(F.sum("bad"), F.sum("good")).first()
-    n_bad, n_good = float(n[0] or 0), float(n[1] or 0)
+    n = dict(texts.groupBy((F.col("toxic") != 0).alias("bad")).count().collect())
+    n_bad, n_good = float(n.get(True, 0)), float(n.get(False, 0))
     seen = corpus.select("text").mapInArrow(_count_known(sc.broadcast(word)), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
     of = dict(zip(seen["word"].to_pylist(), seen["n"].to_pylist()))
     total = max(1, of.pop(None, 0) or 0)
     share = np.array([of.get(int(w), 0) for w in word.astype(np.int64)], float) / total
-    prior = PRIOR_WORDS * share + 0.01
-    odds = lambda k, m: np.log(k + prior) - np.log(np.maximum(m + PRIOR_WORDS - k - prior, 1e-9))
+    prior = np.minimum(PRIOR_TEXTS * share, PRIOR_TEXTS / 2) + 1.0
+    odds = lambda k, m: np.log(k + prior) - np.log(m - k + PRIOR_TEXTS - prior)
     delta = odds(bad, n_bad) - odds(good, n_good)
     error = np.sqrt(1 / (bad + prior) + 1 / (good + prior))
-    sure = np.sign(delta) * np.maximum(0, np.abs(delta) - error)
-    # The error of a word that one side lacks is that of the prior alone; seen
-    # often enough on the other side, the word is sure all the same.
-    sure = np.where((good == 0) & (bad >= LEAST_COUNT), np.maximum(sure, np.log1p(bad)), sure)
+    sure = np.sign(delta) * np.maximum(0, np.abs(delta) - 2 * error)
     scores = np.where(sure > 0.5, sure, np.minimum(sure, 0) + NEUTRAL)
     shares = np.append(share, max(0.0, 1 - share.sum()))
     lexicon = Lexicon(word, scores, _scale(np.append(scores, NEUTRAL), shares), 1.0, np.array([0.0, 0.0]))
-    scored = score_toxicity(texts, lexicon).join(F.broadcast(sample), "doc_id").select("toxic", "best", "n_words").toArrow()
-    toxic, best, size = (scored[c].to_numpy().astype(float) for c in ("toxic", "best", "n_words"))
-    if not len(toxic) or toxic.all() or not toxic.any():
+    def measured(lexicon: Lexicon) -> dict[str, np.ndarray]:
+        scored = score_toxicity(texts, lexicon).join(F.broadcast(sample), "doc_id").select("toxic", "best", "n_words", "evidence").toArrow()
+        return {c: scored[c].to_numpy().astype(float) for c in scored.column_names}
+
+    if not n_bad or not n_good:
         return lexicon
-    harmless = toxic == 0
-    law = (np.maximum(1, size[harmless]) * np.exp(-lexicon.scale * best[harmless])).sum()
-    lexicon = lexicon._replace(size=harmless.sum() / law)
-    return lexicon._replace(curve=_logistic(_evidence(lexicon, best, size), toxic))
+    first = measured(lexicon)
+    harmless = first["toxic"] == 0
+    law = (np.maximum(1, first["n_words"]) * np.exp(-lexicon.scale * first["best"]))[harmless].sum()
+    lexicon = lexicon._replace(size=float(harmless.sum() / law))
+    second = measured(lexicon)
+    return lexicon._replace(curve=_logistic(second["evidence"], second["toxic"] != 0))
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Score every text (``doc_id``, ``text``; other columns are ignored).
 
     Returns one row per row: ``doc_id``, ``score`` (0 to 1, the probability of
-    being toxic), ``best`` passage's score, ``n_words`` and the significant
+    being toxic), the ``evidence`` it rests on, ``best`` passage's score, ``n_words`` and the significant
     ``passages`` in words, end exclusive. Null and empty texts hold no passage.
     """
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        _score(shared), f"doc_id long, score double, best double, n_words long, passages {PASSAGES}")
+        _score(shared), f"doc_id long, score double, evidence double, best double, n_words long, passages {PASSAGES}")
