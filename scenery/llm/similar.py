@@ -127,9 +127,8 @@ def _rarest(size: int, percent: int, ranks):
                     tokens.append(s[np.argpartition(order, keep - 1)[:keep]] if keep < len(s) else s)
                     counts.append(len(tokens[-1]))
                 of = np.repeat(np.arange(row, row + len(texts)), counts)
-                part = batch.select(["doc_id", "n", "grp"]).take(pa.array(of))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens).astype(np.int64)), *part.columns],
-                                                 ["token", "doc_id", "n", "grp"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(tokens).astype(np.int64)), batch.column("doc_id").take(pa.array(of))], ["token", "doc_id"])
     return run
 
 
@@ -166,6 +165,12 @@ def _with_first(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")).join(groups, [*keys, "salt"]).drop("salt")
 
 
+def _shared(rows: DataFrame, by: str) -> DataFrame:
+    """Rows of shingles that are in several documents or groups."""
+    alike = Window.partitionBy("token")
+    return rows.withColumns({"lo": F.min(by).over(alike), "hi": F.max(by).over(alike)}).where("lo < hi").drop("lo", "hi")
+
+
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Group documents by links of at least ``percent`` Jaccard similarity.
 
@@ -193,13 +198,10 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
     for part in parts:
         counts[part["part"]] += np.array(part["counts"], np.uint64)
     ranks = spark.sparkContext.broadcast(np.minimum(counts.reshape(-1), np.uint64((1 << 24) - 1)))
-    member = (single.select("doc_id", "n").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-              .select("doc_id", "n", F.coalesce("component", "doc_id").alias("grp")))
-    matrix = (docs.join(member.hint("shuffle_hash"), "doc_id")
-              .mapInArrow(_rarest(shingle_words, percent, ranks), "token long, doc_id long, n long, grp long"))
-    of_token = Window.partitionBy("token")
-    entries = stored(matrix.withColumns({"lo": F.min("grp").over(of_token), "hi": F.max("grp").over(of_token)})
-                     .where("lo < hi").drop("lo", "hi").join(single.select("doc_id", "odd"), "doc_id"))
+    member = (single.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+              .select("doc_id", F.coalesce("component", "doc_id").alias("grp")))
+    matrix = docs.mapInArrow(_rarest(shingle_words, percent, ranks), "token long, doc_id long")
+    entries = stored(_shared(_shared(matrix, "doc_id").join(member, "doc_id"), "grp").join(single.select("doc_id", "n", "odd"), "doc_id"))
 
     # 3. Open the groups that a document's rarest shingles lead to.
     one, other = entries.alias("one"), entries.alias("other")
