@@ -52,6 +52,7 @@ def clamped_start(i: str, L: str, t: str, overlap: int) -> Column:
 
 def clamped_covering(a: str, b: str, L: str, t: str, overlap: int) -> Column:
     """Indices of clamped tiles on one axis that meet pixels ``a..b``."""
+    a, b = f"({a})", f"({b})"
     step = f"({t} - {overlap})"
     k = f"(({L} - {t}) div {step})"
     lo = f"greatest(0, cast(ceil(({a} - {t} + 1) / {step}) as int))"
@@ -64,7 +65,7 @@ def clamped_covering(a: str, b: str, L: str, t: str, overlap: int) -> Column:
 
 def ragged_count(L: str, tile, overlap) -> Column:
     step = f"({tile} - {overlap})"
-    return _e(f"({L} + {step} - 1) div {step}")
+    return _e(f"(cast({L} as bigint) + {step} - 1) div {step}")
 
 
 def ragged_start(i: str, tile, overlap) -> Column:
@@ -77,10 +78,11 @@ def ragged_side(i: str, L: str, tile, overlap) -> Column:
 
 def ragged_covering(a: str, b: str, L: str, tile, overlap) -> Column:
     """Indices of ragged tiles on one axis that meet pixels ``a..b``."""
+    a, b = f"({a})", f"({b})"
     step = f"({tile} - {overlap})"
-    n = f"(({L} + {step} - 1) div {step})"
+    n = f"cast((cast({L} as bigint) + {step} - 1) div {step} as int)"
     lo = f"greatest(0, cast(ceil(({a} - {tile} + 1) / {step}) as int))"
-    hi = f"least({n} - 1, {b} div {step})"
+    hi = f"least({n} - 1, cast({b} div {step} as int))"
     return _e(f"filter(sequence({lo}, greatest({lo}, {hi})), i -> i <= {hi})")
 
 

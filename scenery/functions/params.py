@@ -28,6 +28,11 @@ def _int(v):
     return v if -(2 ** 31) <= v < 2 ** 31 else None
 
 
+def _reject(name: str):
+    """``NaN`` and ``Infinity`` are not JSON."""
+    raise ValueError(name)
+
+
 def resolve(text, config=None) -> dict:
     """Resolve one job's parameters.
 
@@ -45,8 +50,8 @@ def resolve(text, config=None) -> dict:
     t = (text or "").strip()
     if t:
         try:
-            obj = json.loads(t, object_pairs_hook=dict)
-        except ValueError:
+            obj = json.loads(t, object_pairs_hook=dict, parse_constant=_reject)
+        except (ValueError, RecursionError):
             obj = None
         if not isinstance(obj, dict):
             return {"tile_size": None, "overlap": None, "blending": None, "use_mock": None,

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scenery.functions import kernels as K
-from scenery.operators.rasters import BLOCK, grid_cells, is_good
+from scenery.operators.rasters import BLOCK, grid_cells, is_good, padded
 
 
 def check_blocks(blocks: DataFrame) -> DataFrame:
     """Flag each stored row whose payload disagrees with its declared shape."""
-    expected = (F.col("width") * F.col("height") * F.col("bands")).cast("long")
+    expected = F.col("width").cast("long") * F.col("height") * F.col("bands")
     actual = F.length("data").cast("long")
     ok = (F.col("data").isNotNull() & (actual == expected) & (F.col("width") > 0)
           & (F.col("height") > 0) & F.col("bands").isin(1, 3, 4))
@@ -132,17 +132,19 @@ DOWN_SCHEMA = T.StructType([
 
 
 def downscale_blocks(blocks: DataFrame) -> DataFrame:
-    """Halve every block by 2x2 averaging. Blocks start at even coordinates,
-    so each 2x2 area lies inside one block; only a scene's odd last row or
-    column is dropped. Narrow (no shuffle)."""
-    src = blocks.select("scene_id", "x", "y", "width", "height", "bands", "data")
+    """Halve every block (with ``W, H``) by 2x2 averaging. Blocks start at even
+    coordinates, so each 2x2 area lies inside one grid cell; a block that does not
+    fill its cell is filled up with 0. Only a scene's odd last row or column is
+    dropped. Narrow (no shuffle)."""
+    src = blocks.select("scene_id", "x", "y", "width", "height", "bands", "data", "W", "H")
 
     def run(it):
         for pdf in it:
             rows = []
             for r in pdf.itertuples(index=False):
                 a = K.block_array(r.data, int(r.height), int(r.width), int(r.bands))
-                d = K.downscale2(a)
+                h, w = BLOCK - int(r.y) % BLOCK, BLOCK - int(r.x) % BLOCK
+                d = K.downscale2(padded(a, min(h, int(r.H) - int(r.y)), min(w, int(r.W) - int(r.x))))
                 if d.size == 0:
                     continue
                 rows.append({"scene_id": r.scene_id, "x": int(r.x) // 2, "y": int(r.y) // 2,

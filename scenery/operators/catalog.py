@@ -14,10 +14,10 @@ from scenery.functions import geometry as Geo
 from scenery.functions import manifest as M
 from scenery.functions import png
 
-# AOI tables up to this many rows are broadcast to every task; larger ones
-# are matched through an equi-join on coarse grid cells instead.
-MAX_BROADCAST_AOIS = 50_000
+# Areas and footprints meet through an equi-join on coarse grid cells. What lies
+# beyond the limit counts to the outermost cells.
 GRID_CELL_DEG = 5.0
+GRID_LIMIT = 360.0
 
 
 def _date(d) -> dt.date:
@@ -98,28 +98,20 @@ def _box_overlap():
 
 
 def _cells(lo_a, hi_a, lo_b, hi_b, cell):
-    ia = F.sequence(F.floor(F.col(lo_a) / cell).cast("long"), F.floor(F.col(hi_a) / cell).cast("long"))
-    ib = F.sequence(F.floor(F.col(lo_b) / cell).cast("long"), F.floor(F.col(hi_b) / cell).cast("long"))
-    return F.explode(ia), F.explode(ib)
+    at = lambda c: F.floor(F.greatest(F.lit(-GRID_LIMIT), F.least(F.lit(GRID_LIMIT), F.col(c))) / cell).cast("long")
+    return F.explode(F.sequence(at(lo_a), at(hi_a))), F.explode(F.sequence(at(lo_b), at(hi_b)))
 
 
 def aoi_pairs(fps: DataFrame, aois: DataFrame, semi: bool = False) -> DataFrame:
     """Pairs of (footprint, AOI) that meet; with ``semi`` only the footprints
     that meet at least one AOI.
 
-    A bounding-box test runs before the exact ring test. The AOI table is
-    broadcast when it is small (its size is counted first); beyond
-    ``MAX_BROADCAST_AOIS`` rows both sides are spread over coarse grid cells
-    and equi-joined on the cell, so no side is copied to every task.
+    Both sides are spread over coarse grid cells and joined on the cell; a
+    bounding-box test runs before the exact ring test.
     """
     ok = fps.where(F.col("status") == "ok")
     a = usable_aois(aois)
     exact = Geo.rings_meet("ring", "aoi_ring")
-    if a.count() <= MAX_BROADCAST_AOIS:
-        cond = _box_overlap() & exact
-        if semi:
-            return ok.join(F.broadcast(a), cond, "left_semi")
-        return ok.join(F.broadcast(a), cond, "inner")
     ca, cb = _cells("min_a", "max_a", "min_b", "max_b", GRID_CELL_DEG)
     fc = ok.withColumn("ca", ca).withColumn("cb", cb)
     aa, ab = _cells("a_min_a", "a_max_a", "a_min_b", "a_max_b", GRID_CELL_DEG)

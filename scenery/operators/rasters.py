@@ -41,7 +41,7 @@ BLOCK_COLS = ["scene_id", "block_index", "x", "y", "width", "height", "bands", "
 def is_good() -> Column:
     """A stored row is good when its payload is present and has the declared size."""
     return F.col("data").isNotNull() & (
-        F.length("data") == F.col("width") * F.col("height") * F.col("bands"))
+        F.length("data") == F.col("width").cast("long") * F.col("height") * F.col("bands"))
 
 
 def chosen_blocks(blocks: DataFrame, latest: bool = True) -> DataFrame:
@@ -162,6 +162,12 @@ def explode_samples(df: DataFrame, keys=("scene_id",), bands_col: str | None = "
     return src.mapInArrow(run, out_schema)
 
 
+def padded(a: np.ndarray, h: int, w: int) -> np.ndarray:
+    """``a`` as an array of ``h`` rows and ``w`` columns: cut, or filled up with 0."""
+    a = a[:h, :w]
+    return np.pad(a, ((0, h - a.shape[0]), (0, w - a.shape[1]), (0, 0)))
+
+
 PAIR_SCHEMA = T.StructType([
     T.StructField("scene_id", T.StringType()),
     T.StructField("band", T.IntegerType()),
@@ -188,10 +194,10 @@ def explode_pairs(pairs: DataFrame) -> DataFrame:
                 for w, h, b, d in ((r.width_a, r.height_a, r.bands_a, r.data_a),
                                    (r.width_b, r.height_b, r.bands_b, r.data_b)):
                     arrs.append(K.to_three_bands(K.block_array(d, int(h), int(w), int(b))))
-                h = min(arrs[0].shape[0], arrs[1].shape[0], H - y0)
-                w = min(arrs[0].shape[1], arrs[1].shape[1], W - x0)
+                h, w = min(BLOCK, H - y0), min(BLOCK, W - x0)
                 if h <= 0 or w <= 0:
                     continue
+                arrs = [padded(a, h, w) for a in arrs]
                 va, vb = (a[:h, :w].transpose(2, 0, 1).ravel().astype(np.int32) for a in arrs)
                 band, yy, xx = np.meshgrid(np.arange(3, dtype=np.int32),
                                            np.arange(y0, y0 + h, dtype=np.int32),
@@ -268,23 +274,32 @@ def assemble_tiles(blocks: DataFrame, grid: str = "clamped", tile_size=512,
 
     ``blocks``: chosen blocks with ``W, H``. One shuffle on
     ``(scene_id, tile_index)`` brings each tile's blocks together; a group
-    holds at most one tile's worth of pixels. ``kernel`` (array -> array of
+    holds at most one tile's worth of pixels. Tiles without any block come out
+    empty. ``kernel`` (array -> array of
     the same shape) is applied to each tile alone, e.g.
     :func:`scenery.functions.kernels.enhance_classic`. With ``kernel_col``
     (a boolean column of ``blocks``) the kernel runs only where it is true.
     ``tile_size`` and ``overlap`` may be column names for per-scene grids.
     ``keep_input`` adds the tile before the kernel as ``input``.
     """
-    flag = [F.col(kernel_col).alias("_apply")] if kernel_col else [F.lit(True).alias("_apply")]
-    pairs = block_tile_pairs(blocks, grid, tile_size, overlap).select(
+    flag = [F.col(kernel_col)] if kernel_col else [F.lit(True)]
+    own = [c for c in (tile_size, overlap) if isinstance(c, str)]
+    scene = ["scene_id", "W", "H", *dict.fromkeys(own)]
+    cols = [*scene, "x", "y", "width", "height", "bands", "data", "_apply"]
+    blocks = blocks.withColumn("_apply", *flag)
+    # One empty block as large as its scene meets every tile.
+    whole = blocks.select(*scene, "_apply").distinct().withColumns({
+        "x": F.lit(0), "y": F.lit(0), "width": F.col("W"), "height": F.col("H"), "bands": F.lit(3),
+        "data": F.lit(None).cast("binary")})
+    pairs = block_tile_pairs(blocks.select(*cols).unionByName(whole), grid, tile_size, overlap).select(
         "scene_id", "tile_index", "tx", "ty", "tw", "th", "W", "H",
-        "x", "y", "width", "height", "bands", "data", *flag)
+        "x", "y", "width", "height", "bands", "data", "_apply")
 
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
         r0 = pdf.iloc[0]
         tx, ty, tw, th = int(r0.tx), int(r0.ty), int(r0.tw), int(r0.th)
         tile = np.zeros((th, tw, 3), np.uint8)
-        for r in pdf.itertuples(index=False):
+        for r in pdf[pdf.data.notna()].itertuples(index=False):
             a = K.to_three_bands(K.block_array(r.data, int(r.height), int(r.width), int(r.bands)))
             _paste(tile, tx, ty, a, int(r.x), int(r.y))
         raw = tile.tobytes()
@@ -370,6 +385,11 @@ def original_fragments(blocks: DataFrame) -> DataFrame:
         F.col("height").cast("int"), F.col("bands").cast("int"), "data")
 
 
+def gap_fragments(ext: DataFrame) -> DataFrame:
+    """An empty piece for every work cell, so that pixels no tile covers get 0."""
+    return original_fragments(cell_anchors(ext)).withColumn("kind", F.lit("gap"))
+
+
 BLENDED_SCHEMA = T.StructType([
     T.StructField("scene_id", T.StringType()),
     T.StructField("mode", T.StringType()),

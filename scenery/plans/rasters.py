@@ -25,13 +25,12 @@ def raw_blocks(spark: SparkSession, folder: str) -> DataFrame:
 def scene_raster(spark: SparkSession, folder: str, latest: bool = True):
     """Chosen blocks with their scene extent attached, and the extents.
 
-    Every delivery of a block has the block's position and size, so the
-    extent is taken over all good rows with a hash aggregate on the block
-    geometry; the payloads are shuffled once, by the choice of deliveries.
+    The extent is that of the chosen blocks: another delivery may be wider or
+    narrower. Both results rest on the same choice, whose shuffle Spark reuses,
+    so payloads are read and moved once.
     """
-    raw = raw_blocks(spark, folder)
-    kept = R.chosen_blocks(raw, latest=latest)
-    ext = R.extents(raw.where(R.is_good()))
+    kept = R.chosen_blocks(raw_blocks(spark, folder), latest=latest)
+    ext = R.extents(kept)
     return R.with_extent(kept, ext), ext
 
 
@@ -56,12 +55,9 @@ def unpack_blocks(spark: SparkSession, folder: str) -> DataFrame:
     Where two chosen blocks start at the same pixel, the greater
     ``block_index`` wins.
     """
-    raw = raw_blocks(spark, folder)
-    kept = R.chosen_blocks(raw)
-    # Blocks sharing an origin are found from the keys of the good rows alone
-    # (every delivery of a block has its position); only the rare losers are
-    # joined back, so payloads are shuffled once.
-    keys = raw.where(R.is_good()).select("scene_id", "x", "y", "block_index").distinct()
+    kept = R.chosen_blocks(raw_blocks(spark, folder))
+    # Only the rare losers are joined back, by their keys.
+    keys = kept.select("scene_id", "x", "y", "block_index")
     shared = (keys.groupBy("scene_id", "x", "y")
               .agg(F.max("block_index").alias("top"), F.count(F.lit(1)).alias("n"))
               .where(F.col("n") > 1))
@@ -74,16 +70,18 @@ def unpack_blocks(spark: SparkSession, folder: str) -> DataFrame:
 def crop(spark: SparkSession, folder: str, x0: int = 0, y0: int = 0, w: int = 256,
          h: int = 256) -> DataFrame:
     """Samples of every scene inside the window ``[x0, x0+w) x [y0, y0+h)``,
-    with window-relative coordinates. Blocks outside the window are skipped
-    before any payload is touched."""
+    with window-relative coordinates. Blocks of which no delivery meets the window
+    are skipped before any payload moves."""
     if x0 < 0 or y0 < 0 or w <= 0 or h <= 0:
         raise ValueError("crop needs x0, y0 >= 0 and w, h > 0")
-    # The window test runs on the stored rows (all deliveries of a block share
-    # its position), so it reaches the Parquet scan before any payload moves.
-    raw = raw_blocks(spark, folder).where(
+    # A delivery outside the window may replace one inside it, so the window test
+    # on the stored rows only finds the blocks; the choice sees all deliveries.
+    raw = raw_blocks(spark, folder)
+    met = raw.where(
         (F.col("x") < x0 + w) & (F.col("x") + F.col("width") > x0)
-        & (F.col("y") < y0 + h) & (F.col("y") + F.col("height") > y0))
-    return R.explode_samples(R.chosen_blocks(raw), window=(x0, y0, w, h))
+        & (F.col("y") < y0 + h) & (F.col("y") + F.col("height") > y0)).select("scene_id", "block_index").distinct()
+    kept = R.chosen_blocks(raw.join(met, ["scene_id", "block_index"], "left_semi"))
+    return R.explode_samples(kept, window=(x0, y0, w, h))
 
 
 def tensor_convert(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,15 +200,10 @@ def ssim(spark: SparkSession, folder: str) -> DataFrame:
         "scene_id", "ssim")
 
 
-def good_origins(spark: SparkSession, folder: str) -> DataFrame:
-    """Origins of the blocks that have a good row, from the block geometry alone."""
-    return raw_blocks(spark, folder).where(R.is_good()).select("scene_id", "x", "y")
-
-
 def downscale_2x(spark: SparkSession, folder: str) -> DataFrame:
     """Every scene raster (bands as stored, gaps 0) halved by 2x2 averaging."""
     raster, ext = scene_raster(spark, folder)
-    full = B.fill_missing(raster, ext, good_origins(spark, folder))
+    full = B.fill_missing(raster, ext)
     return R.explode_samples(B.downscale_blocks(full))
 
 
@@ -232,8 +225,7 @@ def align_pair(spark: SparkSession, folder: str, strict: bool = False) -> DataFr
     ext = common.select("scene_id", "W", "H", F.lit(3).alias("B"))
 
     def cells(blocks, tag):
-        full = B.fill_missing(blocks.drop("W", "H").join(ext, "scene_id"), ext,
-                              good_origins(spark, folder))
+        full = B.fill_missing(blocks.drop("W", "H").join(ext, "scene_id"), ext)
         full = full.where((F.col("x") < F.col("W")) & (F.col("y") < F.col("H")))
         return full.select("scene_id", "x", "y", "W", "H",
                            *[F.col(c).alias(f"{c}_{tag}") for c in ("width", "height", "bands", "data")])
@@ -258,10 +250,16 @@ def quality_report(spark: SparkSession, folder: str, threshold: int = 50_000_000
 # -- mosaics -----------------------------------------------------------------
 
 def enhanced_fragments(spark, folder, grid="clamped", tile_size=512, overlap=32,
-                       kernel=K.enhance_classic, with_original=False):
+                       kernel=K.enhance_classic, with_original=False, tiled_only=False):
+    """Pieces of all enhanced tiles, and empty ones where a scene has no tile; with
+    ``tiled_only`` scenes too small for the clamped grid are left out."""
     raster, ext = scene_raster(spark, folder)
+    if tiled_only and grid == "clamped":
+        fits = [F.expr(G.clamped_valid(s, "t", overlap)) for s in ("W", "H")]
+        raster, ext = (d.withColumn("t", G.clamped_side("W", "H", tile_size)).where(fits[0] & fits[1]).drop("t")
+                       for d in (raster, ext))
     tiles = R.assemble_tiles(raster, grid, tile_size, overlap, kernel=kernel)
-    frags = R.tile_fragments(tiles)
+    frags = R.tile_fragments(tiles).unionByName(R.gap_fragments(ext))
     if with_original:
         frags = frags.unionByName(R.original_fragments(raster))
     return frags
@@ -300,7 +298,7 @@ def tiling_roundtrip_check(spark: SparkSession, folder: str, grid: str = "clampe
     """Split into tiles and Gaussian-blend back unchanged; count samples that
     do not come back exactly (integer weights make this zero)."""
     frags = enhanced_fragments(spark, folder, grid, tile_size, overlap, kernel=None,
-                               with_original=True)
+                               with_original=True, tiled_only=True)
     cells = R.blend(frags, modes=("gaussian",), keep_data=False)
     return cells.groupBy("scene_id").agg(
         F.sum("n").cast("long").alias("n_samples"),

@@ -30,9 +30,9 @@ def test_sql_jobs_have_no_python_stage(spark, folder, job):
     assert not any(n in p for n in PYTHON_NODES), p
 
 
-def test_area_search_broadcasts_areas(spark, folder):
+def test_area_search_joins_on_grid_cells(spark, folder):
     p = plan(catalog.filter_by_aoi(spark, folder))
-    assert "Broadcast" in p
+    assert "NestedLoop" not in p and "Cartesian" not in p
 
 
 def test_crop_window_reaches_the_scan(spark, folder):
