@@ -47,6 +47,34 @@ def daily_summary(io_log: DataFrame) -> DataFrame:
         F.count_distinct(normalized_user(F.col("user"))).alias("users"))
 
 
+#: What a scene run writes, with its date and image id.
+RUN_FILES = {
+    "original": r"^/data/input/([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)_original\.[^./]+\z",
+    "enhanced": r"^/data/output/([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)_enhanced\.png\z",
+    "metadata": r"^/data/metadata/([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)\.json\z",
+}
+
+
+def incomplete_runs(io_log: DataFrame) -> DataFrame:
+    """Scene runs that lack their original, enhanced image or metadata.
+
+    A file is stored if its last successful write is not followed by a successful
+    delete. A run is known by any write entry, failed ones included. Entries are
+    reduced per path, then per run, both map-side first.
+    """
+    last = lambda op: F.max(F.when((F.col("operation") == op) & F.col("success"), F.col("timestamp")))
+    files = (io_log.where(F.col("operation").isin("write", "delete") & F.col("path").startswith("/data/"))
+             .groupBy("path").agg(last("write").alias("written"), last("delete").alias("deleted"),
+                                  F.max(F.col("operation") == "write").alias("known")).where("known"))
+    kind = F.coalesce(*[F.when(F.col("path").rlike(p), F.struct(
+        F.lit(k).alias("kind"), F.regexp_extract("path", p, 1).try_cast("date").alias("run_date"),
+        F.regexp_extract("path", p, 2).alias("image_id"))) for k, p in RUN_FILES.items()])
+    stored = F.col("written").isNotNull() & (F.col("deleted").isNull() | (F.col("deleted") <= F.col("written")))
+    runs = files.select(kind.alias("f"), stored.alias("stored")).select("f.*", "stored").where("run_date is not null")
+    has = [F.max((F.col("kind") == k) & F.col("stored")).alias(f"has_{k}") for k in RUN_FILES]
+    return runs.groupBy("run_date", "image_id").agg(*has).where("not (has_original and has_enhanced and has_metadata)")
+
+
 def latency_quantiles(io_log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p95 and p99 of durations per operation.
 

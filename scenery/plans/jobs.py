@@ -81,3 +81,8 @@ def io_audit_log(spark: SparkSession, folder: str, log_dir: str | None = None) -
     log_dir = log_dir or run_dir(spark, "audit-log")
     IO.append_entries(_t(spark, folder, "io_log"), log_dir)
     return IO.read_entries(spark, log_dir).select(*IO.COLUMNS, "day")
+
+
+def incomplete_scene_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Scene runs to run again: not all of their files are in storage."""
+    return IO.incomplete_runs(_t(spark, folder, "io_log"))

@@ -3,7 +3,7 @@ polygon test, sampling weights, catalog upserts and acquisition reruns."""
 
 import math
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -191,3 +191,14 @@ def test_stage_drops_products_without_objects(spark, scratch):
     for r in staged:
         assert os.path.exists(f"{scratch}/objects/{r.product_name}/{r.relative_path}")
     assert math.isfinite(sum(r.size for r in staged))
+
+
+def test_day_coverage_counts_the_pairs_that_meet(spark, folder):
+    keys = defaultdict(set)
+    for r in P.aoi_coverage(spark, folder).where("acq_date is not null").collect():
+        keys[r["name"], r.acq_date].add(r.key)
+    got = {(r["name"], r.acq_date): r.n_products for r in P.aoi_day_coverage(spark, folder).collect()}
+    assert got and got == {k: len(v) for k, v in keys.items()}
+    day = sorted(d for _, d in got)[len(got) // 2]
+    part = {(r["name"], r.acq_date): r.n_products for r in P.aoi_day_coverage(spark, folder, day, day).collect()}
+    assert part == {k: n for k, n in got.items() if k[1] == day}
