@@ -122,10 +122,15 @@ def _without(between: np.ndarray, size: int, joint: int, keep_whole: bool, unit:
 
 
 def _remove(docs: DataFrame, carry: Sequence[str], unit: str, between: np.ndarray, size: int, part: int, joint: int, keep_first: bool) -> DataFrame:
-    kept = F.struct(*[c for c in carry if c not in (unit, "n_removed", "text")]).alias("row")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), kept)
+    kept = [c for c in carry if c not in (unit, "n_removed", "text")]
+    more = [c for c in kept if c != "doc_id"]
+    # Without further columns, both joins below need the same ones of ``docs``, and
+    # Spark shuffles the texts once.
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                       *([F.struct(*more).alias("more")] if more else []))
     docs = docs.withColumn("version", F.xxhash64("doc_id", "text"))
     texts = docs.select(*KEYS, "text")
+    row = F.struct(*[F.col("doc_id") if c == "doc_id" else F.col("more")[c].alias(c) for c in kept]).alias("row")
     repeated = (texts.mapInArrow(_fingerprints(between, size, part), f"print long, {KEY_TYPES}")
                 .withColumn("n", F.count("*").over(Window.partitionBy("print"))).where("n > 1")
                 .groupBy(*KEYS).agg(F.collect_set("print").alias("prints")))
@@ -136,8 +141,8 @@ def _remove(docs: DataFrame, carry: Sequence[str], unit: str, between: np.ndarra
     found = (windows.withColumn("first", F.min(place).over(alike)).where(place != F.col("first")) if keep_first
              else windows.withColumn("n", F.count("*").over(alike)).where("n > 1"))
     cut = found.groupBy(*KEYS).agg(F.collect_list("start").alias("starts"))
-    schema = StructType([docs.schema["row"]]).add(unit, LongType()).add("n_removed", LongType()).add("text", StringType())
-    return (docs.join(cut, [docs[k].eqNullSafe(cut[k]) for k in KEYS], "left").select("row", "text", "starts")
+    schema = StructType([docs.select(row).schema["row"]]).add(unit, LongType()).add("n_removed", LongType()).add("text", StringType())
+    return (docs.join(cut, [docs[k].eqNullSafe(cut[k]) for k in KEYS], "left").select(docs["*"], "starts").select(row, "text", "starts")
             .mapInArrow(_without(between, size, joint, keep_first, unit), schema).select("row.*", unit, "n_removed", "text"))
 
 
