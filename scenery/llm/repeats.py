@@ -129,7 +129,7 @@ def _remove(docs: DataFrame, carry: Sequence[str], unit: str, between: np.ndarra
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        *([F.struct(*more).alias("more")] if more else []))
     docs = docs.withColumn("version", F.xxhash64("doc_id", "text"))
-    texts = docs.select(*KEYS, "text")
+    texts = docs.drop("more")
     row = F.struct(*[F.col("doc_id") if c == "doc_id" else F.col("more")[c].alias(c) for c in kept]).alias("row")
     repeated = (texts.mapInArrow(_fingerprints(between, size, part), f"print long, {KEY_TYPES}")
                 .withColumn("n", F.count("*").over(Window.partitionBy("print"))).where("n > 1")
