@@ -102,10 +102,12 @@ def append_entries(entries: DataFrame, log_dir: str) -> None:
 
     Only the days the new entries fall on are read to drop entries already
     logged (a flushed-twice entry counts once); old files are never
-    rewritten. Nulls are written out so every record has all keys.
+    rewritten. Nulls are written out so every record has all keys. Entries often
+    report on files that their own plan writes, so they are stored first: that plan
+    runs once.
     """
     spark = entries.sparkSession
-    new = with_day(distinct_entries(entries))
+    new = with_day(distinct_entries(entries)).checkpoint()
     try:
         days = new.select("day").distinct()
         old = read_entries(spark, log_dir).join(days, "day", "left_semi")

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from scenery.functions import params
+from scenery.operators import iolog
 from scenery.operators import rasters as R
 from scenery.plans import images, rasters
+from scenery.sources.files import write_files
 
 SCHEMA = ("scene_id string, block_index int, x int, y int, width int, height int, bands int, "
           "data binary, ingested_at timestamp")
@@ -99,3 +101,18 @@ def test_parameters_that_are_not_json():
     for text in ("[" * 100_000, '{"tile_size": NaN}', '{"overlap": Infinity}'):
         assert params.resolve(text)["problem"] == "unparseable"
     assert params.resolve('{"tile_size": 2147483647}')["problem"] is None
+
+
+def test_appending_to_the_access_log_writes_each_file_once(spark, scratch):
+    writes = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for rows in batches:
+            writes.add(len(rows))
+            yield rows
+
+    for day in (1, 2):
+        files = spark.createDataFrame([(f"{scratch}/f{day}_{i}", b"x") for i in range(5)], "path string, content binary")
+        iolog.append_entries(write_files(files.mapInPandas(count, files.schema)), f"{scratch}/log")
+        assert writes.value == 5 * day
+    assert iolog.read_entries(spark, f"{scratch}/log").count() == 10
