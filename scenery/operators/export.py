@@ -122,3 +122,28 @@ def export_png(raster: DataFrame, ext: DataFrame, bands: int = 3) -> DataFrame:
         F.lit(None).cast("binary").alias("data"))
     src = raster.select("scene_id", "W", "H", "x", "y", "width", "height", "bands", "data")
     return assemble(strips(src.unionByName(anchors), bands), bands)
+
+
+TILE_FILE_SCHEMA = T.StructType([
+    T.StructField("scene_id", T.StringType()),
+    T.StructField("tile_index", T.IntegerType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("x", T.IntegerType()),
+    T.StructField("y", T.IntegerType()),
+    T.StructField("width", T.IntegerType()),
+    T.StructField("height", T.IntegerType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+
+def tile_files(tiles: DataFrame) -> DataFrame:
+    """Each three-band tile as a PNG named ``<scene_id>/tile_NNN.png``."""
+    def run(it):
+        for pdf in it:
+            pdf["content"] = [png.encode(K.block_array(d, int(h), int(w), 3))
+                              for d, h, w in zip(pdf["data"], pdf["height"], pdf["width"])]
+            pdf["name"] = [f"{s}/tile_{i:03d}.png" for s, i in zip(pdf["scene_id"], pdf["tile_index"])]
+            yield pdf[[f.name for f in TILE_FILE_SCHEMA.fields]]
+
+    return tiles.select("scene_id", "tile_index", "x", "y", "width", "height", "data").mapInPandas(
+        run, TILE_FILE_SCHEMA)

@@ -18,6 +18,7 @@ from typing import Callable
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scenery.functions import kernels as K
@@ -26,7 +27,11 @@ from scenery.operators.blocks import from_tensor, to_tensor
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """How to build a model: a name, a loader and the batch size."""
+    """How to build a model: a name, a loader and the batch size.
+
+    The name identifies the model within a worker process: give two models, or two
+    versions of one, different names.
+    """
     name: str
     loader: Callable[[], Callable[[np.ndarray], np.ndarray]]
     batch_size: int = 2
@@ -37,10 +42,11 @@ _CACHE: dict = {}
 
 def load(spec: ModelSpec):
     """The model of ``spec``, loaded at most once per worker process."""
-    m = _CACHE.get(spec)
+    # A loader is a new object in every task, so the name is the key.
+    m = _CACHE.get(spec.name)
     if m is None:
         m = spec.loader()
-        _CACHE[spec] = m
+        _CACHE[spec.name] = m
     return m
 
 
@@ -138,3 +144,11 @@ def infer(tiles: DataFrame, spec: ModelSpec = CLASSIC, fallback: bool = True) ->
             yield pd.DataFrame(rows, columns=cols)
 
     return src.mapInPandas(run, RESULT_SCHEMA)
+
+
+def failed_tiles(tiles: DataFrame) -> DataFrame:
+    """Scenes with tiles that the model failed on: their indexes, ascending, and the
+    error of the first one."""
+    return tiles.where("status = 'fallback'").groupBy("scene_id").agg(
+        F.sort_array(F.collect_list("tile_index")).alias("failed_tiles"),
+        F.min_by("error", "tile_index").alias("tile_error"))

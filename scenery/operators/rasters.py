@@ -670,3 +670,32 @@ def side_by_side(left: DataFrame, right: DataFrame, key: str = "scene_id") -> Da
     width = left.groupBy(key).agg((F.max("x") + 1).alias("_shift"))
     shifted = right.join(width, key).withColumn("x", (F.col("x") + F.col("_shift")).cast("int"))
     return left.unionByName(shifted.drop("_shift"))
+
+
+COMPARED_SCHEMA = ("scene_id string, n long, sx long, sy long, sxx long, syy long, sxy long, "
+                   "mismatch long")
+
+
+def compare_rasters(first: DataFrame, second: DataFrame, ext: DataFrame) -> DataFrame:
+    """Moment sums (for :func:`scene_metrics`) and differing samples of two rasters.
+
+    ``first``, ``second``: chosen blocks with ``W, H``, of scenes whose two extents are
+    equal and in ``ext``. Three bands, uncovered pixels 0. One shuffle on the work cell.
+    """
+    pieces = (original_fragments(first).withColumn("kind", F.lit("first"))
+              .unionByName(original_fragments(second).withColumn("kind", F.lit("second")))
+              .unionByName(gap_fragments(ext)))
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        r0 = pdf.iloc[0]
+        x0, y0 = int(r0.bcol) * CELL, int(r0.brow) * CELL
+        shape = (min(CELL, int(r0.H) - y0), min(CELL, int(r0.W) - x0), 3)
+        sides = {"first": np.zeros(shape, np.uint8), "second": np.zeros(shape, np.uint8)}
+        for r in pdf[pdf.kind != "gap"].itertuples(index=False):
+            a = K.to_three_bands(K.block_array(r.data, int(r.height), int(r.width), int(r.bands)))
+            _paste(sides[r.kind], x0, y0, a, int(r.x), int(r.y))
+        m = K.moments(sides["first"], sides["second"])
+        return pd.DataFrame([(r0.scene_id, *m, int((sides["first"] != sides["second"]).sum()))],
+                            columns=["scene_id", "n", "sx", "sy", "sxx", "syy", "sxy", "mismatch"])
+
+    return pieces.groupBy("scene_id", "brow", "bcol").applyInPandas(run, COMPARED_SCHEMA)

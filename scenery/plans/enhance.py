@@ -43,15 +43,13 @@ def grid_info(ext: DataFrame, tile_size: int, overlap: int) -> DataFrame:
 
 def enhance_cells(raster: DataFrame, tile_size: int = 512, overlap: int = 32,
                   ratio: float = 0.5, threshold: int | None = THRESHOLD,
-                  kernel=K.enhance_classic, mode: str = "gaussian", spec=None) -> DataFrame:
+                  kernel=K.enhance_classic, mode: str = "gaussian",
+                  tiles: DataFrame | None = None) -> DataFrame:
     """Enhanced output cells of every scene with a valid grid, with moments
-    against the original. ``raster``: chosen blocks with ``W, H``. With a
-    model ``spec`` the tiles go through batched inference (with per-tile
-    fallback) instead of the per-tile ``kernel``."""
-    if spec is None:
+    against the original. ``raster``: chosen blocks with ``W, H``. ``tiles``: the
+    enhanced tiles, where a model has made them; otherwise ``kernel`` does."""
+    if tiles is None:
         tiles = R.assemble_tiles(raster, "clamped", tile_size, overlap, kernel=kernel)
-    else:
-        tiles = Inf.infer(R.assemble_tiles(raster, "clamped", tile_size, overlap), spec)
     valid = raster.withColumn("t", G.clamped_side("W", "H", tile_size)).where(
         F.expr(G.clamped_valid("W", "t", overlap)) & F.expr(G.clamped_valid("H", "t", overlap))
     ).drop("t")
@@ -100,7 +98,7 @@ def _records(scenes: DataFrame, store: str, date, tile_size, overlap, model, inf
         F.when(ok, S.scene_path_col(store, date, F.col("scene_id"), "original")).alias("original_path"),
         F.when(ok & F.col("store_error").isNull(),
                S.scene_path_col(store, date, F.col("scene_id"), "enhanced")).alias("enhanced_path"),
-        F.concat(F.lit(f"{store}/records/"), F.lit(str(date))).alias("metadata_path"),
+        F.lit(S.records_path(store, date)).alias("metadata_path"),
         shape.cast("array<int>").alias("original_shape"),
         F.when(ok, shape).cast("array<int>").alias("enhanced_shape"),
         F.lit(tile_size).cast("int").alias("tile_size"), F.lit(overlap).cast("int").alias("overlap"),
@@ -110,8 +108,9 @@ def _records(scenes: DataFrame, store: str, date, tile_size, overlap, model, inf
         F.when(ok, F.struct("psnr_db", "ssim")).alias("metrics"),
         F.current_timestamp().alias("processed_at_utc"),
         F.when(~ok, F.coalesce(F.col("reason"), F.lit("failed")))
-        .otherwise(F.col("store_error")).alias("error"),
-        F.lit(False).alias("local_fallback"))
+        .otherwise(F.coalesce("store_error", "tile_error")).alias("error"),
+        (F.size("failed_tiles") > 0).alias("local_fallback"),
+        F.col("outcome").alias("status"), "failed_tiles")
 
 
 def run_enhancement(spark: SparkSession, raster: DataFrame, ext: DataFrame, scenes: DataFrame,
@@ -121,7 +120,10 @@ def run_enhancement(spark: SparkSession, raster: DataFrame, ext: DataFrame, scen
     """Enhance, score and store ``raster``; return one row per input scene.
 
     ``scenes``: ``scene_id, status, reason, W, H`` for every input (rejected
-    ones included); ``raster`` holds the blocks of the ``ok`` ones.
+    ones included); ``raster`` holds the blocks of the ``ok`` ones. ``outcome`` tells
+    how a scene's tiles fared: ``ok``, ``partial`` or ``failed`` by how many of them the
+    model failed on (``failed_tiles``; they enter the result unchanged), ``rejected``
+    where the scene has no valid grid, else the status of a scene that was not run.
     """
     date = date or dt.datetime.now(dt.timezone.utc).date()
     t0 = time.time()
@@ -129,10 +131,14 @@ def run_enhancement(spark: SparkSession, raster: DataFrame, ext: DataFrame, scen
     raster = raster.persist(StorageLevel.MEMORY_AND_DISK)
     # Cells feed the scores, the store and the records: keep them (on disk if
     # need be) rather than recompute; a lost executor's share is recomputed.
+    tiles = None
+    if spec is not None:  # the tiles feed the mosaic and the list of failures
+        tiles = Inf.infer(R.assemble_tiles(raster, "clamped", tile_size, overlap), spec).persist(
+            StorageLevel.MEMORY_AND_DISK)
     cells = enhance_cells(raster, tile_size, overlap, ratio, threshold, kernel,
-                          spec=spec).persist(StorageLevel.MEMORY_AND_DISK)
+                          tiles=tiles).persist(StorageLevel.MEMORY_AND_DISK)
+    metrics = R.scene_metrics(cells).checkpoint()  # runs the enhancement
     infer_s = time.time() - t0
-    metrics = R.scene_metrics(cells)
     info = grid_info(ext, tile_size, overlap)
     per_row = F.expr(f"(W - 1) div {R.CELL} + 1")
     enhanced = cells.select("scene_id", (F.col("brow") * per_row + F.col("bcol")).cast("int")
@@ -143,13 +149,25 @@ def run_enhancement(spark: SparkSession, raster: DataFrame, ext: DataFrame, scen
     out = (scenes.join(info.select("scene_id", "valid", "num_tiles"), "scene_id", "left")
            .join(metrics.select("scene_id", "psnr_db", "ssim"), "scene_id", "left")
            .withColumn("store_error", F.when(F.col("status") == "ok", F.lit(store_err).cast("string"))))
+    if tiles is None:
+        out = out.withColumns({"failed_tiles": F.lit(None).cast("array<int>"),
+                               "tile_error": F.lit(None).cast("string")})
+    else:
+        out = out.join(Inf.failed_tiles(tiles), "scene_id", "left")
+    out = out.withColumn("failed_tiles", F.coalesce("failed_tiles", F.array().cast("array<int>")))
+    n_failed = F.size("failed_tiles")
+    out = out.withColumn("outcome", F.when(F.col("status") != "ok", F.col("status"))
+                         .when(~F.col("valid"), "rejected").when(n_failed == 0, "ok")
+                         .when(n_failed < F.col("num_tiles"), "partial").otherwise("failed"))
     out = out.checkpoint()
     _log_writes(spark, store, out.where("status = 'ok'").join(sizes, "scene_id"), date, dur,
                 store_err)
     total_s = time.time() - t0
     S.write_run_records(_records(out, store, date, tile_size, overlap, model, infer_s, total_s),
-                        store)
+                        store, date)
     cells.unpersist()
+    if tiles is not None:
+        tiles.unpersist()
     raster.unpersist()
     return out
 
@@ -245,7 +263,7 @@ def run_records(spark: SparkSession, folder: str, store: str | None = None) -> D
     """Run the batch job and list its run records."""
     store = store or run_dir(spark, "enhanced-files")
     _enhance_files(spark, folder, None, store, 512, 32, 0.5, THRESHOLD)
-    return S.read_run_records(spark, store)
+    return S.read_run_records(spark, store).drop("status", "failed_tiles")
 
 
 def read_results(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
@@ -284,11 +302,13 @@ def unresolved_records(spark: SparkSession, store: str) -> DataFrame:
 
 
 def throughput(records: DataFrame) -> DataFrame:
-    """Tiles and megapixels per second of a batch run, from its run records.
+    """Tiles and megapixels per second of the last batch run, from the run records.
 
     One row: images seen, images enhanced, tiles, megapixels, the run's
     wall-clock seconds and the two rates. A plain aggregate over the records.
     """
+    last = records.agg(F.max("processed_at_utc").alias("processed_at_utc"))
+    records = records.join(F.broadcast(last), "processed_at_utc")  # one row
     ok = F.col("error").isNull() & F.col("num_tiles").isNotNull()
     pixels = F.col("original_shape")[0].cast("long") * F.col("original_shape")[1]
     agg = records.agg(

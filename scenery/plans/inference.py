@@ -47,5 +47,25 @@ def model_enhance_scenes(spark: SparkSession, folder: str, spec: Inf.ModelSpec =
                             overlap, ratio, threshold, model=spec.name, spec=spec)
     decoded.unpersist()
     return out.join(scenes.select("scene_id", "source"), "scene_id").select(
-        "scene_id", "source", "status", "reason", F.col("W").cast("int").alias("width"),
-        F.col("H").cast("int").alias("height"), "num_tiles", "psnr_db", "ssim")
+        "scene_id", "source", F.col("outcome").alias("status"),
+        F.coalesce("reason", "tile_error").alias("reason"), F.col("W").cast("int").alias("width"),
+        F.col("H").cast("int").alias("height"), "num_tiles", "failed_tiles", "psnr_db", "ssim")
+
+
+def model_failure_report(spark: SparkSession, folder: str, spec: Inf.ModelSpec,
+                         store: str | None = None, tile_size: int = 512, overlap: int = 32,
+                         ratio: float = 0.5, threshold: int = E.THRESHOLD) -> DataFrame:
+    """Run a model over every stored scene and report the tiles that it failed on.
+
+    One row per scene. Failed tiles enter the stored result unchanged; the scene is
+    then ``partial``, or ``failed`` if the model did no tile. A scene too small for the
+    grid is ``rejected``. The run records hold the same status, tiles and error.
+    """
+    store = store or run_dir(spark, "model-failures")
+    raster, ext = scene_raster(spark, folder)
+    scenes = ext.select("scene_id", F.lit("ok").alias("status"),
+                        F.lit(None).cast("string").alias("reason"), "W", "H")
+    out = E.run_enhancement(spark, raster, ext, scenes, store, tile_size, overlap, ratio, threshold,
+                            model=spec.name, spec=spec)
+    return out.select("scene_id", F.col("outcome").alias("status"), "num_tiles", "failed_tiles",
+                      F.col("tile_error").alias("error"), "psnr_db", "ssim")

@@ -247,6 +247,23 @@ def quality_report(spark: SparkSession, folder: str, threshold: int = 50_000_000
         "psnr_db", "ssim"))
 
 
+def compare_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each scene's latest delivery against its first, to see what re-deliveries
+    changed. Scenes whose shapes differ are reported as ``shape_mismatch``, unscored."""
+    latest, ext_l = scene_raster(spark, folder, latest=True)
+    first, ext_f = scene_raster(spark, folder, latest=False)
+    shapes = ext_f.select("scene_id", F.col("W").alias("first_width"), F.col("H").alias("first_height")).join(
+        ext_l.select("scene_id", F.col("W").alias("latest_width"), F.col("H").alias("latest_height")), "scene_id")
+    equal = (F.col("first_width") == F.col("latest_width")) & (F.col("first_height") == F.col("latest_height"))
+    same = shapes.where(equal).select("scene_id")
+    cells = R.compare_rasters(*[d.join(same, "scene_id", "left_semi") for d in (first, latest, ext_l)])
+    changed = cells.groupBy("scene_id").agg(F.sum("mismatch").alias("changed_samples"))
+    return (shapes.join(R.scene_metrics(cells), "scene_id", "left").join(changed, "scene_id", "left").select(
+        "scene_id", F.when(equal, "scored").otherwise("shape_mismatch").alias("status"),
+        *[F.col(c).cast("int").alias(c) for c in ("first_width", "first_height", "latest_width", "latest_height")],
+        "changed_samples", "psnr_db", "ssim"))
+
+
 # -- mosaics -----------------------------------------------------------------
 
 def enhanced_fragments(spark, folder, grid="clamped", tile_size=512, overlap=32,

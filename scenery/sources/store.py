@@ -28,6 +28,9 @@ STORED_BLOCK_SCHEMA = T.StructType([
 ])
 
 
+# Blocks of a scene that one task writes to one file.
+RANGE = 4096
+
 # Characters Spark escapes as %XX in partition folder names.
 _ESCAPED = set(chr(c) for c in range(1, 32)) | set('"#%\'*/:=?\\\x7f{[]^')
 
@@ -48,8 +51,9 @@ def write_scene_blocks(blocks: DataFrame, store: str, kind: str, date: dt.date)
     """Write blocks (``scene_id, block_index, x, y, width, height, bands, data``)."""
     out = blocks.select("block_index", "x", "y", "width", "height", "bands", "data",
                         F.lit(date).alias("date"), "scene_id", F.lit(kind).alias("kind"))
-    # No repartition by scene: a large scene is written by many tasks at once.
-    (out.write.mode("overwrite")
+    # A scene goes to one task per range of blocks: few files, and a large scene is
+    # still written by many tasks.
+    (out.repartition("scene_id", F.expr(f"block_index div {RANGE}")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("date", "scene_id", "kind").parquet(f"{store}/scenes"))
 
@@ -78,19 +82,32 @@ RUN_RECORD_SCHEMA = T.StructType([
     T.StructField("processed_at_utc", T.TimestampType()),
     T.StructField("error", T.StringType()),
     T.StructField("local_fallback", T.BooleanType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("failed_tiles", T.ArrayType(T.IntegerType())),
 ])
 
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_run_records(records: DataFrame, store: str) -> None:
+def records_path(store: str, date: dt.date) -> str:
+    """The folder that holds the run records of one date."""
+    return f"{store}/records/date={date}"
+
+
+def write_run_records(records: DataFrame, store: str, date: dt.date) -> None:
     """Append run records as JSON Lines, null fields kept (every key present)."""
     (records.select(*[f.name for f in RUN_RECORD_SCHEMA.fields]).write.mode("append")
      .option("ignoreNullFields", "false").option("timestampFormat", TS_FORMAT)
-     .json(f"{store}/records"))
+     .json(records_path(store, date)))
 
 
 def read_run_records(spark: SparkSession, store: str) -> DataFrame:
-    """Run records read with their explicit schema (infinity reads back as infinity)."""
-    return (spark.read.schema(RUN_RECORD_SCHEMA).option("timestampFormat", TS_FORMAT)
-            .option("allowNonNumericNumbers", "true").json(f"{store}/records"))
+    """The current run record of every image: that of its last run.
+
+    Records are read with their explicit schema (infinity reads back as infinity).
+    """
+    every = (spark.read.schema(RUN_RECORD_SCHEMA).option("timestampFormat", TS_FORMAT)
+             .option("allowNonNumericNumbers", "true").json(f"{store}/records"))
+    record = F.struct(*[f.name for f in RUN_RECORD_SCHEMA.fields])
+    return every.groupBy("image_id").agg(F.max_by(record, F.coalesce(
+        F.unix_micros("processed_at_utc"), F.lit(0))).alias("r")).select("r.*")

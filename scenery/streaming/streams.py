@@ -213,6 +213,12 @@ def upload_handler(jobs: DataFrame, out: str):
         files = files.checkpoint()
         arrived = files.select(F.regexp_extract("path", UPLOAD_PATH, 1).alias("job_id"), "path")
         mine = J.distinct_jobs(jobs).join(arrived, ["job_id", "path"], "left_semi")
+        try:  # a file that comes again was processed when it came first
+            done = U.read_merged(batch.sparkSession, f"{out}/status", UPLOAD_SCHEMA).select("job_id")
+            mine = mine.join(done, "job_id", "left_anti").checkpoint()
+        except Exception as e:  # first batch
+            if not U.is_missing_table(e):
+                raise
         status, _, cached = Up.process(mine, files, f"{out}/results")
         U.upsert(status, f"{out}/status", ["job_id"], F.lit(batch_id), schema=UPLOAD_SCHEMA)
         Up.release(cached)

@@ -1,5 +1,6 @@
 """Image codecs, header reading, PNG export, enhancement runs and run records."""
 
+import datetime as dt
 import math
 import os
 import struct
@@ -152,13 +153,14 @@ def test_run_records_keep_infinity_and_nulls(spark, scratch):
              (float("inf"), 1.0), None, None, False),
             ("b", None, None, "m", None, None, 512, 32, None, 0.1, 0.2, "classic", False,
              None, None, "undecodable", False)]
-    df = spark.createDataFrame(rows, S.RUN_RECORD_SCHEMA)
-    S.write_run_records(df, scratch)
+    df = spark.createDataFrame([(*r, "ok", []) for r in rows], S.RUN_RECORD_SCHEMA)
+    day = dt.date(2024, 5, 1)
+    S.write_run_records(df, scratch, day)
     back = {r.image_id: r for r in S.read_run_records(spark, scratch).collect()}
     assert math.isinf(back["a"].metrics.psnr_db) and back["a"].metrics.ssim == 1.0
     assert back["b"].metrics is None and back["b"].error == "undecodable"
-    text = "".join(open(os.path.join(scratch, "records", f)).read()
-                   for f in os.listdir(os.path.join(scratch, "records")) if f.endswith(".json"))
+    where = S.records_path(scratch, day)
+    text = "".join(open(os.path.join(where, f)).read() for f in os.listdir(where) if f.endswith(".json"))
     assert text.count('"enhanced_path":null') == 1
 
 
