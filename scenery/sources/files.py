@@ -43,10 +43,14 @@ def put_bytes(uri: str, content: bytes) -> None:
         out.write(content)
 
 
-def get_bytes(uri: str) -> bytes:
-    f, path = _fs(uri)
-    with f.open_input_stream(path) as src:
-        return src.read()
+def copy_file(source: str, target: str, chunk: int = 8 << 20) -> None:
+    """Copy a file of any size in pieces, creating parent folders."""
+    f, path = _fs(source)
+    g, to = _fs(target)
+    g.create_dir(to.rsplit("/", 1)[0], recursive=True)
+    with f.open_input_stream(path) as src, g.open_output_stream(to) as out:
+        while piece := src.read(chunk):
+            out.write(piece)
 
 
 def write_files(df: DataFrame, path_col: str = "path", content_col: str = "content",

@@ -188,8 +188,8 @@ def test_stage_drops_products_without_objects(spark, scratch):
     objs = pq.read_table(f"{folder}/product_objects.parquet").to_pylist()
     assert len(staged) == len({(r.product_name, r.relative_path) for r in staged})
     assert sum(1 for _ in staged) <= len(objs)
-    for r in staged:
-        assert os.path.exists(f"{scratch}/objects/{r.product_name}/{r.relative_path}")
+    # Without a source of bytes the objects are listed, and no file stands in for them.
+    assert staged and not os.path.exists(f"{scratch}/objects")
     assert math.isfinite(sum(r.size for r in staged))
 
 
@@ -202,3 +202,26 @@ def test_day_coverage_counts_the_pairs_that_meet(spark, folder):
     day = sorted(d for _, d in got)[len(got) // 2]
     part = {(r["name"], r.acq_date): r.n_products for r in P.aoi_day_coverage(spark, folder, day, day).collect()}
     assert part == {k: n for k, n in got.items() if k[1] == day}
+
+
+def test_staging_copies_objects_byte_for_byte(spark, small_folder, scratch):
+    from scenery.plans import catalog
+    objects = pq.read_table(f"{small_folder}/product_objects.parquet").to_pylist()
+    prefixes = sorted({o["key"].split(".SAFE/")[0] + ".SAFE/" for o in objects})[:4]
+    mine = [o["key"] for o in objects if o["key"].startswith(tuple(prefixes))]
+    lost = next(k for k in mine if k.startswith(prefixes[0]))
+    for k in mine:
+        if k != lost:  # one object cannot be copied: its product is dropped whole
+            os.makedirs(os.path.dirname(f"{scratch}/source/{k}"), exist_ok=True)
+            with open(f"{scratch}/source/{k}", "wb") as f:
+                f.write(k.encode() * 3)
+    rows = catalog.stage_products(spark, small_folder, f"{scratch}/staged", prefixes, f"{scratch}/source").collect()
+    kept = [k for k in mine if not k.startswith(prefixes[0])]
+    want = {}
+    for k in kept:
+        product, path = k.split(".SAFE/")
+        want[(product.split("/")[-1] + ".SAFE", path)] = k
+    assert {(r.product_name, r.relative_path) for r in rows} == set(want) and want
+    for (name, path), k in want.items():
+        with open(f"{scratch}/staged/objects/{name}/{path}", "rb") as f:
+            assert f.read() == k.encode() * 3

@@ -165,7 +165,13 @@ def test_stream_uploads_equals_batch(spark):
     src = tempfile.mkdtemp(prefix="scenery-src-")
     _other_tables(folder, src, "image_files")
     _split_table(folder, "image_files", 3, src)
-    got = {r.job_id: tuple(r) for r in streams.stream_uploads(spark, src, max_files=1).collect()}
+    out = tempfile.mkdtemp(prefix="scenery-uploads-")
+    streams.stream_uploads(spark, src, out, max_files=1)
+    # All files of the first part arrive once more.
+    os.link(f"{src}/image_files-part00.parquet", f"{src}/image_files-part09.parquet")
+    got = {r.job_id: tuple(r) for r in streams.stream_uploads(spark, src, out, max_files=1).collect()}
+    log = spark.read.json(f"{out}/results/io_log")
+    assert log.count() == log.select("path").distinct().count() > 0
     batch = {r.job_id: tuple(r) for r in uploads.process_jobs(spark, folder).collect()}
     files = {f["path"] for f in pq.read_table(f"{folder}/image_files.parquet").to_pylist()}
     arrived = {j["job_id"] for j in pq.read_table(f"{folder}/jobs.parquet").to_pylist()
