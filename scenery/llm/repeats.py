@@ -34,37 +34,42 @@ KEYS = ["doc_id", "version"]
 KEY_TYPES = "doc_id long, version long"
 
 
-def _windows(words: Words, size: int, part: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fingerprints and hashes of the windows of ``size`` units, and their bounds
-    by document. The low 6 bits of a fingerprint tell apart occurrences of equal
-    runs that stand close together."""
+def _windows(words: Words, size: int, part: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprints of the windows of ``size`` units, where these stand, hashes of
+    the windows, and their bounds by document. Of equal runs in a window the
+    leftmost counts, so equal windows that overlap have theirs at different places."""
     hashes = word_hashes(words)
     grams, _ = gram_hashes(hashes, np.array([0, len(hashes)]), part)
     whole, bounds = gram_hashes(hashes, words.first, size)
-    low = (grams & ~np.uint64(63)) | (np.arange(len(grams), dtype=np.uint64) & np.uint64(63))
+    low = np.arange(len(grams))
     reach, width = 1, size - part + 1
     while reach < width:  # the minimum of ever wider stretches
         step = min(reach, width - reach)
-        low = np.minimum(low[:-step], low[step:])
+        left, right = low[:-step], low[step:]
+        low = np.where(grams[right] < grams[left], right, left)
         reach += step
     counts = np.diff(bounds)
     at = np.arange(bounds[-1]) + np.repeat(words.first[:-1] - bounds[:-1], counts)
-    return low[at], whole, bounds
+    return grams[low[at]].astype(np.int64), low[at], whole, bounds
 
 
 def _fingerprints(between: np.ndarray, size: int, part: int):
-    """One row for each run of units that is the fingerprint of some window."""
+    """One row for each run of units that is the fingerprint of some window. Where
+    neighbouring ones are equal, two rows tell that they repeat."""
     def run(batches):
         for batch in batches:
             for row, texts in chunks(batch.column("text")):
-                low, _, bounds = _windows(split_words(texts, between), size, part)
-                new = np.ones(len(low), bool)
-                new[1:] = low[1:] != low[:-1]
+                prints, place, _, bounds = _windows(split_words(texts, between), size, part)
+                new = np.ones(len(place), bool)
+                new[1:] = place[1:] != place[:-1]
                 new[bounds[:-1][np.diff(bounds) > 0]] = True
                 at = np.flatnonzero(new)
                 of = np.searchsorted(bounds, at, "right") - 1 + row
+                more = np.zeros(len(at), bool)
+                more[2:] = (prints[at[2:]] == prints[at[1:-1]]) & (prints[at[2:]] == prints[at[:-2]]) & (of[2:] == of[:-2])
+                at, of = at[~more], of[~more]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((low[at] >> np.uint64(6)).astype(np.int64)), *batch.select(KEYS).take(pa.array(of)).columns],
+                    [pa.array(prints[at]), *batch.select(KEYS).take(pa.array(of)).columns],
                     ["print", *KEYS])
     return run
 
@@ -74,10 +79,9 @@ def _candidates(between: np.ndarray, size: int, part: int):
     def run(batches):
         for batch in batches:
             for row, texts in chunks(batch.column("text")):
-                low, whole, bounds = _windows(split_words(texts, between), size, part)
+                prints, _, whole, bounds = _windows(split_words(texts, between), size, part)
                 known = np.unique(batch.column("prints").slice(row, len(texts)).flatten().to_numpy())
-                low = (low >> np.uint64(6)).astype(np.int64)
-                at = np.flatnonzero(known[np.minimum(np.searchsorted(known, low), len(known) - 1)] == low)
+                at = np.flatnonzero(known[np.minimum(np.searchsorted(known, prints), len(known) - 1)] == prints)
                 of = np.searchsorted(bounds, at, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(whole[at].astype(np.int64)), *batch.select(KEYS).take(pa.array(of + row)).columns,

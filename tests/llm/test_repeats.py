@@ -60,6 +60,17 @@ def test_lines(documents, seed):
         assert sorted(map(tuple, got)) == brute(rows, r"[^\n]+", size, "\n", True)
 
 
+def test_periodic_text_at_every_offset(documents):
+    """Overlapping equal windows are found wherever the text lies among others."""
+    for n, period in ((36, ["x"]), (40, ["x"]), (59, ["x"]), (60, ["x"]), (41, ["x", "y", "z"])):
+        rows = []
+        for i in range(64):
+            rows += [(2 * i, " ".join(f"{n}w{i}w{k}" for k in range(1 + (i - n) % 64))),
+                     (2 * i + 1, " ".join(f"{i}{period[k % len(period)]}" for k in range(n)))]
+        got = remove_repeated_passages(documents(rows).coalesce(1)).collect()
+        assert {r.doc_id: r.n_removed for r in got} == {i: n * (i % 2) for i, _ in rows}
+
+
 def test_empty_table_and_repeated_rows(documents):
     assert remove_repeated_passages(documents([])).count() == 0
     assert remove_repeated_lines(documents([])).count() == 0
