@@ -71,6 +71,17 @@ def test_periodic_text_at_every_offset(documents):
         assert {r.doc_id: r.n_removed for r in got} == {i: n * (i % 2) for i, _ in rows}
 
 
+def test_few_lines_with_many_words(documents):
+    line = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    long, half, rest, short = line("a", 35), line("b", 20), line("c", 15), line("d", 34)
+    rows = {1: f"{long}\n{short}\nx", 2: f"y\n\n{long}\nz", 3: f"{half}\n{rest}", 4: f"{half}\n{rest}",
+            5: f"{rest}\n{half}", 6: short, 7: long, 8: f"{long}\n{long}", 9: f"{short}\nw"}
+    got = {r.doc_id: (r.n_removed, r.text) for r in remove_repeated_lines(documents(rows.items())).collect()}
+    assert got == {i: (0, t) for i, t in rows.items()} | {2: (1, "y\nz"), 4: (2, ""), 7: (1, ""), 8: (2, "")}
+    fewer = {r.doc_id: r.n_removed for r in remove_repeated_lines(documents(rows.items()), run_words=34).collect()}
+    assert fewer[6] == fewer[9] == 1
+
+
 def test_empty_table_and_repeated_rows(documents):
     assert remove_repeated_passages(documents([])).count() == 0
     assert remove_repeated_lines(documents([])).count() == 0
