@@ -25,9 +25,6 @@ from scenery.llm.words import BASE, chunks
 
 ORDER = 4
 BITS = 12
-#: A model keeps so many of a language's most frequent sequences at most; this
-#: bounds what is sent to the tasks.
-MAX_SEQUENCES = 200_000
 #: Texts scored to calibrate rejection.
 CALIBRATION_TEXTS = 5_000
 UNKNOWN = "und"
@@ -194,17 +191,18 @@ def _identify(shared):
     return run
 
 
-def train_languages(labelled: DataFrame, max_sequences: int = MAX_SEQUENCES) -> Models:
+def train_languages(labelled: DataFrame) -> Models:
     """Fit a model to each ``lang`` of ``labelled`` (``doc_id``, ``text``,
-    ``lang``); rows with a null are left out. All texts count. Rejection is
+    ``lang``); rows with a null are left out. All texts and all their sequences count, so a
+    model grows with the number of different sequences in the language. Rejection is
     calibrated on ``CALIBRATION_TEXTS`` of them, chosen by a hash of ``doc_id``."""
     labelled = labelled.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
     counts = stored(labelled.select("text", "lang").mapInArrow(_count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")))
     langs = sorted(r.lang for r in counts.select("lang").distinct().collect())
     levels = []
     for lang in langs:
-        top = counts.where(F.col("lang") == lang).orderBy(F.desc("n"), "code").limit(max_sequences).select("code", "n").toArrow().sort_by("code")
-        levels.append(_levels(top["code"].to_numpy().astype(np.uint64), top["n"].to_numpy().astype(np.float64)))
+        every = counts.where(F.col("lang") == lang).select("code", "n").toArrow().sort_by("code")
+        levels.append(_levels(every["code"].to_numpy().astype(np.uint64), every["n"].to_numpy().astype(np.float64)))
     models = Models(langs, levels, np.zeros(len(langs)), np.full(len(langs), np.inf))
     if langs:
         sample = labelled.select("doc_id", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_TEXTS)

@@ -29,6 +29,17 @@ def test_held_out_accuracy_and_rejection(spark):
     assert got[1003].rejected and got[1004].lang_pred == "aa" and not got[1004].rejected
 
 
+def test_models_hold_every_sequence(spark):
+    """A varied language: its rare sequences keep their part in the model."""
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzäöüß", k=40_000)) for _ in range(8)]
+    models = train_languages(spark.createDataFrame([(i, t, "aa") for i, t in enumerate(texts)], "doc_id long, text string, lang string"))
+    found, counts = np.unique(sequences(pa.array(texts, pa.large_string()))[0], return_counts=True)
+    assert len(found) > 250_000
+    for got, expected in zip(models.levels[0], _levels(found, counts.astype(float)), strict=True):
+        assert all(np.array_equal(a, b) for a, b in zip(got, expected, strict=True))
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([(1, None, "en"), (2, "abc", None)], "doc_id long, text string, lang string")
     got = identify_languages(documents([(1, "abc"), (1, "abc")]), train_languages(none)).collect()
