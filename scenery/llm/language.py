@@ -25,8 +25,10 @@ from scenery.llm.words import BASE, chunks
 
 ORDER = 4
 BITS = 12
-#: Texts scored to calibrate rejection.
-CALIBRATION_TEXTS = 5_000
+#: Ranks of quantiles are right to one in so many texts.
+ACCURACY = 100_000
+#: Letters from which on a text's cost is as steady as it gets.
+FULL_LENGTH = 400
 UNKNOWN = "und"
 RESULTS = {"lang_pred": StringType(), "score": DoubleType(), "nats": DoubleType(), "n_letters": LongType(), "rejected": BooleanType()}
 _TABLE_BITS = 19
@@ -150,7 +152,7 @@ class Models(NamedTuple):
 def _excess(cost, length, usual):
     """How far a text's cost lies above the usual, in units that short texts
     exceed as rarely as long ones."""
-    return (cost - usual) * np.sqrt(np.minimum(length, 400))
+    return (cost - usual) * np.sqrt(np.minimum(length, FULL_LENGTH))
 
 
 def _identify(shared):
@@ -192,12 +194,12 @@ def _identify(shared):
 
 
 def train_languages(labelled: DataFrame) -> Models:
-    """Fit a model to each ``lang`` of ``labelled`` (``doc_id``, ``text``,
-    ``lang``); rows with a null are left out. All texts and all their sequences count, so a
-    model grows with the number of different sequences in the language. Rejection is
-    calibrated on ``CALIBRATION_TEXTS`` of them, chosen by a hash of ``doc_id``."""
-    labelled = labelled.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
-    counts = stored(labelled.select("text", "lang").mapInArrow(_count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")))
+    """Fit a model to each ``lang`` of ``labelled`` (``text``, ``lang``); rows with
+    a null are left out. All texts and all their sequences count, so a model grows
+    with the number of different sequences in the language. Rejection is calibrated
+    on all texts as well, so a rare language has its own limit."""
+    labelled = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
+    counts = stored(labelled.mapInArrow(_count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")))
     langs = sorted(r.lang for r in counts.select("lang").distinct().collect())
     levels = []
     for lang in langs:
@@ -205,16 +207,16 @@ def train_languages(labelled: DataFrame) -> Models:
         levels.append(_levels(every["code"].to_numpy().astype(np.uint64), every["n"].to_numpy().astype(np.float64)))
     models = Models(langs, levels, np.zeros(len(langs)), np.full(len(langs), np.inf))
     if langs:
-        sample = labelled.select("doc_id", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_TEXTS)
-        texts = labelled.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-        scored = identify_languages(texts, models).where("n_letters > 0").toArrow()
-        of = np.array(scored["lang_pred"].to_pylist())
-        cost, length = scored["nats"].to_numpy(), scored["n_letters"].to_numpy()
-        for k, lang in enumerate(langs):
-            own = of == lang
-            if own.any():
-                models.usual[k] = np.median(cost[own])
-                models.excess[k] = 1.5 * max(1.0, np.quantile(_excess(cost[own], length[own], models.usual[k]), 0.999))
+        # Dealt out anew, so that storing the scores does not repeat the scoring.
+        scored = stored(identify_languages(labelled, models, ["lang"]).where("n_letters > 0")
+                        .select("lang_pred", "nats", "n_letters").repartition("nats", "n_letters"))
+        usual = scored.groupBy("lang_pred").agg(F.percentile_approx("nats", 0.5, ACCURACY).alias("usual"))
+        excess = (F.col("nats") - F.col("usual")) * F.sqrt(F.least("n_letters", F.lit(FULL_LENGTH)))
+        limits = (scored.join(F.broadcast(usual), "lang_pred").groupBy("lang_pred")
+                  .agg(F.first("usual").alias("usual"), F.percentile_approx(excess, 0.999, ACCURACY).alias("excess")))
+        for limit in limits.collect():
+            k = langs.index(limit.lang_pred)
+            models.usual[k], models.excess[k] = limit.usual, 1.5 * max(1.0, limit.excess)
     return models
 
 

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from scenery.llm.language import BITS, Models, _levels, identify_languages, sequences, train_languages
+from scenery.llm.language import BITS, Models, _excess, _levels, identify_languages, sequences, train_languages
 
 #: Invented languages: syllables that texts are made of.
 SYLLABLES = {"aa": "ka to mi re su no ha".split(), "bb": "ber sch eng ung lich auf".split(), "cc": "éau que tion ment leç".split()}
@@ -40,6 +40,19 @@ def test_models_hold_every_sequence(spark):
         assert all(np.array_equal(a, b) for a, b in zip(got, expected, strict=True))
 
 
+def test_rare_language_has_its_own_limit(spark):
+    """Few texts among many of another language all count for the limit."""
+    rng = random.Random(4)
+    rows = [(i, text(rng, "aa", 4), "aa") for i in range(12_000)] + [(i, text(rng, "cc", rng.randint(1, 60)), "cc") for i in range(12_000, 12_040)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = train_languages(docs)
+    own = [r for r in identify_languages(docs, models, ["lang"]).collect() if r.lang_pred == "cc"]
+    cost, length = (np.array([r[c] for r in own]) for c in ("nats", "n_letters"))
+    k = models.langs.index("cc")
+    assert models.usual[k] == np.sort(cost)[(len(cost) - 1) // 2]
+    assert np.isclose(models.excess[k], 1.5 * max(1, _excess(cost, length, models.usual[k]).max()))
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([(1, None, "en"), (2, "abc", None)], "doc_id long, text string, lang string")
     got = identify_languages(documents([(1, "abc"), (1, "abc")]), train_languages(none)).collect()
