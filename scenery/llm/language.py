@@ -178,7 +178,7 @@ def _identify(shared):
                 for a, b in zip(bounds[:-1], bounds[1:]):
                     lengths.append(int(b - a))
                     if a == b or not models.langs:
-                        langs.append(UNKNOWN), scores.append(0.0), rejected.append(True), nats_out.append(None)
+                        langs.append(UNKNOWN), scores.append(0.0), rejected.append(bool(a == b)), nats_out.append(None)
                         continue
                     cost = each[a:b].sum(axis=0, dtype=np.float64) / (b - a)
                     best = int(cost.argmin())
@@ -227,7 +227,8 @@ def identify_languages(docs: DataFrame, models: Models, carry: Sequence[str] = (
     1, how clearly this language is ahead), ``nats`` per character, ``n_letters``
     (letters and gaps) and ``rejected``: the text is less like the language than
     its texts ever are. These names replace carried columns. Texts that are null or
-    without letters are ``und`` with score 0, rejected.
+    without letters are ``und`` with score 0, rejected. Without any model, all texts
+    are ``und`` with score 0, but only those two kinds are rejected.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
     kept = F.struct(*[c for c in carry if c not in RESULTS]).alias("row")

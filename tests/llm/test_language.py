@@ -57,6 +57,8 @@ def test_empty_tables(spark, documents):
     none = spark.createDataFrame([(1, None, "en"), (2, "abc", None)], "doc_id long, text string, lang string")
     got = identify_languages(documents([(1, "abc"), (1, "abc")]), train_languages(none)).collect()
     assert [r.lang_pred for r in got] == ["und", "und"]
+    got = identify_languages(documents([(1, "abc"), (2, None), (3, "1 2")]), train_languages(none)).collect()
+    assert {r.doc_id: r.rejected for r in got} == {1: False, 2: True, 3: True}
     assert identify_languages(documents([]), train_languages(none)).count() == 0
 
 
