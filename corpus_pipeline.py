@@ -33,9 +33,9 @@ def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the first document of each group of near-duplicates, and of equal rows one."""
     copies = similar_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,8 +45,12 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the mix takes, and how many words of each (``taken``)."""
-    taken = mix_sources(docs, cycled_weights(docs)).where("taken > 0").select("doc_id", "taken")
-    return docs.drop("taken").join(taken, "doc_id")
+    docs = docs.drop("taken")
+    known = docs.withColumn("version", F.xxhash64("doc_id", "text"))
+    taken = (mix_sources(known, cycled_weights(docs), carry=["version"]).where("taken > 0")
+             .select(F.col("doc_id").alias("of_doc"), F.col("version").alias("of_version"), "taken"))
+    return (known.join(taken, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("version") == F.col("of_version")))
+            .select(*docs.columns, "taken"))
 
 
 STAGES = [

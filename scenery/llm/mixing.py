@@ -10,6 +10,8 @@ task holds a whole source.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def _targets(sizes: DataFrame, share: float, repeats: float) -> DataFrame:
             .select("key", "source_size", "target"))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, repeats: float = 2.0, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, repeats: float = 2.0, seed: int = 0, carry: Sequence[str] = ()) -> DataFrame:
     """Choose how many words of each document a mix of sources takes.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; ``weights`` holds one
@@ -57,14 +59,15 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, repeats
     nothing. The mix has ``share`` times the words of ``docs``, and no source is
     taken more than ``repeats`` times. Returns one row per row of ``docs``:
     ``doc_id``, ``source``, ``size`` in words (0 for null and blank texts),
-    ``source_size``, ``target`` of the source and ``taken``, with repeats. The
+    ``source_size``, ``target`` of the source, ``taken``, with repeats, and the
+    ``carry`` columns. The
     sum of ``taken`` over a source is its target, rounded. Equal ``seed`` and
     rows give equal results; repeated rows stand next to each other in the order.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
     place = F.xxhash64(F.col("doc_id"), F.lit(seed))
     sized = stored(docs.select("doc_id", "source", key.alias("key"), place.alias("place"),
-                               F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"))
+                               F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"), *carry)
                    .withColumn("slice", F.pmod("place", F.lit(SLICES))))
     slices = sized.groupBy("key", "slice").agg(F.sum("size").alias("slice_size"))
     before = Window.partitionBy("key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -78,4 +81,4 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, repeats
     left = budget - rounds * F.col("source_size") - (F.col("shift") + F.col("upto") - F.col("size"))
     return (sized.withColumn("upto", F.sum("size").over(order)).join(shifts, ["key", "slice"])
             .select("doc_id", "source", "size", "source_size", "target",
-                    (rounds * F.col("size") + F.greatest(F.lit(0), F.least(left, F.col("size")))).alias("taken")))
+                    (rounds * F.col("size") + F.greatest(F.lit(0), F.least(left, F.col("size")))).alias("taken"), *carry))

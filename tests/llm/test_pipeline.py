@@ -25,3 +25,12 @@ def test_stages_take_effect(spark, scratch):
     assert {r.doc_id for r in docs.collect()} == set(range(200))
     mix = corpus_pipeline.run(spark, scratch).collect()
     assert 0 < len(mix) <= 200 and all(r.taken > 0 for r in mix)
+
+
+def test_rows_without_id_and_repeated_ids(spark, scratch):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(20))
+    rows = [(None, text("a")), (None, text("b")), (1, text("c")), (1, text("c")), (1, text("d")), (2, text("e"))]
+    docs = spark.createDataFrame([(i, t, "aa", "s", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.mixed(spark, corpus_pipeline.one_of_each(spark, docs, scratch), scratch).collect()
+    assert sorted(r.text for r in kept) == sorted({t for _, t in rows})
