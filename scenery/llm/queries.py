@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scenery.llm.alignment import align_tokens
 from scenery.llm.language import identify_languages, train_languages
 from scenery.llm.leaks import find_leaks
 from scenery.llm.mixing import cycled_weights, mix_sources
+from scenery.llm.packing import pack_documents
 from scenery.llm.personal import BASE_KINDS, find_personal_data
 from scenery.llm.repeats import remove_repeated_lines, remove_repeated_passages
 from scenery.llm.similar import similar_documents
 from scenery.llm.tokens import count_tokens
 from scenery.llm.toxicity import score_toxicity, train_toxicity
 from scenery.llm.vectors import near_vectors
+from scenery.llm.whitening import whiten_vectors
 from scenery.sources.tables import read_table
 
 
@@ -88,3 +91,18 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings of the same label."""
     return near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens of each document line up."""
+    return align_tokens(read_table(spark, folder, "documents"))[0]
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings' main components, each with a variance of 1."""
+    return whiten_vectors(read_table(spark, folder, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document goes in training sequences of 1024 tokens."""
+    return pack_documents(read_table(spark, folder, "documents"))
