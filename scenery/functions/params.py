@@ -28,6 +28,11 @@ def _int(v):
     return v if -(2 ** 31) <= v < 2 ** 31 else None
 
 
+def _number(digits: str):
+    """A whole number; one too long for any setting counts as absent."""
+    return int(digits) if len(digits) < 20 else None
+
+
 def _reject(name: str):
     """``NaN`` and ``Infinity`` are not JSON."""
     raise ValueError(name)
@@ -50,7 +55,7 @@ def resolve(text, config=None) -> dict:
     t = (text or "").strip()
     if t:
         try:
-            obj = json.loads(t, object_pairs_hook=dict, parse_constant=_reject)
+            obj = json.loads(t, object_pairs_hook=dict, parse_int=_number, parse_constant=_reject)
         except (ValueError, RecursionError):
             obj = None
         if not isinstance(obj, dict):
@@ -65,6 +70,8 @@ def resolve(text, config=None) -> dict:
     tile = base["tile_size"] if tile is None else tile
     overlap = base["overlap"] if overlap is None else overlap
     blending = (blending if isinstance(blending, str) else base["blending"]).lower()
+    # JSON can name half a character, which no text column can hold.
+    blending = blending.encode("utf-8", "replace").decode()
     if blending == "none":
         blending = "average"
     use_mock = use_mock if isinstance(use_mock, bool) else False

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scenery.functions import kernels as K
-from scenery.functions import png
+from scenery.functions import png, tiff
 from scenery.operators.rasters import CELL, _paste
 
 ADLER_BASE = 65521
@@ -48,6 +48,19 @@ def adler32_combine(a1: int, a2: int, len2: int) -> int:
     return s1 | (s2 << 16)
 
 
+def _strip(pdf: pd.DataFrame, bands: int) -> np.ndarray:
+    """``CELL`` rows of a scene, put together from the blocks that meet them."""
+    r0 = pdf.iloc[0]
+    y0 = int(r0.brow) * CELL
+    strip = np.zeros((min(CELL, int(r0.H) - y0), int(r0.W), bands), np.uint8)
+    for r in pdf.itertuples(index=False):
+        if r.data is None:
+            continue
+        a = K.block_array(r.data, int(r.height), int(r.width), int(r.bands))
+        _paste(strip, 0, y0, K.to_three_bands(a) if bands == 3 else a, int(r.x), int(r.y))
+    return strip
+
+
 def strips(raster: DataFrame, bands: int = 3) -> DataFrame:
     """Compressed IDAT pieces, one per strip of ``CELL`` rows of each scene.
 
@@ -60,16 +73,8 @@ def strips(raster: DataFrame, bands: int = 3) -> DataFrame:
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         r0 = pdf.iloc[0]
         W, H, brow = int(r0.W), int(r0.H), int(r0.brow)
-        y0 = brow * CELL
-        h = min(CELL, H - y0)
-        strip = np.zeros((h, W, bands), np.uint8)
-        for r in pdf.itertuples(index=False):
-            if r.data is None:
-                continue
-            a = K.block_array(r.data, int(r.height), int(r.width), int(r.bands))
-            if bands == 3:
-                a = K.to_three_bands(a)
-            _paste(strip, 0, y0, a, int(r.x), int(r.y))
+        strip = _strip(pdf, bands)
+        h = len(strip)
         raw = np.concatenate([np.zeros((h, 1), np.uint8), strip.reshape(h, W * bands)], axis=1)
         raw = raw.tobytes()
         c = zlib.compressobj(6, zlib.DEFLATED, -15)
@@ -124,6 +129,31 @@ def export_png(raster: DataFrame, ext: DataFrame, bands: int = 3) -> DataFrame:
     return assemble(strips(src.unionByName(anchors), bands), bands)
 
 
+def export_tiff(raster: DataFrame, geo: DataFrame) -> DataFrame:
+    """One RGB TIFF per scene, with the tags that ``geo`` lists for it.
+
+    ``raster``: blocks with ``W, H`` that cover their scenes. ``geo``: ``scene_id`` and
+    ``geo``, an array of tag, type and little-endian value. Strips are packed by one task
+    each; only packed bytes are gathered per scene. Returns ``scene_id``, ``content``.
+    """
+    def pack(pdf: pd.DataFrame) -> pd.DataFrame:
+        r0 = pdf.iloc[0]
+        return pd.DataFrame([(r0.scene_id, r0.brow, r0.W, r0.H, zlib.compress(_strip(pdf, 3).tobytes()))],
+                            columns=["scene_id", "brow", "W", "H", "strip"])
+
+    def build(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("brow")
+        r0 = pdf.iloc[0]
+        tags = [(t["tag"], t["type"], bytes(t["value"])) for t in r0.geo]
+        return pd.DataFrame([(r0.scene_id, tiff.encode(int(r0.W), int(r0.H), [bytes(s) for s in pdf["strip"]], CELL, tags))],
+                            columns=["scene_id", "content"])
+
+    packed = (raster.withColumn("brow", F.expr(f"y div {CELL}").cast("int"))
+              .select("scene_id", "brow", "W", "H", "x", "y", "width", "height", "bands", "data").groupBy("scene_id", "brow")
+              .applyInPandas(pack, "scene_id string, brow int, W int, H int, strip binary"))
+    return packed.join(geo, "scene_id").groupBy("scene_id").applyInPandas(build, "scene_id string, content binary")
+
+
 TILE_FILE_SCHEMA = T.StructType([
     T.StructField("scene_id", T.StringType()),
     T.StructField("tile_index", T.IntegerType()),

@@ -38,10 +38,14 @@ BLOCK_COLS = ["scene_id", "block_index", "x", "y", "width", "height", "bands", "
 # Clean blocks and scene extents
 # ---------------------------------------------------------------------------
 
+def declared_size() -> Column:
+    """Bytes that a row's payload should have; null beyond 64 bits."""
+    return F.try_multiply(F.col("width").cast("long") * F.col("height"), F.col("bands"))
+
+
 def is_good() -> Column:
     """A stored row is good when its payload is present and has the declared size."""
-    return F.col("data").isNotNull() & (
-        F.length("data") == F.col("width").cast("long") * F.col("height") * F.col("bands"))
+    return F.col("data").isNotNull() & F.coalesce(F.length("data") == declared_size(), F.lit(False))
 
 
 def chosen_blocks(blocks: DataFrame, latest: bool = True) -> DataFrame:
@@ -61,6 +65,44 @@ def chosen_blocks(blocks: DataFrame, latest: bool = True) -> DataFrame:
     return picked.select("b.*")
 
 
+def disjoint(blocks: DataFrame) -> DataFrame:
+    """Cut away what another block of the same scene covers: of two blocks that share
+    pixels, the one with the greater ``block_index`` keeps them.
+
+    Shared pixels are found from the blocks' bounds alone. Only blocks that lose some are
+    rewritten, as the rectangles that are left of them.
+    """
+    bounds = F.struct("block_index", "x", "y", "width", "height")
+    cells = lambda at, size: F.sequence(F.expr(f"{at} div {BLOCK}"), F.expr(f"({at} + {size} - 1) div {BLOCK}"))
+    places = (blocks.select("scene_id", bounds.alias("b"), F.explode(cells("y", "height")).alias("row"), "x", "width")
+              .select("scene_id", "b", "row", F.explode(cells("x", "width")).alias("col")))
+    crowded = places.groupBy("scene_id", "row", "col").agg(F.collect_set("b").alias("all")).where(F.size("all") > 1)
+    over = lambda b: F.filter("all", lambda o: (o["block_index"] > b["block_index"]) & (o["x"] < b["x"] + b["width"]) & (b["x"] < o["x"] + o["width"])
+                              & (o["y"] < b["y"] + b["height"]) & (b["y"] < o["y"] + o["height"]))
+    losers = (crowded.select("scene_id", F.explode(F.transform("all", lambda b: F.struct(b["block_index"].alias("block_index"), over(b).alias("over")))).alias("l"))
+              .select("scene_id", "l.block_index", F.explode("l.over").alias("o"))
+              .groupBy("scene_id", "block_index").agg(F.collect_set("o").alias("over")))
+
+    def cut(batches):
+        for rows in batches:
+            for r in rows.itertuples(index=False):
+                a = K.block_array(r.data, r.height, r.width, r.bands)
+                free = np.ones(a.shape[:2], bool)
+                for o in r.over:
+                    free[max(o["y"] - r.y, 0):max(o["y"] + o["height"] - r.y, 0), max(o["x"] - r.x, 0):max(o["x"] + o["width"] - r.x, 0)] = False
+                # Rows with the same free stretches make up rectangles.
+                tops = [0, *(np.flatnonzero((free[1:] != free[:-1]).any(axis=1)) + 1), len(free)]
+                left = []
+                for top, bottom in zip(tops, tops[1:]):
+                    turns = np.flatnonzero(np.diff(free[top].astype(np.int8), prepend=0, append=0))
+                    for x0, x1 in turns.reshape(-1, 2):
+                        left.append(r._replace(x=r.x + x0, y=r.y + top, width=x1 - x0, height=bottom - top, data=a[top:bottom, x0:x1].tobytes()))
+                yield pd.DataFrame(left, columns=rows.columns)[names]
+
+    names, keys = blocks.columns, ["scene_id", "block_index"]
+    return blocks.join(losers, keys, "left_anti").unionByName(blocks.join(losers, keys).mapInPandas(cut, blocks.schema))
+
+
 def extents(blocks: DataFrame) -> DataFrame:
     """Scene extent ``W = max(x + width)``, ``H = max(y + height)`` per scene.
 
@@ -285,21 +327,22 @@ def assemble_tiles(blocks: DataFrame, grid: str = "clamped", tile_size=512,
     flag = [F.col(kernel_col)] if kernel_col else [F.lit(True)]
     own = [c for c in (tile_size, overlap) if isinstance(c, str)]
     scene = ["scene_id", "W", "H", *dict.fromkeys(own)]
-    cols = [*scene, "x", "y", "width", "height", "bands", "data", "_apply"]
+    cols = [*scene, "block_index", "x", "y", "width", "height", "bands", "data", "_apply"]
     blocks = blocks.withColumn("_apply", *flag)
     # One empty block as large as its scene meets every tile.
     whole = blocks.select(*scene, "_apply").distinct().withColumns({
-        "x": F.lit(0), "y": F.lit(0), "width": F.col("W"), "height": F.col("H"), "bands": F.lit(3),
+        "block_index": F.lit(-1), "x": F.lit(0), "y": F.lit(0), "width": F.col("W"), "height": F.col("H"), "bands": F.lit(3),
         "data": F.lit(None).cast("binary")})
     pairs = block_tile_pairs(blocks.select(*cols).unionByName(whole), grid, tile_size, overlap).select(
-        "scene_id", "tile_index", "tx", "ty", "tw", "th", "W", "H",
+        "scene_id", "tile_index", "tx", "ty", "tw", "th", "W", "H", "block_index",
         "x", "y", "width", "height", "bands", "data", "_apply")
 
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
         r0 = pdf.iloc[0]
         tx, ty, tw, th = int(r0.tx), int(r0.ty), int(r0.tw), int(r0.th)
         tile = np.zeros((th, tw, 3), np.uint8)
-        for r in pdf[pdf.data.notna()].itertuples(index=False):
+        # Where blocks overlap, the greater index is on top.
+        for r in pdf[pdf.data.notna()].sort_values("block_index").itertuples(index=False):
             a = K.to_three_bands(K.block_array(r.data, int(r.height), int(r.width), int(r.bands)))
             _paste(tile, tx, ty, a, int(r.x), int(r.y))
         raw = tile.tobytes()
@@ -372,13 +415,15 @@ def tile_fragments(tiles: DataFrame) -> DataFrame:
 
 
 def original_fragments(blocks: DataFrame) -> DataFrame:
-    """Chosen blocks (with ``W, H``) as ``orig`` pieces keyed by their grid cell."""
+    """Chosen blocks (with ``W, H``) as ``orig`` pieces keyed by their grid cell; their
+    ``tile_index`` is the block's, the greatest being on top."""
+    index = F.col("block_index") if "block_index" in blocks.columns else F.lit(None)
     return blocks.select(
         "scene_id",
         (F.col("y") / CELL).cast("int").alias("brow"),
         (F.col("x") / CELL).cast("int").alias("bcol"),
         F.col("W").cast("int"), F.col("H").cast("int"), F.lit("orig").alias("kind"),
-        F.lit(None).cast("int").alias("tile_index"), F.lit(None).cast("int").alias("tx"),
+        index.cast("int").alias("tile_index"), F.lit(None).cast("int").alias("tx"),
         F.lit(None).cast("int").alias("ty"), F.lit(None).cast("int").alias("tw"),
         F.lit(None).cast("int").alias("th"),
         F.col("x").cast("int"), F.col("y").cast("int"), F.col("width").cast("int"),
@@ -426,7 +471,7 @@ def normalize_mode(mode: str) -> str:
 
 def blend(fragments: DataFrame, modes=("gaussian",), ratio: float = 0.5,
           threshold: int | None = None, keep_data: bool = True,
-          mode_col: str | None = None) -> DataFrame:
+          mode_col: str | None = None, keep_original: bool = False) -> DataFrame:
     """Blend overlapping tile pieces back into scene blocks, and score them.
 
     ``fragments``: ``tile`` pieces from :func:`tile_fragments`, optionally
@@ -444,8 +489,12 @@ def blend(fragments: DataFrame, modes=("gaussian",), ratio: float = 0.5,
     the moment sums ``n, Σx, Σy, Σx², Σy², Σxy`` (after 2x2 halving when the
     scene has more than ``threshold`` pixels) plus mismatch counts, which
     :func:`scene_metrics` adds up per scene. With ``mode_col`` each scene's
-    mode is read from that column of the pieces instead.
+    mode is read from that column of the pieces instead. ``keep_original`` adds the
+    cell's three-band ``original``.
     """
+    schema = BLENDED_SCHEMA
+    if keep_original:
+        schema = T.StructType([*BLENDED_SCHEMA.fields, T.StructField("original", T.BinaryType())])
     modes = [normalize_mode(m) for m in modes]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -455,7 +504,7 @@ def blend(fragments: DataFrame, modes=("gaussian",), ratio: float = 0.5,
         w, h = min(CELL, W - x0), min(CELL, H - y0)
         orig = np.zeros((h, w, 3), np.uint8)
         tiles = pdf[pdf.kind == "tile"].sort_values("tile_index")
-        for r in pdf[pdf.kind == "orig"].itertuples(index=False):
+        for r in pdf[pdf.kind == "orig"].sort_values("tile_index").itertuples(index=False):
             a = K.to_three_bands(K.block_array(r.data, int(r.height), int(r.width), int(r.bands)))
             _paste(orig, x0, y0, a, int(r.x), int(r.y))
         factor = 2 if threshold is not None and W * H > threshold else 1
@@ -488,10 +537,11 @@ def blend(fragments: DataFrame, modes=("gaussian",), ratio: float = 0.5,
                 "W": W, "H": H, "x": x0, "y": y0, "width": w, "height": h,
                 "data": out.tobytes() if keep_data else None,
                 "n": m[0], "sx": m[1], "sy": m[2], "sxx": m[3], "syy": m[4], "sxy": m[5],
-                "mismatch": int((diff > 0).sum()), "max_abs_error": int(diff.max(initial=0))})
-        return pd.DataFrame(rows, columns=[f.name for f in BLENDED_SCHEMA.fields])
+                "mismatch": int((diff > 0).sum()), "max_abs_error": int(diff.max(initial=0)),
+                "original": orig.tobytes() if keep_original else None})
+        return pd.DataFrame(rows, columns=schema.names)
 
-    return fragments.groupBy("scene_id", "brow", "bcol").applyInPandas(run, BLENDED_SCHEMA)
+    return fragments.groupBy("scene_id", "brow", "bcol").applyInPandas(run, schema)
 
 
 # ---------------------------------------------------------------------------
@@ -509,6 +559,7 @@ HALO_SCHEMA = T.StructType([
     T.StructField("width", T.IntegerType()),
     T.StructField("height", T.IntegerType()),
     T.StructField("bands", T.IntegerType()),
+    T.StructField("block_index", T.IntegerType()),
     T.StructField("data", T.BinaryType()),
 ])
 
@@ -520,7 +571,7 @@ def halo_pieces(blocks: DataFrame, halo: int) -> DataFrame:
     Only the strips a neighbour needs travel, so the shuffle carries about
     ``1 + 4 * halo / CELL`` times the raster instead of nine copies.
     """
-    src = blocks.select("scene_id", "W", "H", "x", "y", "width", "height", "bands", "data")
+    src = blocks.select("scene_id", "W", "H", "x", "y", "width", "height", "bands", "block_index", "data")
 
     def emit(it):
         for pdf in it:
@@ -546,7 +597,7 @@ def halo_pieces(blocks: DataFrame, halo: int) -> DataFrame:
                         for k, v in (("scene_id", r.scene_id), ("brow", tr), ("bcol", tc),
                                      ("W", W), ("H", H), ("x", px0), ("y", py0),
                                      ("width", px1 - px0), ("height", py1 - py0),
-                                     ("bands", b), ("data", np.ascontiguousarray(piece).tobytes())):
+                                     ("bands", b), ("block_index", r.block_index), ("data", np.ascontiguousarray(piece).tobytes())):
                             out[k].append(v)
             yield pd.DataFrame(out, columns=[f.name for f in HALO_SCHEMA.fields])
 
@@ -559,7 +610,7 @@ def cell_anchors(ext: DataFrame) -> DataFrame:
         "scene_id", F.col("brow").cast("int"), F.col("bcol").cast("int"),
         F.col("W").cast("int"), F.col("H").cast("int"), F.col("x").cast("int"),
         F.col("y").cast("int"), F.lit(0).alias("width"), F.lit(0).alias("height"),
-        F.lit(3).alias("bands"), F.lit(None).cast("binary").alias("data"))
+        F.lit(3).alias("bands"), F.lit(None).cast("int").alias("block_index"), F.lit(None).cast("binary").alias("data"))
 
 
 FILTERED_SCHEMA = T.StructType([
@@ -607,9 +658,7 @@ def neighbourhood_filter(blocks: DataFrame, ext: DataFrame, op: str,
         mr, mb = min(halo, W - x0 - w), min(halo, H - y0 - h)
         edges = (y0 - mt == 0, y0 + h + mb == H, x0 - ml == 0, x0 + w + mr == W)
         win = np.zeros((mt + h + mb, ml + w + mr, 3), np.uint8)
-        for r in pdf.itertuples(index=False):
-            if r.data is None:
-                continue
+        for r in pdf[pdf.data.notna()].sort_values("block_index").itertuples(index=False):
             a = K.to_three_bands(K.block_array(r.data, int(r.height), int(r.width), int(r.bands)))
             _paste(win, x0 - ml, y0 - mt, a, int(r.x), int(r.y))
         out = fn(win, (mt, mb, ml, mr), edges)
@@ -691,7 +740,7 @@ def compare_rasters(first: DataFrame, second: DataFrame, ext: DataFrame) -> Data
         x0, y0 = int(r0.bcol) * CELL, int(r0.brow) * CELL
         shape = (min(CELL, int(r0.H) - y0), min(CELL, int(r0.W) - x0), 3)
         sides = {"first": np.zeros(shape, np.uint8), "second": np.zeros(shape, np.uint8)}
-        for r in pdf[pdf.kind != "gap"].itertuples(index=False):
+        for r in pdf[pdf.kind != "gap"].sort_values("tile_index").itertuples(index=False):
             a = K.to_three_bands(K.block_array(r.data, int(r.height), int(r.width), int(r.bands)))
             _paste(sides[r.kind], x0, y0, a, int(r.x), int(r.y))
         m = K.moments(sides["first"], sides["second"])

@@ -21,6 +21,7 @@ from scenery.functions import grid as G
 from scenery.functions import kernels as K
 from scenery.operators import inference as Inf
 from scenery.operators import iolog as IO
+from scenery.operators import msssim as MS
 from scenery.operators import rasters as R
 from scenery.plans.rasters import scene_raster
 from scenery.session import run_dir
@@ -44,7 +45,7 @@ def grid_info(ext: DataFrame, tile_size: int, overlap: int) -> DataFrame:
 def enhance_cells(raster: DataFrame, tile_size: int = 512, overlap: int = 32,
                   ratio: float = 0.5, threshold: int | None = THRESHOLD,
                   kernel=K.enhance_classic, mode: str = "gaussian",
-                  tiles: DataFrame | None = None) -> DataFrame:
+                  tiles: DataFrame | None = None, keep_original: bool = False) -> DataFrame:
     """Enhanced output cells of every scene with a valid grid, with moments
     against the original. ``raster``: chosen blocks with ``W, H``. ``tiles``: the
     enhanced tiles, where a model has made them; otherwise ``kernel`` does."""
@@ -54,49 +55,47 @@ def enhance_cells(raster: DataFrame, tile_size: int = 512, overlap: int = 32,
         F.expr(G.clamped_valid("W", "t", overlap)) & F.expr(G.clamped_valid("H", "t", overlap))
     ).drop("t")
     frags = R.tile_fragments(tiles).unionByName(R.original_fragments(valid))
-    return R.blend(frags, modes=(mode,), ratio=ratio, threshold=threshold)
+    return R.blend(frags, modes=(mode,), ratio=ratio, threshold=threshold, keep_original=keep_original)
 
 
-def _write_store(spark, store, originals: DataFrame, enhanced: DataFrame, date: dt.date,
-                 user: str = "spark"):
-    """Write originals and results; return access-log entries and an error text."""
-    t0 = time.time()
-    err = None
+def _write_store(store, rasters: dict[str, DataFrame], date: dt.date) -> tuple[str | None, dict[str, float]]:
+    """Write the rasters of each kind; return an error text and how many
+    milliseconds each took."""
+    took = {}
     try:
-        S.write_scene_blocks(originals, store, "original", date)
-        S.write_scene_blocks(enhanced, store, "enhanced", date)
+        for kind, blocks in rasters.items():
+            t0 = time.time()
+            S.write_scene_blocks(blocks, store, kind, date)
+            took[kind] = (time.time() - t0) * 1000.0
     except Exception as e:  # the metrics are kept even when the store fails
-        err = f"{type(e).__name__}: {e}"
-    return err, (time.time() - t0) * 1000.0
-
-
-def _log_writes(spark, store, scenes: DataFrame, date, duration_ms: float, err: str | None,
-                user: str = "spark") -> None:
-    """Append one access-log entry per stored scene folder and record file."""
-    ok = F.lit(err is None)
-    e = F.lit(err).cast("string")
-    per = scenes.select(
-        F.explode(F.array(
-            F.struct(S.scene_path_col(store, date, F.col("scene_id"), "original").alias("path"),
-                     F.col("bytes").alias("size_bytes")),
-            F.struct(S.scene_path_col(store, date, F.col("scene_id"), "enhanced").alias("path"),
-                     F.col("bytes").alias("size_bytes")))).alias("w"))
-    entries = per.select(
-        F.current_timestamp().alias("timestamp"), F.lit("write").alias("operation"),
-        F.col("w.path").alias("path"), F.col("w.size_bytes").cast("long").alias("size_bytes"),
-        F.lit(duration_ms).alias("duration_ms"), ok.alias("success"),
-        F.when(~ok, e).alias("error"), F.lit(user).alias("user"))
-    IO.append_entries(entries, f"{store}/io_log")
+        return f"{type(e).__name__}: {e}", took
+    return None, took
+
+
+def _log_writes(store, rasters: dict[str, DataFrame], took: dict[str, float], date, err: str | None, user: str = "spark") -> None:
+    """Append one access-log entry per scene folder: the bytes of its samples, and how
+    long the write of all scenes of its kind took. What was not written after an error
+    is logged as failed."""
+    for kind, blocks in rasters.items():
+        ok = kind in took
+        entries = blocks.groupBy("scene_id").agg(F.sum(F.length("data")).alias("size_bytes")).select(
+            F.current_timestamp().alias("timestamp"), F.lit("write").alias("operation"),
+            S.scene_path_col(store, date, F.col("scene_id"), kind).alias("path"), F.col("size_bytes").cast("long"),
+            F.lit(took.get(kind)).cast("double").alias("duration_ms"), F.lit(ok).alias("success"),
+            F.lit(None if ok else err).cast("string").alias("error"), F.lit(user).alias("user"))
+        IO.append_entries(entries, f"{store}/io_log")
 
 
 def _records(scenes: DataFrame, store: str, date, tile_size, overlap, model, infer_s, total_s):
-    """Run records: all keys present; shapes and metrics only where known."""
-    ok = F.col("status") == "ok"
+    """Run records: all keys present; shapes and metrics only where known. Paths are
+    given for images that were stored; a scene without a tile grid has no result."""
+    stored = (F.col("status") == "ok") & F.col("store_error").isNull()
+    ok = (F.col("status") == "ok") & F.col("valid")
     shape = F.when(F.col("W").isNotNull(), F.array(F.col("H"), F.col("W"), F.lit(3)))
     return scenes.select(
         F.col("scene_id").alias("image_id"),
-        F.when(ok, S.scene_path_col(store, date, F.col("scene_id"), "original")).alias("original_path"),
-        F.when(ok & F.col("store_error").isNull(),
+        F.when(stored, S.scene_path_col(store, date, F.col("scene_id"), "original")).alias("original_path"),
+        F.when(stored & ok,
                S.scene_path_col(store, date, F.col("scene_id"), "enhanced")).alias("enhanced_path"),
         F.lit(S.records_path(store, date)).alias("metadata_path"),
         shape.cast("array<int>").alias("original_shape"),
@@ -107,8 +106,8 @@ def _records(scenes: DataFrame, store: str, date, tile_size, overlap, model, inf
         F.lit(model).alias("model"), F.lit(False).alias("use_mock"),
         F.when(ok, F.struct("psnr_db", "ssim")).alias("metrics"),
         F.current_timestamp().alias("processed_at_utc"),
-        F.when(~ok, F.coalesce(F.col("reason"), F.lit("failed")))
-        .otherwise(F.coalesce("store_error", "tile_error")).alias("error"),
+        F.when(F.col("status") != "ok", F.coalesce(F.col("reason"), F.lit("failed")))
+        .when(~F.col("valid"), "too small for the tile grid").otherwise(F.coalesce("store_error", "tile_error")).alias("error"),
         (F.size("failed_tiles") > 0).alias("local_fallback"),
         F.col("outcome").alias("status"), "failed_tiles")
 
@@ -144,8 +143,8 @@ def run_enhancement(spark: SparkSession, raster: DataFrame, ext: DataFrame, scen
     enhanced = cells.select("scene_id", (F.col("brow") * per_row + F.col("bcol")).cast("int")
                             .alias("block_index"), "x", "y", "width", "height",
                             F.lit(3).alias("bands"), "data")
-    store_err, dur = _write_store(spark, store, raster, enhanced, date)
-    sizes = raster.groupBy("scene_id").agg(F.sum(F.length("data")).alias("bytes"))
+    rasters = {"original": raster, "enhanced": enhanced}
+    store_err, took = _write_store(store, rasters, date)
     out = (scenes.join(info.select("scene_id", "valid", "num_tiles"), "scene_id", "left")
            .join(metrics.select("scene_id", "psnr_db", "ssim"), "scene_id", "left")
            .withColumn("store_error", F.when(F.col("status") == "ok", F.lit(store_err).cast("string"))))
@@ -160,8 +159,7 @@ def run_enhancement(spark: SparkSession, raster: DataFrame, ext: DataFrame, scen
                          .when(~F.col("valid"), "rejected").when(n_failed == 0, "ok")
                          .when(n_failed < F.col("num_tiles"), "partial").otherwise("failed"))
     out = out.checkpoint()
-    _log_writes(spark, store, out.where("status = 'ok'").join(sizes, "scene_id"), date, dur,
-                store_err)
+    _log_writes(store, rasters, took, date, store_err)
     total_s = time.time() - t0
     S.write_run_records(_records(out, store, date, tile_size, overlap, model, infer_s, total_s),
                         store, date)
@@ -191,6 +189,13 @@ def enhance_block_scenes(spark: SparkSession, folder: str, store: str | None = N
                       F.when(F.col("valid"), F.col("ssim")).alias("ssim"))
 
 
+def ms_ssim(spark: SparkSession, folder: str) -> DataFrame:
+    """Multi-scale structural similarity of each stored scene and its enhanced version;
+    null where a side is too short for the smallest scale."""
+    raster, ext = scene_raster(spark, folder)
+    return ext.select("scene_id").join(MS.ms_ssim(enhance_cells(raster, keep_original=True)), "scene_id", "left")
+
+
 # -- image files ----------------------------------------------------------------------
 
 def screen_files(files: DataFrame, min_side=I.MIN_SIDE, max_side=I.MAX_SIDE,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scenery.operators.rasters import BLOCK_COLS, is_good
+from scenery.operators.rasters import BLOCK_COLS, declared_size, is_good
 from scenery.session import run_dir
 from scenery.sources import upsert as U
 from scenery.sources.tables import read_table
@@ -44,11 +44,11 @@ def block_order():
 
 
 def quarantine_reason():
+    expected = declared_size()
     return (F.when(F.col("data").isNull(), "null data")
-            .when(F.length("data") != F.col("width") * F.col("height") * F.col("bands"),
-                  F.concat(F.lit("payload of "), F.length("data").cast("string"),
-                           F.lit(" bytes, expected "),
-                           (F.col("width") * F.col("height") * F.col("bands")).cast("string"))))
+            .when(expected.isNull() | (F.length("data") != expected),
+                  F.concat(F.lit("payload of "), F.length("data").cast("string"), F.lit(" bytes, expected "),
+                           F.coalesce(expected.cast("string"), F.lit("more than can be stored")))))
 
 
 def load_blocks(raw: DataFrame, store: str, batch_id: int | None = None) -> None:

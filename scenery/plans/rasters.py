@@ -52,19 +52,9 @@ def scene_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def unpack_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """One row per stored sample of the chosen blocks (bands as stored).
 
-    Where two chosen blocks start at the same pixel, the greater
-    ``block_index`` wins.
+    Where two chosen blocks share pixels, the greater ``block_index`` wins.
     """
-    kept = R.chosen_blocks(raw_blocks(spark, folder))
-    # Only the rare losers are joined back, by their keys.
-    keys = kept.select("scene_id", "x", "y", "block_index")
-    shared = (keys.groupBy("scene_id", "x", "y")
-              .agg(F.max("block_index").alias("top"), F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") > 1))
-    losers = keys.join(shared, ["scene_id", "x", "y"]).where(
-        F.col("block_index") < F.col("top")).select("scene_id", "block_index")
-    kept = kept.join(losers, ["scene_id", "block_index"], "left_anti")
-    return R.explode_samples(kept)
+    return R.explode_samples(R.disjoint(R.chosen_blocks(raw_blocks(spark, folder))))
 
 
 def crop(spark: SparkSession, folder: str, x0: int = 0, y0: int = 0, w: int = 256,
@@ -81,7 +71,7 @@ def crop(spark: SparkSession, folder: str, x0: int = 0, y0: int = 0, w: int = 25
         (F.col("x") < x0 + w) & (F.col("x") + F.col("width") > x0)
         & (F.col("y") < y0 + h) & (F.col("y") + F.col("height") > y0)).select("scene_id", "block_index").distinct()
     kept = R.chosen_blocks(raw.join(met, ["scene_id", "block_index"], "left_semi"))
-    return R.explode_samples(kept, window=(x0, y0, w, h))
+    return R.explode_samples(R.disjoint(kept), window=(x0, y0, w, h))
 
 
 def tensor_convert(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,6 +43,12 @@ def put_bytes(uri: str, content: bytes) -> None:
         out.write(content)
 
 
+def file_size(uri: str) -> int | None:
+    """Length of a stored file; None if there is none."""
+    f, path = _fs(uri)
+    return f.get_file_info(path).size
+
+
 def copy_file(source: str, target: str, chunk: int = 8 << 20) -> None:
     """Copy a file of any size in pieces, creating parent folders."""
     f, path = _fs(source)
@@ -54,8 +60,9 @@ def copy_file(source: str, target: str, chunk: int = 8 << 20) -> None:
 
 
 def write_files(df: DataFrame, path_col: str = "path", content_col: str = "content",
-                user: str = "spark") -> DataFrame:
-    """Write one file per row; returns one access-log entry per file.
+                user: str = "spark", confirm: bool = False) -> DataFrame:
+    """Write one file per row; returns one access-log entry per file. With ``confirm``,
+    a write counts as done only if the file then has its full length.
 
     Lazy like any DataFrame: the files are written when the result is
     computed (for example when it is appended to the access log).
@@ -70,6 +77,8 @@ def write_files(df: DataFrame, path_col: str = "path", content_col: str = "conte
                 err = None
                 try:
                     put_bytes(p, bytes(c))
+                    if confirm and (length := file_size(p)) != len(c):
+                        raise OSError(f"{length} of {len(c)} bytes written")
                 except Exception as e:  # a failed write becomes a status row
                     err = f"{type(e).__name__}: {e}"
                 rows.append({"timestamp": pd.Timestamp.now(tz="UTC"), "operation": "write",

@@ -8,11 +8,12 @@ import tempfile
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from oracle import duck, duck_rows, norm, spark_rows
 from scenery.functions import png
-from scenery.functions.params import resolve
+from scenery.functions.params import resolve, resolve_column
 from scenery.plans import jobs, uploads
 from scenery.plans.sql import oracle_queries
 from scenery.streaming import streams
@@ -196,3 +197,10 @@ def test_audit_log_appends_only_new_entries(spark, folder):
                    for d, _, fs in os.walk(log_dir) for f in fs if f.endswith(".json")}
     # Earlier files are kept as they were.
     assert set(files_before) <= files_after
+
+
+def test_no_parameter_text_stops_the_job(spark):
+    # Made-up texts that name half a character, or a number of 5,000 digits.
+    texts = ['{"blending": "\\ud800"}', '{"tile_size": ' + "9" * 5000 + "}", '{"tile_size": 1e400}', '{"tile_size": 64}']
+    rows = spark.createDataFrame([(t,) for t in texts], "params string").select(resolve_column(F.col("params")).alias("p")).collect()
+    assert [(r.p.tile_size, r.p.problem) for r in rows] == [(512, "blending"), (512, None), (512, None), (64, None)]

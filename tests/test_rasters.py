@@ -4,9 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from scenery.functions import kernels as K
+from scenery.plans import ingest
 from scenery.plans import rasters as P
 
 
@@ -176,3 +178,38 @@ def test_unpack_blocks_matches_rows(spark, small_folder):
                 for x in range(r.width):
                     want[(r.scene_id, b, r.y + y, r.x + x)] = int(a[y, x, b])
     assert got == want
+
+
+def made_up_blocks(spark, rows):
+    """Blocks of one value each, made up for the test: index, x, y, width, height, value."""
+    return spark.createDataFrame(
+        [("s", i, x, y, w, h, 1, bytes([v]) * (w * h), None) for i, x, y, w, h, v in rows],
+        "scene_id string, block_index int, x int, y int, width int, height int, bands int, data binary, ingested_at timestamp")
+
+
+def test_overlapping_blocks_give_each_pixel_once(spark, scratch):
+    rng = np.random.default_rng(2)
+    rows = [(i, *map(int, rng.integers(0, 150, 2)), *map(int, rng.integers(1, 65, 2)), i + 1) for i in range(40)]
+    made_up_blocks(spark, rows).withColumn("ingested_at", F.current_timestamp()).write.parquet(f"{scratch}/scene_blocks.parquet")
+    want = {}
+    for _, x, y, w, h, v in rows:
+        want |= {(b, a): v for b in range(y, y + h) for a in range(x, x + w)}
+    got = P.unpack_blocks(spark, scratch).collect()
+    assert len(got) == len(want) and {(r.y, r.x): r.v for r in got} == want
+    cut = P.crop(spark, scratch, 20, 30, 90, 70).collect()
+    inside = {(y - 30, x - 20): v for (y, x), v in want.items() if 30 <= y < 100 and 20 <= x < 110}
+    assert len(cut) == len(inside) and {(r.y, r.x): r.v for r in cut} == inside
+    whole = {(r.y, r.x): r.v for r in P.median_filter(spark, scratch).where("band = 0").collect()}
+    raster = np.zeros((max(y for y, _ in want) + 1, max(x for _, x in want) + 1, 3), np.uint8)
+    for (y, x), v in want.items():
+        raster[y, x] = v
+    filtered = brute.median3(raster)
+    assert all(v == filtered[y, x, 0] for (y, x), v in whole.items())
+
+
+def test_oversized_block_is_quarantined(spark, scratch):
+    rows = [("s", 0, 0, 0, 2, 2, 1, b"abcd", None), ("s", 1, 2, 0, 100_000, 100_000, 1, b"x", None), ("s", 2, 4, 0, 2**31 - 1, 2**31 - 1, 2**31 - 1, b"x", None)]
+    spark.createDataFrame(rows, made_up_blocks(spark, [(0, 0, 0, 1, 1, 1)]).schema).withColumn("ingested_at", F.current_timestamp()).write.parquet(f"{scratch}/scene_blocks.parquet")
+    assert [r.block_index for r in ingest.ingest_scene_blocks(spark, scratch, store=f"{scratch}/store").collect()] == [0]
+    assert {r.reason for r in spark.read.parquet(f"{scratch}/store/quarantine").collect()} == {
+        "payload of 1 bytes, expected 10000000000", "payload of 1 bytes, expected more than can be stored"}
