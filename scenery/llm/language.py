@@ -3,7 +3,7 @@
 Each language gets an interpolated Kneser-Ney model of four-letter sequences,
 counted over all labelled texts. A text has the language whose model needs the
 fewest nats per character. Texts are lower-cased; whatever stands between
-letters counts as one gap. Letter sequences are packed into integers, 12 bits a
+letters counts as one gap. Letter sequences are packed into integers, 16 bits a
 letter, so that a model is a few sorted arrays, searched by bisection.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +24,7 @@ from scenery.llm.graph import stored
 from scenery.llm.words import BASE, chunks
 
 ORDER = 4
-BITS = 12
+BITS = 16
 #: Ranks of quantiles are right to one in so many texts.
 ACCURACY = 100_000
 #: Letters from which on a text's cost is as steady as it gets.
@@ -36,14 +36,14 @@ _TABLE_BITS = 19
 
 @lru_cache(1)
 def _letters() -> np.ndarray:
-    """For each code point, the class of its lower-case letter, or 0. Letters
-    beyond the first few thousand code points share classes."""
+    """For each code point, the 16-bit code of its lower-case letter, or 0. The rare
+    letters beyond 16 bits share the 6,400 codes that stand for no character."""
     out = np.zeros(sys.maxunicode + 1, np.uint16)
     for i in range(sys.maxunicode + 1):
         c = chr(i)
         if c.isalpha():
             low = ord(c.lower()[0])
-            out[i] = low if low < 4000 else 4000 + low % 95
+            out[i] = low if low < 1 << 16 else 0xE000 + low % 6400
     return out
 
 
@@ -107,6 +107,12 @@ class Level(NamedTuple):
     rest: np.ndarray
 
 
+def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted sequences, each once, with their counts."""
+    codes, at = np.unique(codes.astype(np.uint64), return_inverse=True)
+    return codes, np.bincount(at, counts, len(codes))
+
+
 def _levels(codes: np.ndarray, counts: np.ndarray) -> list[Level]:
     """Kneser-Ney levels, highest order first. Lower orders count in how many
     different contexts a sequence was seen, not how often."""
@@ -196,28 +202,38 @@ def _identify(shared):
 def train_languages(labelled: DataFrame) -> Models:
     """Fit a model to each ``lang`` of ``labelled`` (``text``, ``lang``); rows with
     a null are left out. All texts and all their sequences count, so a model grows
-    with the number of different sequences in the language. Rejection is calibrated
-    on all texts as well, so a rare language has its own limit."""
-    labelled = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
-    counts = stored(labelled.mapInArrow(_count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")))
+    with the number of different sequences in the language.
+
+    Rejection is calibrated on all texts as well, by models that have not seen them: the
+    texts are halved by a hash, and each half is scored with what the other one teaches.
+    A language that shows no unseen text of its own this way rejects nothing.
+    """
+    half = F.pmod(F.xxhash64("text"), F.lit(2)).cast("string")
+    labelled = (labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
+                .where("text is not null and lang is not null").withColumn("half", half))
+    counts = stored(labelled.select("text", F.concat("half", "lang").alias("lang")).mapInArrow(_count, "lang string, code long, n long")
+                    .groupBy(F.substring("lang", 1, 1).alias("half"), F.expr("substring(lang, 2)").alias("lang"), "code").agg(F.sum("n").alias("n")))
     langs = sorted(r.lang for r in counts.select("lang").distinct().collect())
-    levels = []
+    models = {which: Models(langs, [], np.zeros(len(langs)), np.full(len(langs), np.inf)) for which in ("0", "1", "")}
     for lang in langs:
-        every = counts.where(F.col("lang") == lang).select("code", "n").toArrow().sort_by("code")
-        levels.append(_levels(every["code"].to_numpy().astype(np.uint64), every["n"].to_numpy().astype(np.float64)))
-    models = Models(langs, levels, np.zeros(len(langs)), np.full(len(langs), np.inf))
+        every = counts.where(F.col("lang") == lang).select("half", "code", "n").toArrow()
+        halves, codes, n = (every[c].to_numpy() for c in every.column_names)
+        for which, model in models.items():
+            own = halves == which if which else np.ones(len(codes), bool)
+            model.levels.append(_levels(*_summed(codes[own], n[own])))
     if langs:
         # Dealt out anew, so that storing the scores does not repeat the scoring.
-        scored = stored(identify_languages(labelled, models, ["lang"]).where("n_letters > 0")
-                        .select("lang_pred", "nats", "n_letters").repartition("nats", "n_letters"))
-        usual = scored.groupBy("lang_pred").agg(F.percentile_approx("nats", 0.5, ACCURACY).alias("usual"))
+        unseen = reduce(DataFrame.unionByName, (identify_languages(labelled.where(F.col("half") == which), models[other], ["lang"])
+                                                for which, other in ("01", "10")))
+        scored = stored(unseen.where("n_letters > 0 and lang = lang_pred").select("lang", "nats", "n_letters").repartition("nats", "n_letters"))
+        usual = scored.groupBy("lang").agg(F.percentile_approx("nats", 0.5, ACCURACY).alias("usual"))
         excess = (F.col("nats") - F.col("usual")) * F.sqrt(F.least("n_letters", F.lit(FULL_LENGTH)))
-        limits = (scored.join(F.broadcast(usual), "lang_pred").groupBy("lang_pred")
+        limits = (scored.join(F.broadcast(usual), "lang").groupBy("lang")
                   .agg(F.first("usual").alias("usual"), F.percentile_approx(excess, 0.999, ACCURACY).alias("excess")))
         for limit in limits.collect():
-            k = langs.index(limit.lang_pred)
-            models.usual[k], models.excess[k] = limit.usual, 1.5 * max(1.0, limit.excess)
-    return models
+            k = langs.index(limit.lang)
+            models[""].usual[k], models[""].excess[k] = limit.usual, 1.5 * max(1.0, limit.excess)
+    return models[""]
 
 
 def identify_languages(docs: DataFrame, models: Models, carry: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -72,7 +72,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """``(kind, start, end, score)`` of the personal data in one text, by kind and
     start, in code points."""
     found = [("email", a, b) for a, b in _emails(text)] if "@" in text else []
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 13 and 13 <= len(d := _digits(m[0])) <= 19 and luhn(d):
             found.append(("card", *m.span()))

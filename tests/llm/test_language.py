@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from scenery.llm.language import BITS, Models, _excess, _levels, identify_languages, sequences, train_languages
+from scenery.llm.language import BITS, Models, _levels, identify_languages, sequences, train_languages
 
 #: Invented languages: syllables that texts are made of.
 SYLLABLES = {"aa": "ka to mi re su no ha".split(), "bb": "ber sch eng ung lich auf".split(), "cc": "éau que tion ment leç".split()}
@@ -40,17 +41,29 @@ def test_models_hold_every_sequence(spark):
         assert all(np.array_equal(a, b) for a, b in zip(got, expected, strict=True))
 
 
-def test_rare_language_has_its_own_limit(spark):
-    """Few texts among many of another language all count for the limit."""
-    rng = random.Random(4)
-    rows = [(i, text(rng, "aa", 4), "aa") for i in range(12_000)] + [(i, text(rng, "cc", rng.randint(1, 60)), "cc") for i in range(12_000, 12_040)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    models = train_languages(docs)
-    own = [r for r in identify_languages(docs, models, ["lang"]).collect() if r.lang_pred == "cc"]
-    cost, length = (np.array([r[c] for r in own]) for c in ("nats", "n_letters"))
-    k = models.langs.index("cc")
-    assert models.usual[k] == np.sort(cost)[(len(cost) - 1) // 2]
-    assert np.isclose(models.excess[k], 1.5 * max(1, _excess(cost, length, models.usual[k]).max()))
+@pytest.mark.parametrize("known", [1, 3, 10])
+def test_clean_texts_of_a_rare_language_stay(spark, known):
+    """Limits come from texts that the models have not seen, however few there are."""
+    rng = random.Random(known)
+    rows = [(text(rng, "aa"), "aa") for _ in range(400)] + [(text(rng, "cc"), "cc") for _ in range(known)]
+    models = train_languages(spark.createDataFrame(rows, "text string, lang string"))
+    clean = spark.createDataFrame([(i, text(rng, "cc")) for i in range(200)], "doc_id long, text string")
+    got = identify_languages(clean, models).collect()
+    assert all(r.lang_pred == "cc" for r in got) and sum(r.rejected for r in got) <= 2
+
+
+def test_every_letter_counts(spark):
+    """Letters of large scripts are told apart, those beyond 16 bits included."""
+    rng = random.Random(5)
+    scripts = {"zh": range(0x4E00, 0x4E40), "ja": range(0x4E40, 0x4E80), "ko": range(0xAC00, 0xAC40), "old": range(0x20000, 0x20040)}
+    make = lambda lang: "".join(chr(rng.choice(scripts[lang])) for _ in range(60))
+    rows = [(make(lang), lang) for lang in scripts for _ in range(40)]
+    models = train_languages(spark.createDataFrame(rows, "text string, lang string"))
+    new = [(i, make(lang)) for i, lang in enumerate([*scripts] * 10)]
+    got = {r.doc_id: r for r in identify_languages(spark.createDataFrame(new, "doc_id long, text string"), models).collect()}
+    assert [got[i].lang_pred for i, _ in new] == [*scripts] * 10
+    codes = sequences(pa.array([chr(c) for s in scripts.values() for c in s], pa.large_string()))[0]
+    assert len(np.unique(codes)) == 4 * 64
 
 
 def test_empty_tables(spark, documents):

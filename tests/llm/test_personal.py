@@ -53,3 +53,9 @@ def test_table(documents):
     got = sorted((str(r.doc_id), [(s.kind, s.start, s.end) for s in r.spans]) for r in find_personal_data(documents(rows)).collect())
     assert got == [("1", []), ("2", []), ("3", [("email", 0, 6)]), ("3", [("email", 0, 6)]), ("None", [("ip", 0, 7)])]
     assert find_personal_data(documents([])).count() == 0
+
+
+def test_long_address_part(documents):
+    rows = [(1, "0" * 5000 + ".1.1.1 and 1." + "9" * 5000 + ".1.1"), (2, "at 10.0.0.1")]
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans if s.kind == "ip"] for r in find_personal_data(documents(rows)).collect()}
+    assert got == {1: [("ip", 0, 5006)], 2: [("ip", 3, 11)]}

@@ -34,3 +34,29 @@ def test_rows_without_id_and_repeated_ids(spark, scratch):
                                  "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.mixed(spark, corpus_pipeline.one_of_each(spark, docs, scratch), scratch).collect()
     assert sorted(r.text for r in kept) == sorted({t for _, t in rows})
+
+
+def test_near_copies_go_by_row_and_other_columns_stay(spark, scratch):
+    """A reused ``doc_id``, and columns named like those that the operators add."""
+    rng = random.Random(7)
+    line = lambda: " ".join("".join(rng.choices(["ka", "to", "mi", "re", "su"], k=rng.randint(1, 4))) for _ in range(20))
+    rows = {i: line() for i in range(40)}
+    extra = ["score", "nats", "n_letters", "rejected", "lang_pred", "n_lines", "n_removed", "matches", "version", "document", "size"]
+    rows = [*rows.items(), (7, rows[3]), (90, rows[5])]
+    docs = spark.createDataFrame([(i, t, "aa", "s", len(t), *[f"{c}{i}" for c in extra]) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} string" for c in extra))
+    spark.createDataFrame([(1, line())], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    one = corpus_pipeline.one_of_each(spark, docs, scratch).collect()
+    assert sorted(r.text for r in one) == sorted({t for _, t in rows})
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, scratch)
+        got = docs.collect()
+        assert docs.columns[:5 + len(extra)] == ["doc_id", "text", "lang", "source", "n_chars", *extra] and got, name
+        assert all(r[c] == f"{c}{r.doc_id}" for r in got for c in extra), name
+
+
+def test_empty_table(spark, scratch):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([], schema).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
