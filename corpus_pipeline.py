@@ -18,39 +18,50 @@ from scenery.session import run_dir
 from scenery.sources.tables import read_table
 
 
+# Operators name columns of their own. A stage therefore hands them a document's other
+# columns in one column, ``document``, and they come back unchanged.
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are in none of the languages; name missing languages."""
-    found = identify_languages(docs, train_languages(docs), docs.columns)
-    return found.where(~F.col("rejected")).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("document"))
+    found = identify_languages(rows, train_languages(docs), ["document"]).where(~F.col("rejected"))
+    named = F.col("document").withField("lang", F.coalesce("document.lang", "lang_pred"))
+    return found.select(named.alias("document")).select("document.*")
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Delete runs of lines that stood in the corpus before, and documents of which
     nothing is left."""
-    return (remove_repeated_lines(docs, carry=docs.columns)
-            .where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
+    rows = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+    kept = remove_repeated_lines(rows, carry=["document"]).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return kept.select(*(changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates, and of equal rows one."""
-    copies = similar_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """Keep one document of each group of near-duplicates, and of equal rows one. Texts that
+    share a ``doc_id`` are documents of their own."""
+    version = F.xxhash64("doc_id", "text")
+    copies = similar_documents(docs.select(version.alias("doc_id"), "text")).where("doc_id <> component_id").select(F.col("doc_id").alias("copy"))
+    return docs.join(copies, version == F.col("copy"), "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain items of the benchmark."""
-    return find_leaks(docs, read_table(spark, folder, "benchmark")).where(F.size("matches") == 0).select(*docs.columns)
+    rows = docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+    clean = find_leaks(rows, read_table(spark, folder, "benchmark")).where(F.size("matches") == 0)
+    return clean.select(*(F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the mix takes, and how many words of each (``taken``)."""
     docs = docs.drop("taken")
-    known = docs.withColumn("version", F.xxhash64("doc_id", "text"))
-    taken = (mix_sources(known, cycled_weights(docs), carry=["version"]).where("taken > 0")
-             .select(F.col("doc_id").alias("of_doc"), F.col("version").alias("of_version"), "taken"))
-    return (known.join(taken, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("version") == F.col("of_version")))
-            .select(*docs.columns, "taken"))
+    version = F.xxhash64("doc_id", "text").alias("version")
+    taken = (mix_sources(docs.select("doc_id", "text", "source", version), cycled_weights(docs), carry=["version"])
+             .where("taken > 0").select(F.col("doc_id").alias("of"), "version", "taken"))
+    rows = docs.select(version, F.struct(*docs.columns).alias("document"))
+    return (rows.join(taken, (rows["version"] == taken["version"]) & F.col("document.doc_id").eqNullSafe(F.col("of")))
+            .select("document.*", "taken"))
 
 
 STAGES = [
