@@ -60,6 +60,31 @@ def job_status(jobs: DataFrame, events: DataFrame) -> DataFrame:
         "error")
 
 
+def limited_runs(events: DataFrame, now: DataFrame, limit: int) -> DataFrame:
+    """Every start of a job, and how its run ended: with the job's next event within
+    ``limit`` seconds (``ended``), at the limit (``timed_out``), or not yet (``running``).
+
+    ``events``: ``job_id, seq, ts, state`` without repeats; ``now``: one row with the time
+    in ``now``. The window holds the events of one job.
+    """
+    after = F.lead("ts").over(Window.partitionBy("job_id").orderBy("ts", "seq"))
+    end = F.timestamp_micros(F.unix_micros("ts") + limit * 1_000_000)
+    runs = (events.select("job_id", "seq", "ts", "state", after.alias("next"), end.alias("end"))
+            .where(F.col("state") == "STARTED").crossJoin(F.broadcast(now)))  # one row
+    outcome = F.when(F.col("next") <= F.col("end"), "ended").when(F.col("now") > F.col("end"), "timed_out").otherwise("running")
+    return runs.select("job_id", "seq", F.col("ts").alias("started_at"), outcome.alias("outcome"),
+                       F.when(outcome == "ended", F.col("next")).when(outcome == "timed_out", F.col("end")).alias("ended_at"))
+
+
+def fail_overdue(current: DataFrame, now: DataFrame, limit: int) -> DataFrame:
+    """Each job's ``status`` and ``error`` from its latest event (``job_id, state, error,
+    ts``). A job is failed while that event is a start that passed the limit."""
+    late = (F.col("state") == "STARTED") & (F.unix_micros("now") > F.unix_micros("ts") + limit * 1_000_000)
+    return current.crossJoin(F.broadcast(now)).select(  # one row
+        "job_id", F.when(late, "failed").otherwise(status_of(F.col("state"))).alias("status"),
+        F.when(late, F.lit(f"time limit of {limit} s exceeded")).otherwise(F.col("error")).alias("error"))
+
+
 def job_report(jobs: DataFrame, events: DataFrame, file_paths: DataFrame,
                io_log: DataFrame) -> DataFrame:
     ev = events.dropDuplicates()

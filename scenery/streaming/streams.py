@@ -83,6 +83,52 @@ def job_status_stream(spark: SparkSession, folder: str, out: str | None = None,
     return read_job_status(spark, f"{out}/status")
 
 
+# -- time limit --------------------------------------------------------------
+
+EVENT_SCHEMA = T.StructType([
+    T.StructField("job_id", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("_bucket", T.IntegerType()),
+])
+
+#: Seconds that one run of an upload job may take.
+TIME_LIMIT = 7200
+
+
+def read_limited_status(spark: SparkSession, out: str, limit: int = TIME_LIMIT) -> DataFrame:
+    """Each job's status as of the latest event of all jobs; a run over the limit has failed."""
+    current = U.read_merged(spark, f"{out}/status", STATUS_SCHEMA)
+    return J.fail_overdue(current, current.agg(F.max("ts").alias("now")), limit)
+
+
+def enforce_time_limit(spark: SparkSession, folder: str, out: str | None = None, limit: int = TIME_LIMIT,
+                       max_files: int | None = None) -> DataFrame:
+    """End runs of upload jobs that exceed ``limit`` seconds, from the event stream.
+
+    Returns every run with its outcome so far. The clock is the latest event seen, so a
+    run can time out without an event of its own, and a late event corrects a run that
+    timed out too early. Open runs are part of the stored events and survive restarts.
+    After each batch the jobs that are failed for their time are listed, with an error, in
+    ``<out>/overdue``; :func:`read_limited_status` gives the status of all jobs.
+    """
+    out = out or run_dir(spark, "time-limit")
+    latest = job_status_handler(f"{out}/status")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        U.upsert(batch.select("job_id", "seq", "ts", "state"), f"{out}/events", ["job_id", "seq"], F.struct("ts", "state"), schema=EVENT_SCHEMA)
+        latest(batch, batch_id)
+        overdue = read_limited_status(batch.sparkSession, out, limit).where(F.col("error").startswith("time limit"))
+        overdue.write.mode("overwrite").parquet(f"{out}/overdue")
+        batch.unpersist()
+
+    run(source(spark, folder, "job_events", max_files=max_files), handle, f"{out}/checkpoint")
+    events = U.read_merged(spark, f"{out}/events", EVENT_SCHEMA)
+    return J.limited_runs(events, events.agg(F.max("ts").alias("now")), limit)
+
+
 # -- access log --------------------------------------------------------------
 
 ENTRY_SCHEMA = T.StructType(IO.IO_LOG_SCHEMA.fields + [

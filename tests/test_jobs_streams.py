@@ -4,8 +4,10 @@
 import math
 import os
 import tempfile
+from datetime import datetime, timezone
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -121,6 +123,7 @@ def _other_tables(folder, dest, skip):
 
 STREAMS = {
     "job_status_stream": ("job_events", streams.job_status_stream),
+    "enforce_time_limit": ("job_events", streams.enforce_time_limit),
     "io_log_stream": ("io_log", streams.io_log_stream),
     "scene_block_stream": ("scene_blocks", streams.scene_block_stream),
 }
@@ -204,3 +207,22 @@ def test_no_parameter_text_stops_the_job(spark):
     texts = ['{"blending": "\\ud800"}', '{"tile_size": ' + "9" * 5000 + "}", '{"tile_size": 1e400}', '{"tile_size": 64}']
     rows = spark.createDataFrame([(t,) for t in texts], "params string").select(resolve_column(F.col("params")).alias("p")).collect()
     assert [(r.p.tile_size, r.p.problem) for r in rows] == [(512, "blending"), (512, None), (512, None), (64, None)]
+
+
+def test_overdue_jobs_fail_until_a_late_event_arrives(spark, scratch):
+    at = lambda hour, minute=0: datetime(2024, 5, 1, hour, minute, tzinfo=timezone.utc)
+    parts = [[("a", 0, at(1), "PENDING"), ("a", 1, at(6), "STARTED"), ("b", 0, at(7), "STARTED")],
+             [("c", 0, at(8, 1), "SUCCESS"), ("a", 1, at(6), "STARTED")],
+             [("a", 2, at(7, 59), "SUCCESS"), ("b", 1, at(9, 30), "RETRY"), ("b", 2, at(9, 31), "STARTED")]]
+    seen = []
+    os.makedirs(f"{scratch}/in")
+    for i, rows in enumerate(parts):
+        names = ["job_id", "seq", "ts", "state", "error"]
+        types = pa.schema(zip(names, [pa.string(), pa.int64(), pa.timestamp("us", "UTC"), pa.string(), pa.string()]))
+        pq.write_table(pa.Table.from_pylist([dict(zip(names, (*r, None))) for r in rows], types), f"{scratch}/in/job_events{i}.parquet")
+        runs = {(r.job_id, r.seq): r.outcome for r in streams.enforce_time_limit(spark, f"{scratch}/in", f"{scratch}/out").collect()}
+        status = {r.job_id: (r.status, r.error) for r in streams.read_limited_status(spark, f"{scratch}/out").collect()}
+        seen.append((runs, status["a"], {r.job_id for r in spark.read.parquet(f"{scratch}/out/overdue").collect()}))
+    assert seen == [({("a", 1): "running", ("b", 0): "running"}, ("processing", None), set()),
+                    ({("a", 1): "timed_out", ("b", 0): "running"}, ("failed", "time limit of 7200 s exceeded"), {"a"}),
+                    ({("a", 1): "ended", ("b", 0): "timed_out", ("b", 2): "running"}, ("completed", None), set())]
