@@ -139,6 +139,22 @@ def grid_cells(ext: DataFrame, size: int = BLOCK) -> DataFrame:
 
 SAMPLE_SCHEMA = "scene_id string, band int, y int, x int, v int"
 
+#: Samples that a worker expands before it hands them on, plus those of one tile.
+BATCH_SAMPLES = 1 << 20
+
+
+def in_batches(frames):
+    """Put small frames together until they hold ``BATCH_SAMPLES`` rows."""
+    held, n = [], 0
+    for frame in frames:
+        held.append(frame)
+        n += len(frame)
+        if n >= BATCH_SAMPLES:
+            yield pd.concat(held, ignore_index=True)
+            held, n = [], 0
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
 
 def explode_samples(df: DataFrame, keys=("scene_id",), bands_col: str | None = "bands",
                     three_bands: bool = False, window=None, out_keys=None,
@@ -162,44 +178,35 @@ def explode_samples(df: DataFrame, keys=("scene_id",), bands_col: str | None = "
     cols = keys + ["x", "y", "width", "height", "data"] + ([bands_col] if bands_col else [])
     src = df.select(*[F.col(c) for c in cols])
 
+    names = [f.name for f in out_schema.fields]
+
+    def samples(a, x0: int, y0: int):
+        """Band, row, column and value of each sample, in this order."""
+        h, w, nb = a.shape
+        xr, yr = np.arange(x0, x0 + w, dtype=np.int32), np.arange(y0, y0 + h, dtype=np.int32)
+        if window is not None:
+            wx, wy, ww, wh = window
+            cx, cy = (xr >= wx) & (xr < wx + ww), (yr >= wy) & (yr < wy + wh)
+            a, xr, yr = a[cy][:, cx], xr[cx] - wx, yr[cy] - wy
+        return (np.repeat(np.arange(nb, dtype=np.int32), len(yr) * len(xr)), np.tile(np.repeat(yr, len(xr)), nb),
+                np.tile(xr, nb * len(yr)), np.ascontiguousarray(a.transpose(2, 0, 1)).ravel().astype(np.int32))
+
     def run(batches):
         for batch in batches:
-            d = {c: batch.column(c).to_pylist() for c in cols if c not in keys}
-            rows, bands, ys, xs, vs = [], [], [], [], []
+            d = {c: batch.column(c) for c in cols if c not in keys}
+            held, of, n = [], [], 0
             for i in range(batch.num_rows):
-                data = d["data"][i]
-                if data is None:
-                    continue
-                w, h = d["width"][i], d["height"][i]
-                b = d[bands_col][i] if bands_col else 3
-                a = K.block_array(data, h, w, b)
-                if three_bands:
-                    a = K.to_three_bands(a)
-                x0, y0 = d["x"][i], d["y"][i]
-                xr = np.arange(x0, x0 + w, dtype=np.int32)
-                yr = np.arange(y0, y0 + h, dtype=np.int32)
-                if window is not None:
-                    wx, wy, ww, wh = window
-                    cx = (xr >= wx) & (xr < wx + ww)
-                    cy = (yr >= wy) & (yr < wy + wh)
-                    a = a[cy][:, cx]
-                    xr, yr = xr[cx] - wx, yr[cy] - wy
-                    if a.size == 0:
-                        continue
-                nb = a.shape[2]
-                # band-major order: band, then row, then column
-                vals = np.ascontiguousarray(a.transpose(2, 0, 1)).ravel().astype(np.int32)
-                rows.append(np.full(vals.size, i, dtype=np.int64))
-                bands.append(np.repeat(np.arange(nb, dtype=np.int32), len(yr) * len(xr)))
-                ys.append(np.tile(np.repeat(yr, len(xr)), nb))
-                xs.append(np.tile(xr, nb * len(yr)))
-                vs.append(vals)
-            if not rows:
-                continue
-            take = pa.array(np.concatenate(rows))
-            arrays = [batch.column(k).take(take) for k in keys]
-            arrays += [pa.array(np.concatenate(c), type=pa.int32()) for c in (bands, ys, xs, vs)]
-            yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in out_schema.fields])
+                r = {c: column[i].as_py() for c, column in d.items()}
+                if r["data"] is not None:
+                    a = K.block_array(r["data"], r["height"], r["width"], r[bands_col] if bands_col else 3)
+                    held.append(samples(K.to_three_bands(a) if three_bands else a, r["x"], r["y"]))
+                    of.append(np.full(len(held[-1][0]), i))
+                    n += len(of[-1])
+                if n >= BATCH_SAMPLES or n and i == batch.num_rows - 1:
+                    take = pa.array(np.concatenate(of))
+                    yield pa.RecordBatch.from_arrays([*(batch.column(k).take(take) for k in keys),
+                                                      *(pa.array(np.concatenate(c), pa.int32()) for c in zip(*held))], names=names)
+                    held, of, n = [], [], 0
 
     return src.mapInArrow(run, out_schema)
 
@@ -227,9 +234,8 @@ def explode_pairs(pairs: DataFrame) -> DataFrame:
     height_a, bands_a, data_a`` and the same with ``_b``. Both sides are made
     three-band and cut to the common extent ``W x H``.
     """
-    def run(it):
+    def expand(it):
         for pdf in it:
-            parts = []
             for r in pdf.itertuples(index=False):
                 W, H, x0, y0 = int(r.W), int(r.H), int(r.x), int(r.y)
                 arrs = []
@@ -244,12 +250,10 @@ def explode_pairs(pairs: DataFrame) -> DataFrame:
                 band, yy, xx = np.meshgrid(np.arange(3, dtype=np.int32),
                                            np.arange(y0, y0 + h, dtype=np.int32),
                                            np.arange(x0, x0 + w, dtype=np.int32), indexing="ij")
-                parts.append(pd.DataFrame({"scene_id": r.scene_id, "band": band.ravel(),
-                                           "y": yy.ravel(), "x": xx.ravel(), "v_a": va, "v_b": vb}))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
+                yield pd.DataFrame({"scene_id": r.scene_id, "band": band.ravel(),
+                                    "y": yy.ravel(), "x": xx.ravel(), "v_a": va, "v_b": vb})
 
-    return pairs.mapInPandas(run, PAIR_SCHEMA)
+    return pairs.mapInPandas(lambda it: in_batches(expand(it)), PAIR_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
