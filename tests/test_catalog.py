@@ -182,6 +182,26 @@ def test_acquisition_rerun_never_repeats(spark, scratch):
         assert os.path.exists(f"{scratch}/images/{r.image_name}")
 
 
+def test_drawing_in_slices_equals_testing_all(spark):
+    cand = spark.range(500).select(F.format_string("p%03d", "id").alias("product_name"),
+                                   F.format_string("GRD/p%03d/", "id").alias("prefix"),
+                                   (F.col("id") % 7 + 1).alias("n_day")).checkpoint()
+    tested = []
+
+    def test(part):
+        tested.append(part.count())
+        return part.where(F.substring("product_name", 4, 1).isin("1", "5"))
+    everything = [r.product_name for r in test(cand.withColumn("k", C.sample_key("3:1"))).orderBy("k", "product_name").collect()]
+    for n in (0, 1, 9, 60, 100, 300):
+        tested.clear()
+        chosen, failed = P.draw(cand, test, 3, 1, n, first_slice=8)
+        assert [r.product_name for r in chosen.orderBy("k").collect()] == everything[:n]
+        assert not {r.product_name for r in failed.collect()} & {*everything}
+        if n <= 9:
+            assert sum(tested) < 250
+    assert P.draw(cand.limit(0), test, 3, 1, 5)[0].count() == 0
+
+
 def test_stage_drops_products_without_objects(spark, scratch):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     staged = P.stage_products(spark, folder, dest=scratch).collect()
