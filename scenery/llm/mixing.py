@@ -62,11 +62,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, repeats
     ``source_size``, ``target`` of the source, ``taken``, with repeats, and the
     ``carry`` columns. The
     sum of ``taken`` over a source is its target, rounded. Equal ``seed`` and
-    rows give equal results; repeated rows stand next to each other in the order.
+    rows give equal results; repeated rows stand next to each other in the order,
+    and texts that share a ``doc_id`` are ordered by a hash.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
     place = F.xxhash64(F.col("doc_id"), F.lit(seed))
-    sized = stored(docs.select("doc_id", "source", key.alias("key"), place.alias("place"),
+    sized = stored(docs.select("doc_id", "source", key.alias("key"), place.alias("place"), F.xxhash64("text").alias("tie"),
                                F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"), *carry)
                    .withColumn("slice", F.pmod("place", F.lit(SLICES))))
     slices = sized.groupBy("key", "slice").agg(F.sum("size").alias("slice_size"))
@@ -75,7 +76,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, repeats
              .join(weights.select(key.alias("key"), "weight"), "key", "left").fillna(0.0, ["weight"]))
     shifts = (slices.select("key", "slice", F.coalesce(F.sum("slice_size").over(before), F.lit(0)).alias("shift"))
               .join(_targets(sizes, share, repeats), "key"))
-    order = Window.partitionBy("key", "slice").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    order = Window.partitionBy("key", "slice").orderBy("place", "doc_id", "size", "tie").rowsBetween(Window.unboundedPreceding, 0)
     budget = F.round("target").cast("long")
     rounds = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("long")
     left = budget - rounds * F.col("source_size") - (F.col("shift") + F.col("upto") - F.col("size"))

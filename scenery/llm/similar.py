@@ -18,8 +18,9 @@ what they connect, so a group of n copies never makes n * n pairs:
    many shingles two sets do not share.
 
 Null, empty and blank texts have an empty set and are linked with nothing.
-Texts of fewer than five words count as one shingle. Repeated rows of one
-``doc_id`` are counted as one document with the union of their links.
+Texts of fewer than five words count as one shingle. A ``doc_id`` with several
+texts is one document with the links of all of them. Rows without ``doc_id`` are
+documents too, one for each different text.
 """
 
 from __future__ import annotations
@@ -82,9 +83,9 @@ def _describe(size: int):
                     else:
                         keys.append(None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(whole, pa.int64()),
+                [batch.column("name"), batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(whole, pa.int64()),
                  pa.array(keys, pa.list_(pa.int64())), pa.array(odd, pa.list_(pa.int64()))],
-                ["doc_id", "n", "whole", "keys", "odd"])
+                ["name", "doc_id", "n", "whole", "keys", "odd"])
     return run
 
 
@@ -155,12 +156,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return pairs.join(a, "a").join(b, "b").mapInArrow(_similar(size, percent), "a long, b long")
 
 
-def _with_first(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``first``: the smallest ``doc_id`` with the same keys, for keys that
-    several documents have; rows of other keys drop out. A hot key's rows are
-    spread over many tasks."""
-    groups = (rows.groupBy(*keys).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first < last").drop("last")
+def _with_first(rows: DataFrame, keys: list[str], of: str = "doc_id") -> DataFrame:
+    """Add ``first``: the smallest ``of`` with the same keys, for keys that several
+    documents have; rows of other keys drop out. A hot key's rows are spread over
+    many tasks."""
+    groups = (rows.groupBy(*keys).agg(F.min(of).alias("first"), F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
+              .where("lo < hi").drop("lo", "hi")
               .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
     return rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")).join(groups, [*keys, "salt"]).drop("salt")
 
@@ -175,12 +176,16 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
     """Group documents by links of at least ``percent`` Jaccard similarity.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored.
-    Returns one row per ``doc_id``: ``n_shingles``, the size of its shingle set,
-    and ``component_id``, the smallest ``doc_id`` that links reach from it.
+    Returns one row per ``doc_id``: ``n_shingles``, the size of its shingle set (the
+    largest, if it has several texts), and ``component_id``, the smallest ``doc_id``
+    that links reach from it. Rows without ``doc_id`` give one row per different
+    text; their ``component_id`` is null if links reach no ``doc_id``.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    about = stored(docs.mapInArrow(_describe(shingle_words), "doc_id long, n long, whole long, keys array<long>, odd array<long>"))
+    # Within this function, ``doc_id`` tells texts apart, and ``name`` is the given id.
+    docs = docs.select(F.col("doc_id").cast("long").alias("name"), F.col("text").cast("string").alias("text"))
+    docs = docs.withColumn("doc_id", F.xxhash64("name", "text"))
+    about = stored(docs.mapInArrow(_describe(shingle_words), "name long, doc_id long, n long, whole long, keys array<long>, odd array<long>"))
 
     # 1. Groups: equal sets, then documents similar to the first of a bucket.
     full = about.where("n > 0")
@@ -211,7 +216,13 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
                                      f"and ({differ}) * {100 + percent} <= {100 - percent} * (one.n + other.n)"))
               .select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct())
     across = _verified(opened, docs, shingle_words, percent)
-    joined = components(copies.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))).unionByName(across))
-    return (about.groupBy("doc_id").agg(F.max("n").alias("n_shingles"))
-            .join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+    texts = about.select("name", "doc_id", "n").distinct()
+    renamed = _with_first(texts.where("name is not null"), ["name"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    joined = stored(components(copies.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b")))
+                               .unionByName(across).unionByName(renamed)))
+    linked = texts.join(joined.withColumnRenamed("id", "doc_id"), "doc_id")
+    linked = _with_first(linked, ["component"], "name").select("name", "doc_id", "n", F.col("first").alias("component_id"))
+    alone = texts.join(joined.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").withColumn("component_id", F.col("name"))
+    return (linked.unionByName(alone).groupBy("name", F.when(F.col("name").isNull(), F.col("doc_id")).alias("unnamed"))
+            .agg(F.max("n").alias("n_shingles"), F.min("component_id").alias("component_id"))
+            .select(F.col("name").alias("doc_id"), "n_shingles", "component_id"))

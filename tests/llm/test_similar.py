@@ -71,6 +71,15 @@ def test_empty_table_and_repeated_rows(documents):
     assert {tuple(r) for r in got} == {(2, 2, 2), (5, 2, 2)} and len(got) == 2
 
 
+def test_ids_with_several_texts_and_rows_without_id(documents):
+    long = lambda c, n=40: " ".join(f"{c}{i}" for i in range(n))
+    rows = [(3, long("a")), (7, long("a")), (7, long("b")), (9, long("b") + " end"), (4, None), (4, long("c")), (5, long("c")),
+            (None, long("b")), (None, long("b")), (None, long("d")), (None, long("d") + " end"), (None, None), (11, long("e"))]
+    got = sorted(map(tuple, similar_documents(documents(rows)).collect()), key=str)
+    assert got == sorted([(3, 36, 3), (7, 36, 3), (9, 37, 3), (4, 36, 4), (5, 36, 4), (11, 36, 11),
+                          (None, 36, 3), (None, 36, None), (None, 37, None), (None, 0, None)], key=str)
+
+
 def test_components_of_chains_stars_and_repeats(spark):
     rng = random.Random(3)
     chain = list(range(1000, 1300))
