@@ -274,8 +274,8 @@ def run_records(spark: SparkSession, folder: str, store: str | None = None) -> D
 def read_results(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Run the batch job, then load the enhanced scenes its records point to.
 
-    Records are read with their schema; the join on date and scene lets
-    dynamic partition pruning read only the folders the records name.
+    Records are read with their schema. Only the dates they name are listed, and
+    the join on the scene lets dynamic partition pruning read only its folders.
     Records pointing nowhere give no rows (see :func:`unresolved_records`).
     """
     store = store or run_dir(spark, "enhanced-files")
@@ -290,9 +290,15 @@ def _record_keys(spark, store):
         F.to_date(F.regexp_extract("enhanced_path", r"/date=([0-9-]+)/", 1)).alias("date"))
 
 
+def _enhanced_blocks(spark, store, keys: DataFrame) -> DataFrame:
+    """Enhanced blocks of the dates in ``keys``: one value per calendar day at most."""
+    dates = [r.date for r in keys.where("date is not null").select("date").distinct().collect()]
+    return S.read_scene_blocks(spark, store, dates).where(F.col("kind") == "enhanced")
+
+
 def load_results(spark: SparkSession, store: str) -> DataFrame:
     keys = _record_keys(spark, store)
-    blocks = S.read_scene_blocks(spark, store).where(F.col("kind") == "enhanced")
+    blocks = _enhanced_blocks(spark, store, keys)
     got = blocks.join(keys, (blocks.scene_id == keys.image_id) & (blocks.date == keys.date))
     return R.explode_samples(got.select("image_id", "x", "y", "width", "height", "bands", "data"),
                              keys=("image_id",))
@@ -301,7 +307,7 @@ def load_results(spark: SparkSession, store: str) -> DataFrame:
 def unresolved_records(spark: SparkSession, store: str) -> DataFrame:
     """Records whose enhanced path holds no stored scene."""
     keys = _record_keys(spark, store)
-    blocks = S.read_scene_blocks(spark, store).where(F.col("kind") == "enhanced").select(
+    blocks = _enhanced_blocks(spark, store, keys).select(
         F.col("scene_id").alias("image_id"), "date").distinct()
     return keys.join(blocks, ["image_id", "date"], "left_anti")
 

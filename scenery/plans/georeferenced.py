@@ -69,7 +69,7 @@ def enhance_geotiffs(spark: SparkSession, folder: str, store: str | None = None)
     scenes = tiffs.image_states(decoded).select("path", F.col("path").alias("scene_id"), status.alias("status"), "W", "H")
     out = _enhance(spark, decoded, scenes, store, date)
     geo = tiffs.layouts(files).select(F.col("path").alias("scene_id"), F.coalesce("layout.geo", F.array()).alias("geo"))
-    enhanced = (S.read_scene_blocks(spark, store).where((F.col("kind") == "enhanced") & (F.col("date") == F.lit(date)))
+    enhanced = (S.read_scene_blocks(spark, store, [date]).where(F.col("kind") == "enhanced")
                 .join(out.where("status = 'ok'").select("scene_id", "W", "H"), "scene_id"))
     written = X.export_tiff(enhanced, geo).persist(StorageLevel.MEMORY_AND_DISK)
     target = F.concat(F.lit(f"{store}/geotiffs/"), F.ltrim(F.col("scene_id"), F.lit("/")))

@@ -9,11 +9,14 @@ idempotent.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scenery.sources.upsert import is_missing_table
+
 STORED_BLOCK_SCHEMA = T.StructType([
     T.StructField("block_index", T.IntegerType()),
     T.StructField("x", T.IntegerType()),
@@ -58,9 +61,18 @@ def write_scene_blocks(blocks: DataFrame, store: str, kind: str, date: dt.date)
      .partitionBy("date", "scene_id", "kind").parquet(f"{store}/scenes"))
 
 
-def read_scene_blocks(spark: SparkSession, store: str) -> DataFrame:
-    """All stored blocks; filters on date, scene_id or kind prune partitions."""
-    return spark.read.schema(STORED_BLOCK_SCHEMA).parquet(f"{store}/scenes")
+def read_scene_blocks(spark: SparkSession, store: str, dates: Iterable[dt.date]) -> DataFrame:
+    """The blocks stored on the given dates. Folders of other dates are not even
+    listed; a date without a folder has no rows."""
+    days = ",".join(sorted({str(d) for d in dates}))
+    try:
+        if days:
+            return (spark.read.schema(STORED_BLOCK_SCHEMA).option("basePath", f"{store}/scenes")
+                    .parquet(f"{store}/scenes/date={{{days}}}"))
+    except Exception as e:  # none of the dates has a folder
+        if not is_missing_table(e):
+            raise
+    return spark.createDataFrame([], STORED_BLOCK_SCHEMA)
 
 
 RUN_RECORD_SCHEMA = T.StructType([

@@ -1,6 +1,7 @@
 """Jobs on deliveries, tile export, other image formats and failing models, against
 whole-scene NumPy versions."""
 
+import datetime as dt
 import math
 import os
 
@@ -109,6 +110,19 @@ def test_model_failures_reach_results_and_records(spark, folder, scratch):
     assert "ok" in seen and "failed" in seen
 
 
+def test_only_the_named_dates_are_read(spark, scratch):
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    for day in days[:2]:
+        block = spark.createDataFrame([("a b=c", 0, 0, 0, 1, 1, 1, bytes([day.day]))],
+                                      "scene_id string, block_index int, x int, y int, width int, height int, bands int, data binary")
+        S.write_scene_blocks(block, scratch, "enhanced", day)
+    read = lambda *dates: S.read_scene_blocks(spark, scratch, dates)
+    rows = read(*days[1:]).collect()
+    assert [(r.scene_id, r.kind, r.date, bytes(r.data)) for r in rows] == [("a b=c", "enhanced", days[1], b"\2")]
+    assert all("date=2024-01-02" in f for f in read(*days[1:]).inputFiles())
+    assert read(*days).count() == 2 and read(days[2]).count() == 0 and read().count() == 0
+
+
 def test_second_run_leaves_one_record_per_image(spark, small_folder, scratch):
     a = enhance.read_results(spark, small_folder, scratch).count()
     assert a and enhance.read_results(spark, small_folder, scratch).count() == a
