@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenery.llm.graph import components, stored
@@ -83,9 +83,9 @@ def _describe(size: int):
                     else:
                         keys.append(None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("name"), batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(whole, pa.int64()),
+                [batch.column("name"), batch.column("rank"), batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(whole, pa.int64()),
                  pa.array(keys, pa.list_(pa.int64())), pa.array(odd, pa.list_(pa.int64()))],
-                ["name", "doc_id", "n", "whole", "keys", "odd"])
+                ["name", "rank", "doc_id", "n", "whole", "keys", "odd"])
     return run
 
 
@@ -156,11 +156,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return pairs.join(a, "a").join(b, "b").mapInArrow(_similar(size, percent), "a long, b long")
 
 
-def _with_first(rows: DataFrame, keys: list[str], of: str = "doc_id") -> DataFrame:
-    """Add ``first``: the smallest ``of`` with the same keys, for keys that several
-    documents have; rows of other keys drop out. A hot key's rows are spread over
-    many tasks."""
-    groups = (rows.groupBy(*keys).agg(F.min(of).alias("first"), F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
+def _with_first(rows: DataFrame, keys: list[str], first: Column) -> DataFrame:
+    """Add the aggregate ``first`` of the rows with the same keys, for keys that
+    several documents have; rows of other keys drop out. A hot key's rows are spread
+    over many tasks."""
+    groups = (rows.groupBy(*keys).agg(first.alias("first"), F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
               .where("lo < hi").drop("lo", "hi")
               .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
     return rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")).join(groups, [*keys, "salt"]).drop("salt")
@@ -172,7 +172,8 @@ def _shared(rows: DataFrame, by: str) -> DataFrame:
     return rows.withColumns({"lo": F.min(by).over(alike), "hi": F.max(by).over(alike)}).where("lo < hi").drop("lo", "hi")
 
 
-def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT,
+                      original: str = "doc_id") -> DataFrame:
     """Group documents by links of at least ``percent`` Jaccard similarity.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored.
@@ -180,18 +181,24 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
     largest, if it has several texts), and ``component_id``, the smallest ``doc_id``
     that links reach from it. Rows without ``doc_id`` give one row per different
     text; their ``component_id`` is null if links reach no ``doc_id``.
+
+    Of documents that look alike, the one with the smallest ``original`` (long) is
+    compared with the others first. Altered copies resemble their original more than
+    each other, so fewer pairs are opened if it comes first; the result is the same.
     """
     spark = docs.sparkSession
     # Within this function, ``doc_id`` tells texts apart, and ``name`` is the given id.
-    docs = docs.select(F.col("doc_id").cast("long").alias("name"), F.col("text").cast("string").alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("name"), F.col("text").cast("string").alias("text"),
+                       F.coalesce(F.col(original).cast("long"), F.lit((1 << 63) - 1)).alias("rank"))
     docs = docs.withColumn("doc_id", F.xxhash64("name", "text"))
-    about = stored(docs.mapInArrow(_describe(shingle_words), "name long, doc_id long, n long, whole long, keys array<long>, odd array<long>"))
+    about = stored(docs.mapInArrow(_describe(shingle_words), "name long, rank long, doc_id long, n long, whole long, keys array<long>, odd array<long>"))
 
     # 1. Groups: equal sets, then documents similar to the first of a bucket.
     full = about.where("n > 0")
-    copies = stored(_with_first(full.select("doc_id", "n", "whole"), ["n", "whole"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a <> b"))
+    leader = F.min_by("doc_id", "rank")
+    copies = stored(_with_first(full.select("doc_id", "rank", "n", "whole"), ["n", "whole"], leader).select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a <> b"))
     single = full.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
-    near = (_with_first(single.select("doc_id", F.posexplode("keys").alias("band", "key")), ["band", "key"])
+    near = (_with_first(single.select("doc_id", "rank", F.posexplode("keys").alias("band", "key")), ["band", "key"], leader)
             .select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a <> b").distinct())
     near = stored(_verified(near, docs, shingle_words, percent))
     groups = components(near)
@@ -217,11 +224,11 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
               .select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct())
     across = _verified(opened, docs, shingle_words, percent)
     texts = about.select("name", "doc_id", "n").distinct()
-    renamed = _with_first(texts.where("name is not null"), ["name"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    renamed = _with_first(texts.where("name is not null"), ["name"], F.min("doc_id")).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     joined = stored(components(copies.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b")))
                                .unionByName(across).unionByName(renamed)))
     linked = texts.join(joined.withColumnRenamed("id", "doc_id"), "doc_id")
-    linked = _with_first(linked, ["component"], "name").select("name", "doc_id", "n", F.col("first").alias("component_id"))
+    linked = _with_first(linked, ["component"], F.min("name")).select("name", "doc_id", "n", F.col("first").alias("component_id"))
     alone = texts.join(joined.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").withColumn("component_id", F.col("name"))
     return (linked.unionByName(alone).groupBy("name", F.when(F.col("name").isNull(), F.col("doc_id")).alias("unnamed"))
             .agg(F.max("n").alias("n_shingles"), F.min("component_id").alias("component_id"))
