@@ -42,7 +42,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, and of equal rows one. Texts that
     share a ``doc_id`` are documents of their own."""
     version = F.xxhash64("doc_id", "text")
-    copies = similar_documents(docs.select(version.alias("doc_id"), "text")).where("doc_id <> component_id").select(F.col("doc_id").alias("copy"))
+    copies = similar_documents(docs.select(version.alias("doc_id"), "text", F.col("doc_id").alias("original")), original="original").where("doc_id <> component_id").select(F.col("doc_id").alias("copy"))
     return docs.join(copies, version == F.col("copy"), "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
