@@ -29,12 +29,13 @@ def source(spark: SparkSession, folder: str, name: str, schema=None,
            max_files: int | None = None) -> DataFrame:
     """Files ``<name>.parquet`` (a file or a folder of parts) under ``folder``
     as a stream."""
-    glob = f"{name}*.parquet"
-    schema = schema or spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    # The pattern is part of the path: as a filter it would apply to the names of the
+    # parts, too.
+    files = f"{folder.rstrip('/')}/{name}*.parquet"
+    r = spark.readStream.schema(schema or spark.read.parquet(files).schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(folder)
+    return r.parquet(files)
 
 
 def run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):

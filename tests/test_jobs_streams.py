@@ -185,6 +185,24 @@ def test_stream_uploads_equals_batch(spark):
         assert v == batch[k]
 
 
+PARTED = {
+    "catalog_stream": "product_manifests",
+}
+
+
+@pytest.mark.parametrize("name", sorted(PARTED))
+def test_stream_reads_a_table_stored_as_parts(spark, scratch, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    table, fn = PARTED[name], getattr(streams, name)
+    _other_tables(folder, scratch, table)
+    t = pq.read_table(f"{folder}/{table}.parquet")
+    os.makedirs(f"{scratch}/{table}.parquet")
+    pq.write_table(t.slice(0, t.num_rows // 2), f"{scratch}/{table}.parquet/part-0.parquet")
+    pq.write_table(t.slice(t.num_rows // 2), f"{scratch}/{table}.parquet/part-1.parquet")
+    got, want = (sorted(map(repr, fn(spark, d).collect())) for d in (scratch, folder))
+    assert got == want != []
+
+
 def test_audit_log_appends_only_new_entries(spark, folder):
     from scenery.operators import iolog
     log_dir = tempfile.mkdtemp(prefix="scenery-audit-")
