@@ -187,6 +187,7 @@ def test_stream_uploads_equals_batch(spark):
 
 PARTED = {
     "catalog_stream": "product_manifests",
+    "enforce_time_limit": "job_events",
 }
 
 
