@@ -188,6 +188,7 @@ def test_stream_uploads_equals_batch(spark):
 PARTED = {
     "catalog_stream": "product_manifests",
     "enforce_time_limit": "job_events",
+    "io_log_stream": "io_log",
 }
 
 
