@@ -189,6 +189,7 @@ PARTED = {
     "catalog_stream": "product_manifests",
     "enforce_time_limit": "job_events",
     "io_log_stream": "io_log",
+    "job_status_stream": "job_events",
 }
 
 
