@@ -190,6 +190,7 @@ PARTED = {
     "enforce_time_limit": "job_events",
     "io_log_stream": "io_log",
     "job_status_stream": "job_events",
+    "scene_block_stream": "scene_blocks",
 }
 
 
