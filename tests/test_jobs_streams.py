@@ -191,6 +191,7 @@ PARTED = {
     "io_log_stream": "io_log",
     "job_status_stream": "job_events",
     "scene_block_stream": "scene_blocks",
+    "stream_uploads": "image_files",
 }
 
 
