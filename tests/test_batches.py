@@ -2,8 +2,15 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from scenery.operators import blocks as B
+from scenery.operators import inference as Inf
 from scenery.operators import rasters as R
+from scenery.sources import images as I
 
 
 def test_frames_are_put_together_up_to_a_bound(monkeypatch):
@@ -27,3 +34,29 @@ def test_pieces_hold_every_sample(spark, monkeypatch):
     assert {tuple(r) for r in R.explode_samples(blocks.coalesce(1)).collect()} == want
     inside = R.explode_samples(blocks, window=(6, 8, 3, 2)).collect()
     assert {tuple(r) for r in inside} == {(s, k, y - 8, x - 6, v) for s, k, y, x, v in want if 8 <= y < 10 and 6 <= x < 9}
+
+
+class Plan:
+    """Stands for a DataFrame and keeps the function that its workers would run."""
+    schema = T.StructType([T.StructField("path", T.StringType()), *(T.StructField(f"image_{c}", T.IntegerType()) for c in ("width", "height", "bands"))])
+
+    def select(self, *columns):
+        return self
+
+    def mapInPandas(self, run, schema):
+        self.run = run
+        return self
+
+    mapInArrow = mapInPandas
+
+
+def blocks_of(n, side=64, **more):
+    """One large batch of ``n`` equal three-band blocks."""
+    data = np.arange(side * side * 3, dtype=np.int64).astype(np.uint8).tobytes()
+    one = {"scene_id": "s", "block_index": 0, "x": 0, "y": 0, "width": side, "height": side, "bands": 3, "W": side, "H": side, "data": data}
+    return pd.DataFrame([one | more] * n)
+
+
+def test_tensors_are_handed_on_before_the_next_are_made():
+    got = [len(f) for f in B.tensor_convert(Plan()).run([blocks_of(1000)])]
+    assert sum(got) == 1000 and max(got) <= 256
