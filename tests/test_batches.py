@@ -60,3 +60,16 @@ def blocks_of(n, side=64, **more):
 def test_tensors_are_handed_on_before_the_next_are_made():
     got = [len(f) for f in B.tensor_convert(Plan()).run([blocks_of(1000)])]
     assert sum(got) == 1000 and max(got) <= 256
+
+
+@pytest.mark.parametrize("depth", [16])
+def test_samples_of_images_come_in_bounded_pieces(spark, depth):
+    side = {8: 64, 16: 32}[depth]
+    frame = blocks_of(100, side, path="p", image_width=side, image_height=side, image_bands=3, depth=depth)
+    if depth == 16:
+        frame["data"] = np.full(side * side * 3, 258, ">u2").tobytes()
+    plan = Plan()
+    I.block_samples(plan)
+    got = list(plan.run([pa.RecordBatch.from_pandas(frame)]))
+    assert sum(b.num_rows for b in got) == 100 * side * side * 3 and max(b.num_rows for b in got) < 300_000
+    assert depth == 8 or set(got[0].column("v").to_pylist()) == {258}
