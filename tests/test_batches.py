@@ -73,3 +73,9 @@ def test_samples_of_images_come_in_bounded_pieces(spark, depth):
     got = list(plan.run([pa.RecordBatch.from_pandas(frame)]))
     assert sum(b.num_rows for b in got) == 100 * side * side * 3 and max(b.num_rows for b in got) < 300_000
     assert depth == 8 or set(got[0].column("v").to_pylist()) == {258}
+
+
+def test_model_results_are_handed_on_before_the_next_are_made():
+    spec = Inf.ModelSpec("unchanged", lambda: lambda batch: batch, 2)
+    got = [len(f) for f in Inf.infer(Plan(), spec).run([blocks_of(50, 16, tile_index=0)])]
+    assert sum(got) == 50 and max(got) <= 8
