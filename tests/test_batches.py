@@ -79,3 +79,12 @@ def test_model_results_are_handed_on_before_the_next_are_made():
     spec = Inf.ModelSpec("unchanged", lambda: lambda batch: batch, 2)
     got = [len(f) for f in Inf.infer(Plan(), spec).run([blocks_of(50, 16, tile_index=0)])]
     assert sum(got) == 50 and max(got) <= 8
+
+
+def test_failed_tiles_are_handed_on_before_the_next_are_made():
+    def fail(batch):
+        raise ValueError("no result")
+
+    spec = Inf.ModelSpec("fails always", lambda: fail, 2)
+    got = list(Inf.infer(Plan(), spec).run([blocks_of(50, 16, tile_index=0)]))
+    assert max(map(len, got)) <= 8 and pd.concat(got)["status"].tolist() == ["fallback"] * 50
