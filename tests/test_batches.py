@@ -62,7 +62,7 @@ def test_tensors_are_handed_on_before_the_next_are_made():
     assert sum(got) == 1000 and max(got) <= 256
 
 
-@pytest.mark.parametrize("depth", [16])
+@pytest.mark.parametrize("depth", [8, 16])
 def test_samples_of_images_come_in_bounded_pieces(spark, depth):
     side = {8: 64, 16: 32}[depth]
     frame = blocks_of(100, side, path="p", image_width=side, image_height=side, image_bands=3, depth=depth)
