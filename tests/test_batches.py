@@ -88,3 +88,13 @@ def test_failed_tiles_are_handed_on_before_the_next_are_made():
     spec = Inf.ModelSpec("fails always", lambda: fail, 2)
     got = list(Inf.infer(Plan(), spec).run([blocks_of(50, 16, tile_index=0)]))
     assert max(map(len, got)) <= 8 and pd.concat(got)["status"].tolist() == ["fallback"] * 50
+
+
+def test_cells_of_a_region_are_blended_in_one_task(spark):
+    ext = spark.createDataFrame([("a", 5000, 300, 3), ("b", 300, 2500, 3)], "scene_id string, W int, H int, B int")
+    cells = {by: R.blend(R.gap_fragments(ext), by_region=by).withColumn("task", F.spark_partition_id()).collect() for by in (False, True)}
+    region = {}
+    for c in cells[True]:
+        region.setdefault((c.scene_id, c.brow // R.REGION, c.bcol // R.REGION), set()).add(c.task)
+    assert len(region) == 5 and all(len(tasks) == 1 for tasks in region.values())
+    assert {c[:-1] for c in cells[True]} == {c[:-1] for c in cells[False]} and len(cells[True]) == len(cells[False]) == 60
