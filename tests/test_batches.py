@@ -98,3 +98,8 @@ def test_cells_of_a_region_are_blended_in_one_task(spark):
         region.setdefault((c.scene_id, c.brow // R.REGION, c.bcol // R.REGION), set()).add(c.task)
     assert len(region) == 5 and all(len(tasks) == 1 for tasks in region.values())
     assert {c[:-1] for c in cells[True]} == {c[:-1] for c in cells[False]} and len(cells[True]) == len(cells[False]) == 60
+
+
+def test_halved_blocks_are_handed_on_before_the_next_are_made():
+    got = [len(f) for f in B.downscale_blocks(Plan()).run([blocks_of(1000)])]
+    assert sum(got) == 1000 and max(got) <= 256
