@@ -149,8 +149,19 @@ def _similar(size: int, percent: int):
     return run
 
 
+def _named(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Texts of the documents in ``pairs``, and a few others. Every task gets the
+    numbers that the pairs' ids fall on, of which there are ``1 << COUNTER_BITS`` at most,
+    so that other texts are left out before any is moved."""
+    number = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << COUNTER_BITS)).cast("int")
+    numbers = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(number("id").alias("number")).distinct()
+    return texts.join(F.broadcast(numbers), number("doc_id") == F.col("number"), "left_semi")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Candidate pairs ``(a, b)`` that are linked, by their whole texts."""
+    pairs = stored(pairs)
+    texts = _named(texts, pairs)
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(a, "a").join(b, "b").mapInArrow(_similar(size, percent), "a long, b long")

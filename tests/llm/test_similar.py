@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from scenery.llm import similar
 from scenery.llm.graph import components
 from scenery.llm.similar import similar_documents
 
@@ -89,3 +90,10 @@ def test_components_of_chains_stars_and_repeats(spark):
     ids = {i for a, b in links for i in (a, b)}
     low = closure(ids, links)
     assert {tuple(r) for r in got} == {(i, low[i]) for i in ids} and len(got) == len(ids)
+
+
+def test_texts_that_no_pair_names_are_left_out_early(spark):
+    texts = spark.range(2000).selectExpr("id AS doc_id", "string(id) AS text")
+    pairs = spark.createDataFrame([(3, 5), (3, 1999)], "a long, b long")
+    left = {r.doc_id for r in similar._named(texts, pairs).collect()}
+    assert {3, 5, 1999} <= left and len(left) < 20
