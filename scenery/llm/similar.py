@@ -15,7 +15,8 @@ what they connect, so a group of n copies never makes n * n pairs:
 3. Only groups that pass this bound are opened: the document is compared with
    the members that share such a shingle, have a fitting size and do not differ
    too much in the parities of their shingles' bits, which never overstate how
-   many shingles two sets do not share.
+   many shingles two sets do not share. Large sets fill these few bits, so their
+   pairs are tested on more bits before any text is moved.
 
 Null, empty and blank texts have an empty set and are linked with nothing.
 Texts of fewer than five words count as one shingle. A ``doc_id`` with several
@@ -133,6 +134,37 @@ def _rarest(size: int, percent: int, ranks):
     return run
 
 
+def _parities(size: int):
+    """Like ``odd`` of :func:`_describe`, but on more bits than a set has shingles (a
+    power of two), so that large sets fill them no more than small ones."""
+    def run(batches):
+        for batch in batches:
+            for row, texts in chunks(batch.column("text")):
+                n, odd = [], []
+                for s in shingle_sets(texts, size):
+                    bits = max(64 * PARITY_WORDS, 1 << len(s).bit_length())
+                    falls = np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+                    n.append(len(s))
+                    odd.append(np.packbits(falls.astype(np.uint8) & 1).tobytes())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(row, len(texts)), pa.array(n, pa.int64()), pa.array(odd, pa.binary())], ["doc_id", "n", "odd"])
+    return run
+
+
+def _not_too_different(percent: int):
+    """Keep the pairs whose parities allow the threshold."""
+    def run(batches):
+        for batch in batches:
+            keep = []
+            for n, *odd in zip(*(batch.column(c).to_pylist() for c in ("n", "odd_a", "odd_b"))):
+                one, other = sorted((np.frombuffer(o, np.uint8) for o in odd), key=len)
+                while len(other) > len(one):  # parities on half as many bits
+                    other = np.bitwise_xor(*np.split(other, 2))
+                keep.append(int(np.unpackbits(one ^ other).sum()) * (100 + percent) <= (100 - percent) * n)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    return run
+
+
 def _similar(size: int, percent: int):
     """Keep the pairs whose exact Jaccard similarity reaches the threshold."""
     def run(batches):
@@ -158,6 +190,18 @@ def _named(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(numbers), number("doc_id") == F.col("number"), "left_semi")
 
 
+def _possible(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Candidate pairs ``(a, b)`` without those that differ too much in the parities of
+    their shingles. These take a fiftieth of the texts' space, so that whole texts are
+    moved for pairs that are similar or nearly so."""
+    pairs = stored(pairs)
+    odd = stored(_named(texts, pairs).select("doc_id", "text").mapInArrow(_parities(size), "doc_id long, n long, odd binary").dropDuplicates(["doc_id"]))
+    a = odd.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("odd").alias("odd_a"))
+    b = odd.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("odd").alias("odd_b"))
+    both = pairs.join(a, "a").join(b, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "odd_a", "odd_b")
+    return both.mapInArrow(_not_too_different(percent), "a long, b long")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Candidate pairs ``(a, b)`` that are linked, by their whole texts."""
     pairs = stored(pairs)
@@ -233,7 +277,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
                                      f"and 100 * other.n >= {percent} * one.n "
                                      f"and ({differ}) * {100 + percent} <= {100 - percent} * (one.n + other.n)"))
               .select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct())
-    across = _verified(opened, docs, shingle_words, percent)
+    across = _verified(_possible(opened, docs, shingle_words, percent), docs, shingle_words, percent)
     texts = about.select("name", "doc_id", "n").distinct()
     renamed = _with_first(texts.where("name is not null"), ["name"], F.min("doc_id")).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     joined = stored(components(copies.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b")))

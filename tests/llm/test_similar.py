@@ -97,3 +97,12 @@ def test_texts_that_no_pair_names_are_left_out_early(spark):
     pairs = spark.createDataFrame([(3, 5), (3, 1999)], "a long, b long")
     left = {r.doc_id for r in similar._named(texts, pairs).collect()}
     assert {3, 5, 1999} <= left and len(left) < 20
+
+
+def test_large_texts_are_moved_only_for_similar_pairs(spark):
+    words = lambda c, n: [f"{c}{i}" for i in range(n)]
+    base, passage = words("a", 6000), words("p", 300)
+    texts = spark.createDataFrame([(1, " ".join(base + passage)), (2, " ".join(base[400:] + passage)), (2, " ".join(base[400:] + passage)),
+                                   (3, " ".join(words("b", 6000) + passage)), (4, " ".join(words("c", 7000) + passage))], "doc_id long, text string")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (3, 4)], "a long, b long")
+    assert [tuple(r) for r in similar._possible(pairs, texts, similar.SHINGLE_WORDS, similar.PERCENT).collect()] == [(1, 2)]
