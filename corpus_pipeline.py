@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scenery.llm.graph import stored
 from scenery.llm.language import identify_languages, train_languages
 from scenery.llm.leaks import find_leaks
 from scenery.llm.mixing import cycled_weights, mix_sources
 from scenery.llm.repeats import remove_repeated_lines
-from scenery.llm.similar import similar_documents
+from scenery.llm.similar import similar_documents, split_by_ids
 from scenery.session import run_dir
 from scenery.sources.tables import read_table
 
@@ -42,8 +43,13 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, and of equal rows one. Texts that
     share a ``doc_id`` are documents of their own."""
     version = F.xxhash64("doc_id", "text")
-    copies = similar_documents(docs.select(version.alias("doc_id"), "text", F.col("doc_id").alias("original")), original="original").where("doc_id <> component_id").select(F.col("doc_id").alias("copy"))
-    return docs.join(copies, version == F.col("copy"), "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    copies = stored(similar_documents(docs.select(version.alias("doc_id"), "text", F.col("doc_id").alias("original")), original="original")
+                    .where("doc_id <> component_id").select(F.col("doc_id").alias("copy")))
+    repeated = docs.groupBy(version.alias("copy")).agg(F.count("*").alias("n")).where("n > 1").select("copy")
+    # Most documents are neither, and pass without being moved.
+    some, others = split_by_ids(docs, version, stored(copies.unionByName(repeated)))
+    some = some.join(copies, version == copies["copy"], "left_anti").dropDuplicates(["doc_id", "text"])
+    return others.unionByName(some)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -181,13 +181,19 @@ def _similar(size: int, percent: int):
     return run
 
 
-def _named(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Texts of the documents in ``pairs``, and a few others. Every task gets the
-    numbers that the pairs' ids fall on, of which there are ``1 << COUNTER_BITS`` at most,
-    so that other texts are left out before any is moved."""
+def split_by_ids(rows: DataFrame, key: Column, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``key`` is in the only column of ``ids``, with a few others, and the
+    remaining rows. Every task gets the numbers that the ids fall on, of which there are
+    ``1 << COUNTER_BITS`` at most, so that no row is moved to be sorted out."""
     number = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << COUNTER_BITS)).cast("int")
-    numbers = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(number("id").alias("number")).distinct()
-    return texts.join(F.broadcast(numbers), number("doc_id") == F.col("number"), "left_semi")
+    numbers = F.broadcast(ids.toDF("id").select(number("id").alias("number")).distinct())
+    found = number(key) == numbers["number"]
+    return rows.join(numbers, found, "left_semi"), rows.join(numbers, found, "left_anti")
+
+
+def _named(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Texts of the documents in ``pairs``, and a few others."""
+    return split_by_ids(texts, F.col("doc_id"), pairs.select(F.explode(F.array("a", "b"))))[0]
 
 
 def _possible(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 
 
 def test_stages_take_effect(spark, scratch):
@@ -55,6 +56,14 @@ def test_near_copies_go_by_row_and_other_columns_stay(spark, scratch):
         assert all(r[c] == f"{c}{r.doc_id}" for r in got for c in extra), name
 
 
+def test_documents_without_copies_are_not_moved(spark):
+    words = "concat_ws(' ', transform(sequence(1, 30), i -> concat('w', (id % 59) * 100 + i))) as text"
+    docs = spark.range(0, 60, numPartitions=6).selectExpr("id as doc_id", words)     # 0 and 59 are copies
+    place = lambda rows: {r.doc_id: r.place for r in rows.select("doc_id", F.spark_partition_id().alias("place")).collect()}
+    before, after = place(docs), place(corpus_pipeline.one_of_each(spark, docs, ""))
+    assert len(after) == 59 and all(after[i] == before[i] for i in range(1, 59))
+
+
 def test_empty_table(spark, scratch):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame([], schema).write.parquet(f"{scratch}/documents.parquet")
